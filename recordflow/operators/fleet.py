@@ -331,19 +331,29 @@ def error_records(logs: DataFrame) -> DataFrame:
 def host_error_bursts(logs: DataFrame, gap_minutes: int = 10) -> DataFrame:
     """Runs of error records per host in which each follows the previous by at most the gap.
 
-    Built on Spark's session windows: an event opens ``[ts, ts + gap)`` and
-    windows that overlap or touch merge, so a record exactly one gap after
-    the previous one joins its burst.  Sessions are pre-merged within each
-    task before the shuffle, so a host writing most records sends merged
-    sessions, not raw rows, to its reducer.
+    Time is cut into buckets one gap wide.  Two records in the same bucket
+    are at most a gap apart, so a bucket never splits a burst: each bucket is
+    reduced to ``(first, last, count)`` by a partially aggregated group-by,
+    which collapses a host writing most records on the map side.  Bursts are
+    then stitched from consecutive buckets per host (a new burst starts
+    where a bucket begins more than a gap after the previous one ends); a
+    host has at most one bucket per gap of its time span, so that window is
+    bounded by time, not by row count.  Exact repeated rows count once.
     """
+    gap_us = gap_minutes * 60 * 1_000_000
     rows = error_records(logs).dropDuplicates().select("host", "ts")
     epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    instant = F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, F.col("ts")))
-    span = f"{gap_minutes} minutes"
-    return (
-        rows.withColumn("_t", instant)
-        .groupBy("host", F.session_window("_t", span).alias("_s"))
-        .agg(F.min("ts").alias("burst_start"), F.max("ts").alias("burst_end"), F.count(F.lit(1)).alias("n_records"))
-        .select("host", "burst_start", "burst_end", "n_records")
+    bucket = F.floor(F.timestamp_diff("MICROSECOND", epoch, F.col("ts")) / F.lit(gap_us))
+    per_bucket = rows.groupBy("host", bucket.alias("_b")).agg(
+        F.min("ts").alias("_first"), F.max("ts").alias("_last"), F.count(F.lit(1)).alias("_n")
     )
+    w = Window.partitionBy("host").orderBy("_first")
+    prev_last = F.lag("_last").over(w)
+    opens = F.when(prev_last.isNull() | (F.timestamp_diff("MICROSECOND", prev_last, F.col("_first")) > gap_us), 1).otherwise(0)
+    burst = F.sum(opens).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (
+        per_bucket.withColumn("_burst", burst)
+        .groupBy("host", "_burst")
+        .agg(F.min("_first").alias("burst_start"), F.max("_last").alias("burst_end"), F.sum("_n").alias("n_records"))
+        .select("host", "burst_start", "burst_end", F.col("n_records").cast("bigint").alias("n_records"))
+    )
\ No newline at end of file

@@ -76,3 +76,33 @@ def test_burst_gap_is_inclusive(spark):
     df = df.withColumn("ts", df["ts"].cast("timestamp_ntz"))
     got = sorted((r.burst_start, r.n_records) for r in ops.host_error_bursts(df).collect())
     assert [n for _, n in got] == [3, 1, 1]
+
+
+def test_bursts_match_a_brute_force_walk(spark):
+    # Random error times for two hosts, with exact repeats and ties, against a plain sorted walk.
+    import random
+
+    rng = random.Random(7)
+    base = dt.datetime(2024, 1, 1)
+    rows = []
+    for host in ("busy", "quiet"):
+        for _ in range(400 if host == "busy" else 40):
+            t = base + dt.timedelta(seconds=rng.choice([0, 300, 599, 600, 601, 1200]) + rng.randrange(0, 86_400))
+            rows.append((host, t, "syslog", "app", 1, rng.choice(["ERROR", "error"]), f"m{rng.randrange(3)}"))
+    rows += rows[:20]
+    df = spark.createDataFrame(rows, "host string, ts timestamp_ntz, kind string, program string, pid bigint, level string, message string")
+    expected = []
+    for host in ("busy", "quiet"):
+        distinct = sorted({r for r in rows if r[0] == host})
+        times = [r[1] for r in distinct]
+        start = prev = times[0]
+        n = 1
+        for t in times[1:]:
+            if t - prev > dt.timedelta(minutes=10):
+                expected.append((host, start, prev, n))
+                start, n = t, 0
+            n += 1
+            prev = t
+        expected.append((host, start, prev, n))
+    got = sorted(tuple(r) for r in ops.host_error_bursts(df).collect())
+    assert got == sorted(expected)
