@@ -159,17 +159,21 @@ def claim_status_history(claims: DataFrame) -> DataFrame:
 def late_claim_changes(claims: DataFrame) -> DataFrame:
     """Changes that arrived after a newer version of the same claim had arrived.
 
-    Per (CID, ingested_at) the greatest updated_on is taken first; a running
-    maximum over strictly earlier arrivals of the claim then gives the newest
-    version already seen when each row landed.
+    A range window per claim, ordered by arrival time in microseconds and
+    ending just before the current row's arrival, gives the newest version
+    already seen when each row landed (rows arriving at the same instant do
+    not see each other).  Everything after the window, including the final
+    de-duplication, reuses its partitioning by claim, so the job shuffles
+    once.
     """
-    rows = claims.where(F.col("updated_on").isNotNull()).dropDuplicates()
-    per_arrival = rows.groupBy("CID", "ingested_at").agg(F.max("updated_on").alias("_m"))
-    w = Window.partitionBy("CID").orderBy("ingested_at").rowsBetween(Window.unboundedPreceding, -1)
-    seen = per_arrival.select("CID", "ingested_at", F.max("_m").over(w).alias("newer_updated_on"))
-    j = rows.select("CID", "updated_on", "ingested_at").join(seen, ["CID", "ingested_at"], "inner")
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    rows = claims.where(F.col("updated_on").isNotNull()).select(
+        "CID", "updated_on", "ingested_at", F.timestamp_diff("MICROSECOND", epoch, F.col("ingested_at")).alias("_t")
+    )
+    earlier = Window.partitionBy("CID").orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
+    seen = rows.withColumn("newer_updated_on", F.max("updated_on").over(earlier))
     return (
-        j.where(F.col("newer_updated_on") > F.col("updated_on"))
+        seen.where(F.col("newer_updated_on") > F.col("updated_on"))
         .select("CID", "updated_on", "ingested_at", "newer_updated_on")
         .dropDuplicates()
     )

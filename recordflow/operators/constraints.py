@@ -49,11 +49,13 @@ def admins_as_users(admins: DataFrame) -> DataFrame:
 
 
 def primary_key_check(df: DataFrame, key: str) -> DataFrame:
-    """Duplicated key values (``duplicate``) and, if any, the NULL key (``null``), with row counts."""
+    """Duplicated key values (``duplicate``) and, if any, the NULL key (``null``), with row counts.
+
+    One partially aggregated count per key value serves both findings.
+    """
     g = df.groupBy(key).agg(F.count(F.lit(1)).alias("n_rows"))
-    dup = g.where(F.col(key).isNotNull() & (F.col("n_rows") > 1)).withColumn("problem", F.lit("duplicate"))
-    nul = g.where(F.col(key).isNull()).withColumn("problem", F.lit("null"))
-    return dup.unionByName(nul).select(key, "problem", "n_rows")
+    problem = F.when(F.col(key).isNull(), F.lit("null")).otherwise(F.lit("duplicate"))
+    return g.where(F.col(key).isNull() | (F.col("n_rows") > 1)).select(key, problem.alias("problem"), "n_rows")
 
 
 def foreign_key_check(child: DataFrame, parent: DataFrame, fk: str, pk: str) -> DataFrame:
