@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import io
 import os
 import tempfile
 import zipfile
@@ -50,20 +51,30 @@ def ship_package(spark: SparkSession) -> None:
     """Make ``recordflow`` importable by Python workers (once per context).
 
     Pandas UDFs in this package are pickled by reference, so executors must be
-    able to import it.  The package is zipped into a new temporary folder and
-    added with ``addPyFile``, which also distributes it on a cluster.
+    able to import it.  The package is zipped in memory, written under the
+    shared folder (named by the zip's content hash, so sessions never clash)
+    and added with ``addPyFile``, which distributes it to every executor.
     """
     sc = spark.sparkContext
     if id(sc) in _SHIPPED:
         return
     pkg = os.path.dirname(os.path.abspath(__file__))
-    out = tempfile.mkdtemp(prefix="recordflow-pkg-")
-    zpath = os.path.join(out, "recordflow.zip")
-    with zipfile.ZipFile(zpath, "w", zipfile.ZIP_DEFLATED) as z:
-        for root, _dirs, files in os.walk(pkg):
-            for f in files:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        for root, _dirs, files in sorted(os.walk(pkg)):
+            for f in sorted(files):
                 if f.endswith(".py") or f.endswith(".sql"):
                     full = os.path.join(root, f)
                     z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    data = buf.getvalue()
+    zpath = f"{shared_dir(spark)}/recordflow-pkg/{hashlib.sha1(data).hexdigest()[:16]}/recordflow.zip"
+    p = spark._jvm.org.apache.hadoop.fs.Path(zpath)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        out = fs.create(p, True)
+        try:
+            out.write(bytearray(data))
+        finally:
+            out.close()
     sc.addPyFile(zpath)
     _SHIPPED.add(id(sc))
