@@ -298,3 +298,38 @@ def claim_customer_key_check(claims: DataFrame, customers: DataFrame) -> DataFra
     return per_uid.join(known, "UID", "left_anti").select(
         "UID", F.col("n_rows").cast("bigint").alias("n_rows"), "n_claims"
     )
+
+
+def quarantine_reason_counts(annotated: DataFrame) -> DataFrame:
+    """Rows per failure reason of a quarantine run (``valid`` for rows that passed).
+
+    A row failing several checks counts under each of its reasons.  The
+    count is partially aggregated, so the result costs one small shuffle.
+    """
+    reasons = F.when(F.size("reasons") == 0, F.array(F.lit("valid"))).otherwise(F.col("reasons"))
+    return annotated.select(F.explode(reasons).alias("reason")).groupBy("reason").agg(
+        F.count(F.lit(1)).alias("n_rows")
+    )
+
+
+def normalised_plan(col: Column) -> Column:
+    """Plan name folded to lower case without surrounding spaces."""
+    return F.lower(F.trim(col))
+
+
+def policy_plan_premiums(policies: DataFrame) -> DataFrame:
+    """Per normalised plan: policies, premium and coverage totals over each policy's latest row.
+
+    Policy extracts repeat policies; the latest row per PID (greatest
+    updated_on, NULL lowest, then the greatest row) stands for the policy.
+    """
+    latest = greatest_per_key(
+        policies, ["PID"], ["updated_on", "UID", "plan", "premium", "coverage", "start_date", "end_date"]
+    )
+    return latest.groupBy(normalised_plan(F.col("plan")).alias("plan")).agg(
+        F.count(F.lit(1)).alias("n_policies"),
+        F.sum("premium").alias("total_premium"),
+        F.avg("premium").alias("avg_premium"),
+        F.sum("coverage").alias("total_coverage"),
+        F.count_if(F.col("coverage").isNull()).alias("n_without_coverage"),
+    )

@@ -138,3 +138,22 @@ GROUP BY UID
 DISTINCT_CLAIMANTS_PER_POLICY_SQL = """
 SELECT PID, count(DISTINCT UID)::BIGINT AS n_claimants FROM claims WHERE PID IS NOT NULL GROUP BY PID
 """
+
+QUARANTINE_REASON_COUNTS_SQL = f"""
+SELECT reason, count(*)::BIGINT AS n_rows FROM (
+  SELECT unnest(CASE WHEN len(reasons) = 0 THEN ['valid'] ELSE reasons END) AS reason
+  FROM ({CLAIMS_FEED_QUARANTINE_SQL}))
+GROUP BY reason
+"""
+
+POLICY_PLAN_PREMIUMS_SQL = """
+WITH latest AS (
+  SELECT * FROM policies
+  QUALIFY row_number() OVER (PARTITION BY PID ORDER BY updated_on DESC NULLS LAST, UID DESC NULLS LAST,
+    plan DESC NULLS LAST, premium DESC NULLS LAST, coverage DESC NULLS LAST, start_date DESC NULLS LAST,
+    end_date DESC NULLS LAST) = 1)
+SELECT lower(trim(plan, ' ')) AS plan, count(*)::BIGINT AS n_policies, sum(premium) AS total_premium,
+  avg(premium) AS avg_premium, sum(coverage) AS total_coverage,
+  count(*) FILTER (WHERE coverage IS NULL)::BIGINT AS n_without_coverage
+FROM latest GROUP BY lower(trim(plan, ' '))
+"""

@@ -8,3 +8,8 @@ UNION ALL SELECT 'Admins', 'updated_Admins 2024-02-24 to 2024-03-02', count(*) F
 UNION ALL SELECT 'Policies', 'updated_Policies 2024-02-24 to 2024-03-02', count(*) FROM policies, w WHERE updated_on BETWEEN lo AND hi
 UNION ALL SELECT 'Claims', 'updated_Claims 2024-02-24 to 2024-03-02', count(*) FROM claims, w WHERE updated_on BETWEEN lo AND hi
 """
+
+CLAIMS_EXTRACT_CSV_SCAN_SQL = """
+SELECT * FROM claims
+WHERE updated_on BETWEEN TIMESTAMP '2024-02-24 00:00:00' AND TIMESTAMP '2024-03-03 00:00:00'
+"""

@@ -103,3 +103,13 @@ def claims_policy_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claim_customer_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.claim_customer_key_check(read_table(spark, data_dir, "claims"), read_table(spark, data_dir, "customers"))
+
+
+def claims_quarantine_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many feed rows each quarantine reason catches, and how many pass."""
+    annotated = ops.claims_feed_quarantine(read_table(spark, data_dir, "claims"), read_table(spark, data_dir, "policies"))
+    return ops.quarantine_reason_counts(annotated)
+
+
+def policy_plan_premiums(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.policy_plan_premiums(read_table(spark, data_dir, "policies"))

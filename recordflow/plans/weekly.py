@@ -15,10 +15,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from recordflow.operators.claims import current_claim_status_counts
-from recordflow.operators.incremental import EXTRACT_TABLES, incremental_extract as extract_tables
+from recordflow.operators.incremental import EXTRACT_TABLES, extract_name, incremental_extract as extract_tables
 from recordflow.operators.warehouse import merge_claims
 from recordflow.plans.quality import customer_quality_report
 from recordflow.session import job_dir
+from recordflow.sources.files import csv_scan
 from recordflow.sources.tables import read_table
 from recordflow.sources.versioned import read_latest, write_version
 
@@ -36,6 +37,19 @@ def incremental_extract(spark: SparkSession, data_dir: str, as_of: dt.date = DEF
     return extract_tables(spark, _tables(spark, data_dir), out, as_of, days)
 
 
+def claims_extract_csv_scan(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF,
+                            days: int = 7) -> DataFrame:
+    """The week's claims extract, exported and read back from its CSV copy with the table's types.
+
+    Shows that the CSV export keeps every value (microseconds, quotes, blanks)
+    through a round trip.
+    """
+    out = job_dir(spark, "claims_extract_csv", data_dir)
+    claims = read_table(spark, data_dir, "claims")
+    extract_tables(spark, {"Claims": claims}, out, as_of, days).collect()
+    return csv_scan(spark, f"{out}/{extract_name('Claims', as_of, days)}.csv", claims.schema)
+
+
 def _fs(spark: SparkSession, path: str):
     p = spark._jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark._jsc.hadoopConfiguration())

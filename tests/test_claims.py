@@ -107,3 +107,13 @@ def test_quarantine_reasons_in_order(spark):
     assert got[1] == ("Approved", [], True)
     assert got[2] == (None, ["bad_status", "bad_amount", "no_policy", "no_update_time"], False)
     assert got[3] == (None, ["bad_status", "bad_amount", "no_policy"], False)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,query", [
+    (plans.claims_quarantine_reasons, sql.QUARANTINE_REASON_COUNTS_SQL),
+    (plans.policy_plan_premiums, sql.POLICY_PLAN_PREMIUMS_SQL),
+], ids=["claims_quarantine_reasons", "policy_plan_premiums"])
+def test_added_claims_queries(spark, data_root, folder, job, query):
+    d = f"{data_root}/{folder}"
+    assert_matches_sql(job(spark, d), duck(d), query)

@@ -44,3 +44,9 @@ def test_weekly_run_counts_and_rerun(spark, data_root):
     again = plans.weekly_claims_run(spark, odd)
     assert rows_of_spark(again) == rows_of_spark(first)
     assert len(versions(spark, job_dir(spark, "claims_snapshot", odd))) == n_versions
+
+
+def test_claims_extract_csv_read_back(spark, data_root):
+    for folder in ("sf0.01", "odd"):
+        d = f"{data_root}/{folder}"
+        assert_matches_sql(plans.claims_extract_csv_scan(spark, d), duck(d), sql.CLAIMS_EXTRACT_CSV_SCAN_SQL)
