@@ -37,6 +37,14 @@ def shared_dir(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Point the context's checkpoint directory at the shared folder (if not set) and return it."""
+    d = shared_dir(spark)
+    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+        spark.sparkContext.setCheckpointDir(d)
+    return d
+
+
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """Folder for one job's outputs and stream checkpoints over one source folder.
 

@@ -73,3 +73,13 @@ def test_primary_key_check_counts_exact_repeats(spark):
     df = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (None, "c"), (None, "d"), (3, "e")], "PID bigint, x string")
     got = {(r.PID, r.problem): r.n_rows for r in ops.primary_key_check(df, "PID").collect()}
     assert got == {(1, "duplicate"): 2, (None, "null"): 2}
+
+
+def test_gapless_ids_spread_a_hot_value_and_order_by_text(spark):
+    # A third of the rows share one order value; a text order key also works.
+    rows = [("hot" if k % 3 == 0 else f"k{k:04d}", k) for k in range(900)]
+    df = spark.createDataFrame(rows, "name string, v bigint")
+    out = gapless_ids(df, ["name"], 0, buckets=5).collect()
+    assert sorted(r.id for r in out) == list(range(1, 901))
+    by_id = [(r.name, r.v) for r in sorted(out, key=lambda r: r.id)]
+    assert by_id == sorted(rows)
