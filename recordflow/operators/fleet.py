@@ -212,13 +212,19 @@ def _unrank(rank: Column, order: Sequence[str]) -> Column:
 def fleet_health_report(fs: DataFrame, procs: DataFrame, snaps: DataFrame, logs: DataFrame) -> DataFrame:
     """One row per host: worst bands, read-only and zombie counts, swap, load, uptime and last reboot.
 
-    Each input is first reduced to one row per host, so the final left joins
-    are between per-host tables.
+    Each input is first reduced to one row per host (disk and inode bands in
+    one pass over the latest listing), so the final left joins are between
+    per-host tables.
     """
     disk_order = [HEALTHY, WARNING, CRITICAL]
     inode_order = [UNAVAILABLE, HEALTHY, WARNING, CRITICAL]
-    disk = disk_usage_status(fs).groupBy("host").agg(F.max(_worst(F.col("status"), disk_order)).alias("_d"))
-    inode = inode_usage_status(fs).groupBy("host").agg(F.max(_worst(F.col("status"), inode_order)).alias("_i"))
+    real = _real_latest(fs)
+    disk_status = band(percent(F.col("disk_pct")))
+    inode_pct = percent(F.col("inode_pct"))
+    inode_status = F.when(inode_pct.isNull(), F.lit(UNAVAILABLE)).otherwise(band(inode_pct))
+    bands = real.groupBy("host").agg(
+        F.max(_worst(disk_status, disk_order)).alias("_d"), F.max(_worst(inode_status, inode_order)).alias("_i")
+    )
     ro = readonly_filesystems(fs).groupBy("host").agg(F.count(F.lit(1)).alias("n_readonly"))
     zombies = zombie_processes(procs).groupBy("host").agg(F.count(F.lit(1)).alias("n_zombies"))
     swap = swap_usage(snaps).select("host", "swap_free_mib")
@@ -226,7 +232,7 @@ def fleet_health_report(fs: DataFrame, procs: DataFrame, snaps: DataFrame, logs:
     reboot = logs.where(F.col("kind") == "reboot").groupBy("host").agg(F.max("ts").alias("last_reboot"))
     hosts = snaps.select("host").distinct()
     j = hosts
-    for part in (disk, inode, ro, zombies, swap, load, reboot):
+    for part in (bands, ro, zombies, swap, load, reboot):
         j = j.join(part, "host", "left")
     return j.select(
         "host",
