@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from recordflow.operators import claims as ops
 from recordflow.operators import warehouse
 from recordflow.session import job_dir
+from recordflow.sources.outputs import replace_output
 from recordflow.sources.tables import read_table
 
 DEFAULT_AS_OF = dt.date(2024, 3, 2)
@@ -87,7 +88,7 @@ def claims_feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     out = job_dir(spark, "claims_quarantine", data_dir)
     annotated = ops.claims_feed_quarantine(read_table(spark, data_dir, "claims"), read_table(spark, data_dir, "policies"))
-    annotated.write.mode("overwrite").partitionBy("is_valid").parquet(out)
+    replace_output(annotated, out, partition_by=["is_valid"])
     back = spark.read.parquet(out)
     return back.select(*ops.CLAIM_COLUMNS, "status_clean", "reasons", back["is_valid"].cast("boolean").alias("is_valid"))
 

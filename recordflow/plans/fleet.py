@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recordflow.operators import fleet as ops
 from recordflow.session import job_dir, ship_package
+from recordflow.sources.outputs import replace_output
 from recordflow.sources.tables import read_table
 
 
@@ -77,7 +78,7 @@ def fleet_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the per-host report and write it as the report table."""
     report = ops.fleet_health_report(_fs(spark, data_dir), _procs(spark, data_dir), _snaps(spark, data_dir), _logs(spark, data_dir))
     out = job_dir(spark, "fleet_health_report", data_dir)
-    report.write.mode("overwrite").parquet(out)
+    replace_output(report, out)
     return spark.read.parquet(out)
 
 

@@ -11,6 +11,7 @@ from recordflow.operators import quality as q
 from recordflow.operators.claims import changed_rows
 from recordflow.session import job_dir
 from recordflow.sources.files import csv_export
+from recordflow.sources.outputs import replace_output
 from recordflow.sources.tables import read_table
 from recordflow.sources.versioned import read_latest, write_version
 
@@ -71,7 +72,7 @@ def customer_quality_report(
     window = changed_rows(read_table(spark, data_dir, "customers"), as_of, days)
     csv_export(q.dq_violations(window), f"{out}/issues.csv")
     verdict = q.quality_summary(window)
-    verdict.write.mode("overwrite").parquet(f"{out}/verdict.parquet")
+    replace_output(verdict, f"{out}/verdict.parquet")
     return spark.read.parquet(f"{out}/verdict.parquet")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from recordflow.operators import web as ops
 from recordflow.session import job_dir, ship_package
 from recordflow.sources.files import csv_export
+from recordflow.sources.outputs import replace_output
 from recordflow.sources.tables import read_table
 
 
@@ -49,7 +50,7 @@ def settlement_grid_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     out = job_dir(spark, "settlement_grid", data_dir)
     grid = ops.settlement_grid(html_table_rows(spark, data_dir))
-    grid.write.mode("overwrite").parquet(f"{out}/grid.parquet")
+    replace_output(grid, f"{out}/grid.parquet")
     back = spark.read.parquet(f"{out}/grid.parquet")
     csv_export(back.orderBy("page_id", "row_no").select(*[F.col(f"c{i}").alias(str(i)) for i in range(7)]), f"{out}/grid.csv")
     return back
@@ -59,11 +60,11 @@ def company_table_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export well-formed company records as CSV and quarantine rows whose width differs."""
     out = job_dir(spark, "company_table", data_dir)
     records = ops.html_table_records(_pages(spark, data_dir), 1)
-    records.write.mode("overwrite").parquet(f"{out}/records.parquet")
+    replace_output(records, f"{out}/records.parquet")
     back = spark.read.parquet(f"{out}/records.parquet")
     companies = ops.company_records(back)
     csv_export(companies, f"{out}/companies.csv")
-    back.where(~F.col("width_ok")).write.mode("overwrite").parquet(f"{out}/quarantine.parquet")
+    replace_output(back.where(~F.col("width_ok")), f"{out}/quarantine.parquet")
     return companies
 
 

@@ -20,6 +20,7 @@ from recordflow.operators.warehouse import merge_claims
 from recordflow.plans.quality import customer_quality_report
 from recordflow.session import job_dir
 from recordflow.sources.files import csv_scan
+from recordflow.sources.outputs import replace_output
 from recordflow.sources.tables import read_table
 from recordflow.sources.versioned import read_latest, write_version
 
@@ -85,9 +86,8 @@ def weekly_claims_run(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAU
     marks = f"{run}/_steps"
 
     if _read_marker(spark, f"{marks}/extract") is None:
-        incremental_extract(spark, data_dir, as_of, out_dir=f"{run}/extracts").write.mode("overwrite").parquet(
-            f"{run}/extract_counts.parquet"
-        )
+        counts = incremental_extract(spark, data_dir, as_of, out_dir=f"{run}/extracts")
+        replace_output(counts, f"{run}/extract_counts.parquet")
         _write_marker(spark, f"{marks}/extract", "done")
 
     if _read_marker(spark, f"{marks}/quality") is None:
@@ -105,6 +105,6 @@ def weekly_claims_run(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAU
     if _read_marker(spark, f"{marks}/counts") is None:
         current = spark.read.parquet(snapshot_path)
         counts = current_claim_status_counts(read_table(spark, data_dir, "policies"), current, current=current)
-        counts.write.mode("overwrite").parquet(counts_path)
+        replace_output(counts, counts_path)
         _write_marker(spark, f"{marks}/counts", "done")
     return spark.read.parquet(counts_path)

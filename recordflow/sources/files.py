@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
+from recordflow.sources.outputs import replace_output
+
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -48,16 +50,13 @@ def _csv_ready(df: DataFrame) -> DataFrame:
 
 
 def csv_export(df: DataFrame, path: str) -> None:
-    """Replace ``path`` with a CSV folder: header line, no index column, values kept exactly."""
-    _csv_ready(df).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    """Replace ``path`` (missing or an earlier export) with a CSV folder: header line, no index column, values kept exactly."""
+    replace_output(_csv_ready(df), path, "csv", options=CSV_WRITE_OPTIONS)
 
 
 def parquet_export(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace ``path`` with a Parquet folder."""
-    w = df.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
+    """Replace ``path`` (missing or an earlier export) with a Parquet folder."""
+    replace_output(df, path, partition_by=partition_by)
 
 
 def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
