@@ -1,0 +1,161 @@
+"""Incremental claim status counts over a claims change stream.
+
+The state store keeps each claim's current row (``applyInPandasWithState``
+keyed by CID).  When a batch brings a version that beats the stored one, the
+claim emits ``-1`` for its old ``(PID, Status)`` and ``+1`` for the new one;
+each micro-batch adds its deltas into a per-policy counts table.  The work
+per batch follows the changed claims (and the touched policies), not the
+size of the claims table.
+
+Rows reach Python with every ordering column in an order-preserving form:
+64-bit ids and timestamps (as microseconds) as fixed-width digit strings,
+because pandas would turn nullable 64-bit columns into floats, and the
+amount as ``(rank, value)`` with NULL lowest and NaN highest, as Spark
+orders doubles.  The comparison is therefore exactly the current-row rule:
+greatest updated_on (NULL lowest), then ingested_at, then Status, CAmt, EID,
+HEID, UID, PID, created_on.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from recordflow.operators.claims import APPROVED, DECLINED, OPEN
+from recordflow.sources.versioned import is_complete, read_before, version_path, write_version_at
+from recordflow.streaming.runner import read_table_or_empty, run_available, stage_batch
+
+# Fields of a claim's stored state, in comparison order.
+STATE_SCHEMA = (
+    "u string, i string, Status string, a_rank int, a_val double, e string, h string, uid string, p string, c string"
+)
+DELTA_SCHEMA = "PID string, Status string, delta int"
+COUNTS_SCHEMA = "PID bigint, OpenClaims bigint, ApprovedClaims bigint, DeclinedClaims bigint, n_current bigint"
+_OFFSET = 2**63
+
+
+def sortable_long(col: Column) -> Column:
+    """A 64-bit integer as 20 digits that sort like the number; NULL stays NULL."""
+    shifted = col.cast("decimal(20,0)") + F.expr(f"CAST('{_OFFSET}' AS DECIMAL(20,0))")
+    return F.lpad(shifted.cast("string"), 20, "0")
+
+
+def _micros(col: Column) -> Column:
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    return F.timestamp_diff("MICROSECOND", epoch, col)
+
+
+def state_rows(changes: DataFrame) -> DataFrame:
+    """Claim changes as ``CID`` plus the state fields."""
+    amount_rank = F.when(F.col("CAmt").isNull(), 0).when(F.isnan("CAmt"), 2).otherwise(1)
+    return changes.select(
+        "CID",
+        sortable_long(_micros(F.col("updated_on"))).alias("u"),
+        sortable_long(_micros(F.col("ingested_at"))).alias("i"),
+        "Status",
+        amount_rank.cast("int").alias("a_rank"),
+        F.when(amount_rank == 1, F.col("CAmt")).otherwise(F.lit(0.0)).alias("a_val"),
+        sortable_long(F.col("EID")).alias("e"),
+        sortable_long(F.col("HEID")).alias("h"),
+        sortable_long(F.col("UID")).alias("uid"),
+        sortable_long(F.col("PID")).alias("p"),
+        sortable_long(_micros(F.col("created_on"))).alias("c"),
+    )
+
+
+def _order(row: tuple) -> tuple:
+    u, i, status, a_rank, a_val, e, h, uid, p, c = row
+    key = []
+    for v in (u, i, status):
+        key.append((0,) if v is None else (1, v))
+    key.append((int(a_rank), float(a_val)))
+    for v in (e, h, uid, p, c):
+        key.append((0,) if v is None else (1, v))
+    return tuple(key)
+
+
+def _native(v):
+    return v.item() if hasattr(v, "item") else v
+
+
+def _pid(p: str | None) -> str | None:
+    return None if p is None else str(int(p) - _OFFSET)
+
+
+def advance_claim(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Fold one claim's new versions into its stored current row and emit the count deltas."""
+    old = tuple(state.get) if state.exists else None
+    cur = old
+    for pdf in batches:
+        for rec in pdf.drop(columns=["CID"]).itertuples(index=False, name=None):
+            rec = tuple(None if (isinstance(v, float) and pd.isna(v) and j != 4) else _native(v) for j, v in enumerate(rec))
+            if cur is None or _order(rec) > _order(cur):
+                cur = rec
+    pids, statuses, deltas = [], [], []
+    if cur is not None and cur != old:
+        state.update(cur)
+        if old is not None:
+            pids.append(_pid(old[8]))
+            statuses.append(old[2])
+            deltas.append(-1)
+        pids.append(_pid(cur[8]))
+        statuses.append(cur[2])
+        deltas.append(1)
+    yield pd.DataFrame({
+        "PID": pd.Series(pids, dtype="object"), "Status": pd.Series(statuses, dtype="object"),
+        "delta": pd.Series(deltas, dtype="int32"),
+    })
+
+
+def _delta_counts(deltas: DataFrame) -> DataFrame:
+    def n(status: str) -> Column:
+        return F.sum(F.when(F.col("Status") == status, F.col("delta")).otherwise(0))
+
+    return deltas.groupBy(F.col("PID").cast("bigint").alias("PID")).agg(
+        n(OPEN).alias("d_open"), n(APPROVED).alias("d_approved"), n(DECLINED).alias("d_declined"),
+        F.sum("delta").alias("d_n"),
+    )
+
+
+def apply_deltas(previous: DataFrame | None, delta: DataFrame) -> DataFrame:
+    """Counts per PID after adding a batch's deltas; policies left with no current claim drop out."""
+    if previous is None:
+        previous = delta.sparkSession.createDataFrame([], COUNTS_SCHEMA)
+    touched = previous.join(delta, previous["PID"].eqNullSafe(delta["PID"]), "full_outer").select(
+        F.coalesce(previous["PID"], delta["PID"]).alias("PID"),
+        *[
+            (F.coalesce(previous[c], F.lit(0)) + F.coalesce(delta[d], F.lit(0))).cast("bigint").alias(c)
+            for c, d in (("OpenClaims", "d_open"), ("ApprovedClaims", "d_approved"),
+                         ("DeclinedClaims", "d_declined"), ("n_current", "d_n"))
+        ],
+    )
+    return touched.where(F.col("n_current") > 0)
+
+
+def stream_claim_status_counts(spark: SparkSession, policies: DataFrame, changes: DataFrame, counts: str,
+                               checkpoint: str) -> DataFrame:
+    """Keep per-policy open, approved and declined counts of current claims as changes stream in.
+
+    Micro-batch ``b`` writes counts version ``b + 1`` from the version below
+    it plus the batch's deltas, so a re-run batch rewrites the same version.
+    The result keeps policies present in ``policies``.
+    """
+    deltas = state_rows(changes).groupBy("CID").applyInPandasWithState(
+        advance_claim, DELTA_SCHEMA, STATE_SCHEMA, "append", "NoTimeout"
+    )
+
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        version = batch_id + 1
+        if is_complete(spark, version_path(counts, version)):
+            return
+        delta = _delta_counts(stage_batch(spark, batch, counts, batch_id))
+        write_version_at(spark, apply_deltas(read_before(spark, counts, version), delta), counts, version)
+
+    run_available(deltas.writeStream.outputMode("append").foreachBatch(commit), checkpoint, "claim_status_counts")
+    known = policies.select("PID").where(F.col("PID").isNotNull())
+    return read_table_or_empty(spark, counts, COUNTS_SCHEMA).join(known, "PID", "left_semi").select(
+        "PID", "OpenClaims", "ApprovedClaims", "DeclinedClaims"
+    )
