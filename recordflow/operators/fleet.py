@@ -42,11 +42,9 @@ def band(pct: Column, warn: int = 85, crit: int = 95) -> Column:
     )
 
 
-def mounted_filesystems(fs: DataFrame) -> DataFrame:
-    """Disk filesystems of each host's latest collection, no loop devices, first row per device."""
-    rows = latest_collection(fs).where(
-        F.lower("fs_type").isin(DISK_FS_TYPES) & ~F.col("device").contains("loop")
-    )
+def _mounted(latest: DataFrame) -> DataFrame:
+    """Disk filesystems among rows of latest collections, no loop devices, first row per device."""
+    rows = latest.where(F.lower("fs_type").isin(DISK_FS_TYPES) & ~F.col("device").contains("loop"))
     first = greatest_per_key(
         rows.select("host", "device", "seq", "mount_point", "fs_type", "options"), ["host", "device"], ["seq"],
         smallest=True,
@@ -54,20 +52,30 @@ def mounted_filesystems(fs: DataFrame) -> DataFrame:
     return first.select("host", "device", "mount_point", "fs_type", "options")
 
 
+def mounted_filesystems(fs: DataFrame) -> DataFrame:
+    """Disk filesystems of each host's latest collection, no loop devices, first row per device."""
+    return _mounted(latest_collection(fs))
+
+
 def readonly_filesystems(fs: DataFrame) -> DataFrame:
     """Mounted disk filesystems whose options include exactly ``ro``."""
     m = mounted_filesystems(fs)
     return m.where(F.array_contains(F.split("options", ","), "ro")).select("host", "device", "mount_point", "options")
 
 
-def _real_latest(fs: DataFrame) -> DataFrame:
-    rows = latest_collection(fs).where(~F.lower("fs_type").isin(PSEUDO_FS_TYPES))
+def _real(latest: DataFrame) -> DataFrame:
+    """Real (not pseudo) filesystems among rows of latest collections, first row per device."""
+    rows = latest.where(~F.lower("fs_type").isin(PSEUDO_FS_TYPES))
     return greatest_per_key(
         rows.select("host", "device", "seq", "mount_point", "fs_type", "disk_pct", "inode_pct"),
         ["host", "device"], ["seq"], smallest=True,
     )
 
 
+def _real_latest(fs: DataFrame) -> DataFrame:
+    return _real(latest_collection(fs))
+
+
 def filesystem_usage(fs: DataFrame) -> DataFrame:
     """Real filesystems of the latest collection with use in percent, ranked per host by use."""
     rows = _real_latest(fs).withColumn("used_pct", percent(F.col("disk_pct")))
@@ -213,26 +221,35 @@ def fleet_health_report(fs: DataFrame, procs: DataFrame, snaps: DataFrame, logs:
     """One row per host: worst bands, read-only and zombie counts, swap, load, uptime and last reboot.
 
     Each input is first reduced to one row per host (disk and inode bands in
-    one pass over the latest listing), so the final left joins are between
+    one pass, read-only mounts from the same latest listing, swap, load and
+    uptime from one latest snapshot), so the final left joins are between
     per-host tables.
     """
     disk_order = [HEALTHY, WARNING, CRITICAL]
     inode_order = [UNAVAILABLE, HEALTHY, WARNING, CRITICAL]
-    real = _real_latest(fs)
+    latest_fs = latest_collection(fs)
+    real = _real(latest_fs)
     disk_status = band(percent(F.col("disk_pct")))
     inode_pct = percent(F.col("inode_pct"))
     inode_status = F.when(inode_pct.isNull(), F.lit(UNAVAILABLE)).otherwise(band(inode_pct))
     bands = real.groupBy("host").agg(
         F.max(_worst(disk_status, disk_order)).alias("_d"), F.max(_worst(inode_status, inode_order)).alias("_i")
     )
-    ro = readonly_filesystems(fs).groupBy("host").agg(F.count(F.lit(1)).alias("n_readonly"))
-    zombies = zombie_processes(procs).groupBy("host").agg(F.count(F.lit(1)).alias("n_zombies"))
-    swap = swap_usage(snaps).select("host", "swap_free_mib")
-    load = uptime_and_load(snaps).select("host", "load_1", "uptime_minutes")
+    readonly = F.array_contains(F.split("options", ","), "ro")
+    ro = _mounted(latest_fs).where(readonly).groupBy("host").agg(F.count(F.lit(1)).alias("n_readonly"))
+    zombies = (
+        _latest_processes(procs).where(F.col("stat").startswith("Z"))
+        .groupBy("host").agg(F.count(F.lit(1)).alias("n_zombies"))
+    )
     reboot = logs.where(F.col("kind") == "reboot").groupBy("host").agg(F.max("ts").alias("last_reboot"))
-    hosts = snaps.select("host").distinct()
-    j = hosts
-    for part in (bands, ro, zombies, swap, load, reboot):
+    # Every host has exactly one latest snapshot: it gives the host list, swap, load and uptime at once.
+    latest = latest_snapshots(snaps.select("host", "collected_at", "meminfo", "uptime"))
+    j = latest.select(
+        "host", (_kb(F.col("meminfo"), "SwapFree") / 1024).alias("swap_free_mib"),
+        F.regexp_extract(F.col("uptime"), _LOAD, 1).try_cast("double").alias("load_1"),
+        uptime_minutes(F.col("uptime")).alias("uptime_minutes"),
+    )
+    for part in (bands, ro, zombies, reboot):
         j = j.join(part, "host", "left")
     return j.select(
         "host",
