@@ -136,10 +136,17 @@ def claim_status_history(claims: DataFrame) -> DataFrame:
     latest ingested_at of its copies.  Per (CID, updated_on) the latest
     arrival wins, then the greatest row.  Windows are partitioned by CID,
     whose groups hold only a claim's few versions.
+
+    Every step groups by CID plus other columns, so the feed is hash
+    partitioned by CID once and the version aggregation, the pick per
+    (CID, updated_on) and the window all run within that partitioning: one
+    shuffle instead of three.  A claim has at most a few rows, so nothing
+    is lost by skipping map-side combining.
     """
     attrs = [c for c in CLAIM_COLUMNS if c != "ingested_at"]
     versions = (
         claims.where(F.col("updated_on").isNotNull())
+        .repartition("CID")
         .groupBy(*attrs)
         .agg(F.max("ingested_at").alias("_arrival"))
     )
