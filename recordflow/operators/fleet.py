@@ -315,7 +315,11 @@ def disk_full_forecast(fs: DataFrame, min_points: int = 3) -> DataFrame:
 
 
 def _walk_tree(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Depth and topmost ancestor of each process of one host's process listing."""
+    """Depth and topmost ancestor of each process of one host's process listing.
+
+    A pid listed more than once takes its smallest parent.
+    """
+    pdf = pdf.groupby("pid", as_index=False, sort=False).agg(host=("host", "first"), ppid=("ppid", "min"))
     parent = dict(zip(pdf["pid"].tolist(), pdf["ppid"].tolist()))
     depth, root = [], []
     for pid in pdf["pid"].tolist():
@@ -341,7 +345,7 @@ def process_ancestry(procs: DataFrame) -> DataFrame:
     A walk follows parents within one host's latest listing, so each group is
     bounded by the size of a single process listing.
     """
-    p = latest_collection(procs).groupBy("host", "pid").agg(F.min("ppid").alias("ppid"))
+    p = latest_collection(procs).select("host", "pid", "ppid")
     return p.groupBy("host").applyInPandas(
         _walk_tree, "host string, pid bigint, ppid bigint, depth int, root_pid bigint"
     )
