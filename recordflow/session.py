@@ -55,14 +55,25 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
     return f"{shared_dir(spark)}/recordflow/{job}/{tag}"
 
 
+# Cap on the bytes of one Arrow batch sent to Python workers, unless the session sets its own.
+PYTHON_BATCH_BYTES = 64 * 1024 * 1024
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make ``recordflow`` importable by Python workers (once per context).
 
+    Jobs that hand whole files (pages, JSON bodies, CSV exports) to Python
+    also need batches bounded by bytes, not only by rows: unless the session
+    already sets ``spark.sql.execution.arrow.maxBytesPerBatch``, it is set to
+    64 MiB here.
+
     Pandas UDFs in this package are pickled by reference, so executors must be
     able to import it.  The package is zipped in memory, written under the
     shared folder (named by the zip's content hash, so sessions never clash)
     and added with ``addPyFile``, which distributes it to every executor.
     """
+    if spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(PYTHON_BATCH_BYTES))
     sc = spark.sparkContext
     if id(sc) in _SHIPPED:
         return
