@@ -117,3 +117,25 @@ def test_quarantine_reasons_in_order(spark):
 def test_added_claims_queries(spark, data_root, folder, job, query):
     d = f"{data_root}/{folder}"
     assert_matches_sql(job(spark, d), duck(d), query)
+
+
+def test_approx_quantiles_within_the_rank_bound(spark, data_root):
+    import math
+
+    for folder in ("sf0.01", "odd"):
+        d = f"{data_root}/{folder}"
+        amounts = {}
+        for r in duck(d).sql(
+            "SELECT Status, CAmt FROM claims WHERE CAmt IS NOT NULL AND Status IN ('Under Review', 'Approved', 'Declined')"
+        ).fetchall():
+            amounts.setdefault(r[0], []).append(r[1])
+        got = {r.Status: r for r in plans.claim_amount_quantiles(spark, d).collect()}
+        assert set(got) == set(amounts)
+        for status, values in amounts.items():
+            values.sort()
+            n = len(values)
+            assert got[status].n_rows == n
+            for q, v in ((0.5, got[status].p50), (0.9, got[status].p90), (0.99, got[status].p99)):
+                lo, hi = q * n - 0.01 * n, q * n + 0.01 * n
+                ranks = [i + 1 for i, x in enumerate(values) if x == v]
+                assert ranks and any(math.floor(lo) <= k <= math.ceil(hi) for k in ranks), (status, q, v)
