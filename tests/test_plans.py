@@ -70,3 +70,9 @@ def test_window_check_catches_an_unpartitioned_window(spark):
     df = spark.range(10).withColumn("r", F.row_number().over(Window.orderBy("id")))
     firsts = re.findall(r"windowspecdefinition\(([^,\n]*)", _plan(df))
     assert firsts and all(re.search(r" (ASC|DESC) NULLS", f) for f in firsts)
+
+
+@pytest.mark.parametrize("job", [fleet.top_processes, fleet.recent_host_events])
+def test_top_k_limits_each_task_before_the_shuffle(spark, sf001, job):
+    plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"WindowGroupLimit .*Partial", plan), plan
