@@ -340,3 +340,23 @@ def policy_plan_premiums(policies: DataFrame) -> DataFrame:
         F.sum("coverage").alias("total_coverage"),
         F.count_if(F.col("coverage").isNull()).alias("n_without_coverage"),
     )
+
+
+def hospital_weekly_approvals(claims: DataFrame) -> DataFrame:
+    """Per hospital and week of first decision: claims first decided as approved and their amount.
+
+    Each claim counts once, under its first decision (smallest updated_on
+    among Approved and Declined rows, then the smallest row); weeks start
+    on Monday.  Both steps are partially aggregated group-bys, so a busy
+    hospital costs one partial row per task.
+    """
+    decisions = claims.where(F.col("updated_on").isNotNull() & F.col("Status").isin(APPROVED, DECLINED))
+    first = greatest_per_key(
+        decisions.select("CID", "Status", "updated_on", "created_on", "CAmt", "EID", "HEID", "UID", "PID", "ingested_at"),
+        ["CID"], ["updated_on", "Status", "created_on", "CAmt", "EID", "HEID", "UID", "PID", "ingested_at"],
+        smallest=True,
+    )
+    approved = first.where(F.col("Status") == APPROVED)
+    return approved.groupBy("HEID", F.date_trunc("week", "updated_on").cast("date").alias("week_start")).agg(
+        F.count(F.lit(1)).alias("n_approved"), F.sum("CAmt").alias("approved_amount")
+    )

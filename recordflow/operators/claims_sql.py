@@ -157,3 +157,14 @@ SELECT lower(trim(plan, ' ')) AS plan, count(*)::BIGINT AS n_policies, sum(premi
   count(*) FILTER (WHERE coverage IS NULL)::BIGINT AS n_without_coverage
 FROM latest GROUP BY lower(trim(plan, ' '))
 """
+
+HOSPITAL_WEEKLY_APPROVALS_SQL = """
+WITH first AS (
+  SELECT * FROM claims WHERE updated_on IS NOT NULL AND Status IN ('Approved', 'Declined')
+  QUALIFY row_number() OVER (PARTITION BY CID ORDER BY updated_on, Status, created_on, CAmt NULLS FIRST,
+    EID NULLS FIRST, HEID NULLS FIRST, UID NULLS FIRST, PID NULLS FIRST, ingested_at) = 1)
+SELECT HEID, CAST(date_trunc('week', updated_on) AS DATE) AS week_start, count(*)::BIGINT AS n_approved,
+  sum(CAmt) AS approved_amount
+FROM first WHERE Status = 'Approved'
+GROUP BY HEID, CAST(date_trunc('week', updated_on) AS DATE)
+"""

@@ -383,4 +383,18 @@ def host_error_bursts(logs: DataFrame, gap_minutes: int = 10) -> DataFrame:
         .groupBy("host", "_burst")
         .agg(F.min("_first").alias("burst_start"), F.max("_last").alias("burst_end"), F.sum("_n").alias("n_records"))
         .select("host", "burst_start", "burst_end", F.col("n_records").cast("bigint").alias("n_records"))
-    )
\ No newline at end of file
+    )
+
+def stale_hosts(snaps: DataFrame, max_age_hours: float = 24.0) -> DataFrame:
+    """Hosts whose newest snapshot is more than ``max_age_hours`` behind the fleet's newest collection.
+
+    The per-host maximum is partially aggregated; the fleet maximum is a
+    scalar subquery over those per-host rows, evaluated once.
+    """
+    per_host = snaps.groupBy("host").agg(F.max("collected_at").alias("last_collected_at"))
+    fleet_latest = per_host.agg(F.max("last_collected_at")).scalar()
+    j = per_host.withColumn("fleet_latest_at", fleet_latest)
+    behind = F.timestamp_diff("MICROSECOND", F.col("last_collected_at"), F.col("fleet_latest_at")).cast("double") / 3.6e9
+    return j.select("host", "last_collected_at", "fleet_latest_at", behind.alias("hours_behind")).where(
+        F.col("hours_behind") > max_age_hours
+    )

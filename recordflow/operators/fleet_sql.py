@@ -194,3 +194,12 @@ SELECT h.host,
 FROM hosts h LEFT JOIN d USING (host) LEFT JOIN i USING (host) LEFT JOIN ro USING (host) LEFT JOIN z USING (host)
   LEFT JOIN sw USING (host) LEFT JOIN up USING (host) LEFT JOIN rb USING (host)
 """
+
+STALE_HOSTS_SQL = """
+WITH h AS (SELECT host, max(collected_at) AS last_collected_at FROM host_snapshots GROUP BY host),
+f AS (SELECT max(last_collected_at) AS fleet_latest_at FROM h)
+SELECT host, last_collected_at, fleet_latest_at,
+  (epoch_us(fleet_latest_at) - epoch_us(last_collected_at)) / 3600000000.0 AS hours_behind
+FROM h, f
+WHERE (epoch_us(fleet_latest_at) - epoch_us(last_collected_at)) / 3600000000.0 > 24
+"""

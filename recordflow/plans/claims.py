@@ -114,3 +114,7 @@ def claims_quarantine_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def policy_plan_premiums(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.policy_plan_premiums(read_table(spark, data_dir, "policies"))
+
+
+def hospital_weekly_approvals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.hospital_weekly_approvals(read_table(spark, data_dir, "claims"))

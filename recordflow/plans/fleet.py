@@ -101,3 +101,7 @@ def process_ancestry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def host_error_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.host_error_bursts(_logs(spark, data_dir))
+
+
+def stale_hosts(spark: SparkSession, data_dir: str, max_age_hours: float = 24.0) -> DataFrame:
+    return ops.stale_hosts(_snaps(spark, data_dir), max_age_hours)

@@ -139,3 +139,9 @@ def test_approx_quantiles_within_the_rank_bound(spark, data_root):
                 lo, hi = q * n - 0.01 * n, q * n + 0.01 * n
                 ranks = [i + 1 for i, x in enumerate(values) if x == v]
                 assert ranks and any(math.floor(lo) <= k <= math.ceil(hi) for k in ranks), (status, q, v)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_hospital_weekly_approvals(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    assert_matches_sql(plans.hospital_weekly_approvals(spark, d), duck(d), sql.HOSPITAL_WEEKLY_APPROVALS_SQL)

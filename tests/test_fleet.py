@@ -106,3 +106,18 @@ def test_bursts_match_a_brute_force_walk(spark):
         expected.append((host, start, prev, n))
     got = sorted(tuple(r) for r in ops.host_error_bursts(df).collect())
     assert got == sorted(expected)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_stale_hosts(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    assert_matches_sql(plans.stale_hosts(spark, d), duck(d), sql.STALE_HOSTS_SQL)
+
+
+def test_stale_hosts_threshold_is_strict(spark):
+    t = dt.datetime(2024, 5, 1)
+    snaps = spark.createDataFrame(
+        [("a", t), ("b", t - dt.timedelta(hours=24)), ("c", t - dt.timedelta(hours=24, seconds=1)), ("c", t - dt.timedelta(days=3))],
+        "host string, collected_at timestamp_ntz",
+    )
+    assert [r.host for r in ops.stale_hosts(snaps).collect()] == ["c"]
