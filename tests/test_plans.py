@@ -11,7 +11,7 @@ BATCH_JOBS = [
     claims.late_claim_changes, claims.claim_decision_times, claims.hospital_claim_totals, claims.admin_workload,
     claims.weekly_claim_activity, claims.distinct_claimants_per_policy, claims.claim_amount_quantiles,
     claims.claims_policy_key_check, claims.claim_customer_key_check, claims.claims_quarantine_reasons,
-    claims.policy_plan_premiums, claims.hospital_weekly_approvals, fleet.stale_hosts, quality.dq_violations, quality.customer_policy_links,
+    claims.policy_plan_premiums, claims.hospital_weekly_approvals, quality.dq_violations, quality.customer_policy_links,
     fleet.mounted_filesystems, fleet.filesystem_usage, fleet.zombie_processes, fleet.top_processes,
     fleet.recent_host_events, fleet.fleet_health_report, fleet.host_kernel_changes, fleet.disk_usage_trend,
     fleet.disk_full_forecast, fleet.process_ancestry, fleet.host_error_bursts, web.html_table_rows,
@@ -38,9 +38,10 @@ def test_no_pairwise_join_and_no_single_task_stage(spark, sf001, job):
 
 
 def test_global_counts_gather_one_row_per_task(spark, sf001):
-    # The verdict's single-partition exchange carries partial counts, not rows.
-    plan = _plan(quality.dq_verdict(spark, sf001))
-    assert "partial_count" in plan
+    # Single-partition exchanges carry one partial aggregate per task, not rows.
+    assert "partial_count" in _plan(quality.dq_verdict(spark, sf001))
+    plan = _plan(fleet.stale_hosts(spark, sf001))
+    assert "partial_max" in plan and "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
 
 
 def test_log_filters_and_columns_reach_the_scan(spark, sf001):
