@@ -10,7 +10,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
+from pyspark.sql.types import ArrayType, MapType, StructField, StructType, TimestampNTZType, TimestampType
 
 from recordflow.sources.outputs import replace_output
 
@@ -62,14 +62,18 @@ def parquet_export(df: DataFrame, path: str, partition_by: list[str] | None = No
 def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read CSV with a header, quoted fields and embedded newlines; blank lines are skipped.
 
-    With no schema, types are inferred (timestamps without zone stay NTZ).
+    With no schema, types are inferred in one pass over the files; inferred
+    timestamps are then read as TIMESTAMP_NTZ (wall-clock values, as the
+    exports write them) instead of the session-zoned type inference picks.
     """
     r = spark.read.options(**CSV_READ_OPTIONS)
-    if schema is not None:
-        r = r.schema(schema)
-    else:
-        r = r.option("inferSchema", "true").option("preferDate", "true")
-    return r.csv(path)
+    if schema is None:
+        inferred = r.option("inferSchema", "true").option("preferDate", "true").csv(path).schema
+        schema = StructType([
+            StructField(f.name, TimestampNTZType() if isinstance(f.dataType, TimestampType) else f.dataType, f.nullable)
+            for f in inferred.fields
+        ])
+    return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
 
 
 def jdbc_scan(
