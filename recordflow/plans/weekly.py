@@ -22,7 +22,7 @@ from recordflow.session import job_dir
 from recordflow.sources.files import csv_scan
 from recordflow.sources.outputs import replace_output
 from recordflow.sources.tables import read_table
-from recordflow.sources.versioned import read_latest, write_version
+from recordflow.sources.versioned import is_complete, read_before, version_path, versions, write_version_at
 
 DEFAULT_AS_OF = dt.date(2024, 3, 2)
 
@@ -96,9 +96,19 @@ def weekly_claims_run(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAU
 
     snapshot_path = _read_marker(spark, f"{marks}/load")
     if snapshot_path is None:
+        # The target version is recorded before it is written, so a run stopped
+        # mid-load finishes that same version instead of adding another one.
         base = job_dir(spark, "claims_snapshot", data_dir)
-        snapshot = merge_claims(read_latest(spark, base), read_table(spark, data_dir, "claims"))
-        snapshot_path = write_version(spark, snapshot, base)
+        target = _read_marker(spark, f"{marks}/load.pending")
+        if target is None:
+            done = versions(spark, base)
+            target = version_path(base, done[-1] + 1 if done else 1)
+            _write_marker(spark, f"{marks}/load.pending", target)
+        if not is_complete(spark, target):
+            version = int(target.rsplit("v=", 1)[1])
+            snapshot = merge_claims(read_before(spark, base, version), read_table(spark, data_dir, "claims"))
+            write_version_at(spark, snapshot, base, version)
+        snapshot_path = target
         _write_marker(spark, f"{marks}/load", snapshot_path)
 
     counts_path = f"{run}/claim_status_counts.parquet"

@@ -50,3 +50,23 @@ def test_claims_extract_csv_read_back(spark, data_root):
     for folder in ("sf0.01", "odd"):
         d = f"{data_root}/{folder}"
         assert_matches_sql(plans.claims_extract_csv_scan(spark, d), duck(d), sql.CLAIMS_EXTRACT_CSV_SCAN_SQL)
+
+
+def test_weekly_run_resumes_a_stopped_load_without_a_new_version(spark, data_root):
+    import shutil
+
+    from recordflow.sources.versioned import version_path
+
+    odd = f"{data_root}/odd"
+    data = tempfile.mkdtemp(prefix="weekly-")
+    for t in ("customers", "admins", "policies", "claims"):
+        shutil.copy(f"{odd}/{t}.parquet", data)
+    expected = rows_of_spark(plans.weekly_claims_run(spark, data))
+    run = f"{job_dir(spark, 'weekly_claims_run', data)}/as_of=2024-03-02/_steps"
+    base = job_dir(spark, "claims_snapshot", data)
+    # Simulate a stop after the snapshot was written but before the load and counts steps were recorded.
+    os.remove(f"{run}/load")
+    os.remove(f"{run}/counts")
+    os.remove(os.path.join(version_path(base, 1), "_SUCCESS"))
+    assert rows_of_spark(plans.weekly_claims_run(spark, data)) == expected
+    assert versions(spark, base) == [1]
