@@ -10,7 +10,7 @@ import zipfile
 
 from pyspark.sql import SparkSession
 
-_SHIPPED: set[int] = set()
+_SHIPPED: set[tuple[int, str]] = set()
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -75,7 +75,8 @@ def ship_package(spark: SparkSession) -> None:
     if spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None:
         spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(PYTHON_BATCH_BYTES))
     sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
+    key = (id(sc), sc.applicationId)
+    if key in _SHIPPED:
         return
     pkg = os.path.dirname(os.path.abspath(__file__))
     buf = io.BytesIO()
@@ -96,4 +97,4 @@ def ship_package(spark: SparkSession) -> None:
         finally:
             out.close()
     sc.addPyFile(zpath)
-    _SHIPPED.add(id(sc))
+    _SHIPPED.add(key)
