@@ -13,6 +13,7 @@ skew-join splitting.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -102,6 +103,62 @@ def varchar_length_check(tables: Mapping[str, DataFrame], limits: Mapping[tuple[
     return out
 
 
+@dataclass(frozen=True)
+class ForeignKey:
+    """``child.column`` references ``parent.key`` and cascades on delete."""
+
+    child: str
+    column: str
+    parent: str
+    key: str = "id"
+
+
+# Cascading foreign keys of the photo-sharing tables.
+PHOTO_APP_KEYS = (
+    ForeignKey("photos", "user_id", "users"),
+    ForeignKey("comments", "user_id", "users"),
+    ForeignKey("comments", "photo_id", "photos"),
+)
+
+
+def cascade_removal(tables: Mapping[str, DataFrame], foreign_keys: Sequence[ForeignKey], root: str,
+                    removed: Column, order: Sequence[str]) -> dict[str, DataFrame]:
+    """Every table with a boolean ``_gone``: removed directly (``root``) or through a removed parent.
+
+    ``order`` lists the tables parents first.  Each table meets the
+    distinct removed keys of each parent in a left join, so a row reached
+    by several paths is flagged once and no row is multiplied.  NULL and
+    dangling references never match, so they never cascade.
+    """
+    flagged: dict[str, DataFrame] = {}
+    for name in order:
+        df = tables[name]
+        gone = F.coalesce(removed, F.lit(False)) if name == root else F.lit(False)
+        for i, fk in enumerate(k for k in foreign_keys if k.child == name and k.parent in flagged):
+            keys = (
+                flagged[fk.parent].where("_gone").select(F.col(fk.key).alias(f"_k{i}")).distinct()
+                .withColumn(f"_g{i}", F.lit(True))
+            )
+            df = df.join(keys, df[fk.column] == keys[f"_k{i}"], "left").drop(f"_k{i}")
+            gone = gone | F.coalesce(F.col(f"_g{i}"), F.lit(False))
+        flagged[name] = df.withColumn("_gone", gone).select(*tables[name].columns, "_gone")
+    return flagged
+
+
+def removal_report(flagged: Mapping[str, DataFrame]) -> DataFrame:
+    """``(table_name, n_before, n_removed, n_after)`` per flagged table."""
+    parts = [
+        df.agg(F.count(F.lit(1)).alias("n_before"), F.count_if("_gone").alias("n_removed")).select(
+            F.lit(name).alias("table_name"), "n_before", "n_removed", (F.col("n_before") - F.col("n_removed")).alias("n_after")
+        )
+        for name, df in flagged.items()
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def cascade_delete(
     users: DataFrame, photos: DataFrame, comments: DataFrame, removed: Column
 ) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
@@ -111,28 +168,10 @@ def cascade_delete(
     summary)`` where the summary has ``(table_name, n_before, n_removed,
     n_after)``.  A comment goes when its author or its photo goes, once.
     """
-    gone_users = users.where(removed).select(F.col("id").alias("_uid")).distinct().withColumn("_u", F.lit(True))
-    p = photos.join(gone_users, photos["user_id"] == gone_users["_uid"], "left").drop("_uid")
-    gone_photos = p.where(F.col("_u")).select(F.col("id").alias("_pid")).distinct().withColumn("_p", F.lit(True))
-    c = comments.join(gone_users, comments["user_id"] == gone_users["_uid"], "left").drop("_uid")
-    c = c.join(gone_photos, c["photo_id"] == gone_photos["_pid"], "left").drop("_pid")
-    c_gone = F.coalesce(F.col("_u"), F.lit(False)) | F.coalesce(F.col("_p"), F.lit(False))
-    p_gone = F.coalesce(F.col("_u"), F.lit(False))
-    u_gone = F.coalesce(removed, F.lit(False))
-
-    def summary(df: DataFrame, name: str, gone: Column) -> DataFrame:
-        agg = df.agg(F.count(F.lit(1)).alias("n_before"), F.count_if(gone).alias("n_removed"))
-        return agg.select(
-            F.lit(name).alias("table_name"), "n_before", "n_removed", (F.col("n_before") - F.col("n_removed")).alias("n_after")
-        )
-
-    report = summary(users, "users", u_gone).unionByName(summary(p, "photos", p_gone)).unionByName(summary(c, "comments", c_gone))
-    return (
-        users.where(~u_gone),
-        p.where(~p_gone).select(*photos.columns),
-        c.where(~c_gone).select(*comments.columns),
-        report,
-    )
+    tables = {"users": users, "photos": photos, "comments": comments}
+    flagged = cascade_removal(tables, PHOTO_APP_KEYS, "users", removed, ["users", "photos", "comments"])
+    survivors = [flagged[t].where(~F.col("_gone")).select(*tables[t].columns) for t in ("users", "photos", "comments")]
+    return (*survivors, removal_report(flagged))
 
 
 def user_activity_summary(users: DataFrame, photos: DataFrame, comments: DataFrame) -> DataFrame:

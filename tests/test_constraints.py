@@ -83,3 +83,20 @@ def test_gapless_ids_spread_a_hot_value_and_order_by_text(spark):
     assert sorted(r.id for r in out) == list(range(1, 901))
     by_id = [(r.name, r.v) for r in sorted(out, key=lambda r: r.id)]
     assert by_id == sorted(rows)
+
+
+def test_cascade_over_a_general_key_graph(spark):
+    # Invented tables: a <- b <- c, and d referencing both a and b; keys are not named id.
+    a = spark.createDataFrame([(1, True), (2, False), (3, None)], "aid int, old boolean")
+    b = spark.createDataFrame([(10, 1), (11, 2), (12, None), (13, 9)], "bid int, a_ref int")
+    c = spark.createDataFrame([(100, 10), (101, 11), (102, 12)], "cid int, b_ref int")
+    d = spark.createDataFrame([(1000, 2, 10), (1001, 1, 11), (1002, 2, 11), (1003, None, None)], "did int, a_ref int, b_ref int")
+    keys = [
+        ops.ForeignKey("b", "a_ref", "a", "aid"), ops.ForeignKey("c", "b_ref", "b", "bid"),
+        ops.ForeignKey("d", "a_ref", "a", "aid"), ops.ForeignKey("d", "b_ref", "b", "bid"),
+    ]
+    flagged = ops.cascade_removal({"a": a, "b": b, "c": c, "d": d}, keys, "a", F.col("old"), ["a", "b", "c", "d"])
+    gone = {name: sorted(r[0] for r in df.where("_gone").collect()) for name, df in flagged.items()}
+    assert gone == {"a": [1], "b": [10], "c": [100], "d": [1000, 1001]}
+    report = {r.table_name: (r.n_before, r.n_removed, r.n_after) for r in ops.removal_report(flagged).collect()}
+    assert report == {"a": (3, 1, 2), "b": (4, 1, 3), "c": (3, 1, 2), "d": (4, 2, 2)}
