@@ -49,14 +49,20 @@ def admins_as_users(admins: DataFrame) -> DataFrame:
     return admins.select("EID", F.col("Name").alias("username"), F.col("updated_on").alias("created_at"))
 
 
-def primary_key_check(df: DataFrame, key: str) -> DataFrame:
-    """Duplicated key values (``duplicate``) and, if any, the NULL key (``null``), with row counts.
+def primary_key_check(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
+    """Duplicated key values (``duplicate``) and NULL keys (``null``), with row counts.
 
-    One partially aggregated count per key value serves both findings.
+    ``key`` is one column or several; a key with any NULL part is a NULL key,
+    reported once per distinct value.  One partially aggregated count per
+    key value serves both findings.
     """
-    g = df.groupBy(key).agg(F.count(F.lit(1)).alias("n_rows"))
-    problem = F.when(F.col(key).isNull(), F.lit("null")).otherwise(F.lit("duplicate"))
-    return g.where(F.col(key).isNull() | (F.col("n_rows") > 1)).select(key, problem.alias("problem"), "n_rows")
+    keys = [key] if isinstance(key, str) else list(key)
+    g = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"))
+    has_null = F.lit(False)
+    for k in keys:
+        has_null = has_null | F.col(k).isNull()
+    problem = F.when(has_null, F.lit("null")).otherwise(F.lit("duplicate"))
+    return g.where(has_null | (F.col("n_rows") > 1)).select(*keys, problem.alias("problem"), "n_rows")
 
 
 def foreign_key_check(child: DataFrame, parent: DataFrame, fk: str, pk: str) -> DataFrame:

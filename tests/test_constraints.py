@@ -100,3 +100,14 @@ def test_cascade_over_a_general_key_graph(spark):
     assert gone == {"a": [1], "b": [10], "c": [100], "d": [1000, 1001]}
     report = {r.table_name: (r.n_before, r.n_removed, r.n_after) for r in ops.removal_report(flagged).collect()}
     assert report == {"a": (3, 1, 2), "b": (4, 1, 3), "c": (3, 1, 2), "d": (4, 2, 2)}
+
+
+def test_primary_key_check_on_a_composite_key(spark, sf001):
+    lines = spark.read.parquet(f"{sf001}/lineitem.parquet")
+    got = ops.primary_key_check(lines, ["l_orderkey", "l_linenumber"])
+    expected = duck(sf001).sql(
+        f"SELECT l_orderkey, l_linenumber, count(*) AS n FROM read_parquet('{sf001}/lineitem.parquet') "
+        "GROUP BY ALL HAVING count(*) > 1 OR l_orderkey IS NULL OR l_linenumber IS NULL"
+    ).fetchall()
+    assert sorted((r.l_orderkey, r.l_linenumber, r.n_rows) for r in got.collect()) == sorted(expected)
+    assert {r.problem for r in got.collect()} <= {"duplicate", "null"}
