@@ -30,6 +30,8 @@ CLAIM_COLUMNS = [
 ]
 # Tie-break order for the current version of a claim, after updated_on and ingested_at.
 VERSION_TIEBREAK = ["Status", "CAmt", "EID", "HEID", "UID", "PID", "created_on"]
+# A claim's current row is the greatest in this order (NULL lowest).
+CURRENT_ROW_ORDER = ["updated_on", "ingested_at", *VERSION_TIEBREAK]
 
 
 def ntz_literal(value: dt.datetime | dt.date) -> Column:
@@ -116,7 +118,7 @@ def current_claims(claims: DataFrame) -> DataFrame:
     older version never wins, and replays or any split of the feed give the
     same result.
     """
-    return greatest_per_key(claims, ["CID"], ["updated_on", "ingested_at", *VERSION_TIEBREAK])
+    return greatest_per_key(claims, ["CID"], CURRENT_ROW_ORDER)
 
 
 def current_claim_status_counts(policies: DataFrame, claims: DataFrame, current: DataFrame | None = None) -> DataFrame:

@@ -2,12 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from recordflow.operators.claims import CLAIM_COLUMNS, claim_status_history, current_claims
+from recordflow.functions.latest import greatest_per_key
+from recordflow.operators.claims import CLAIM_COLUMNS, CURRENT_ROW_ORDER, claim_status_history
 from recordflow.sources.versioned import read_latest, write_version
 
 
+def merge_latest(previous: DataFrame | None, changes: DataFrame, keys: Sequence[str],
+                 order: Sequence[str]) -> DataFrame:
+    """The current row per key over a previous snapshot plus new changes.
+
+    The current row is the one greatest in ``order`` (NULL lowest, then the
+    greatest row).  When that is a total order on rows, merging is
+    associative and idempotent: replays, any batch split and any arrival
+    order give the same snapshot.
+    """
+    rows = changes if previous is None else previous.select(*changes.columns).unionByName(changes)
+    return greatest_per_key(rows, keys, order)
+
+
 def merge_claims(previous: DataFrame | None, changes: DataFrame) -> DataFrame:
     """The current row per claim over a previous snapshot plus new changes.
 
@@ -15,10 +31,7 @@ def merge_claims(previous: DataFrame | None, changes: DataFrame) -> DataFrame:
     and idempotent: replays, any batch split and any arrival order give the
     same snapshot.
     """
-    rows = changes.select(*CLAIM_COLUMNS)
-    if previous is not None:
-        rows = previous.select(*CLAIM_COLUMNS).unionByName(rows)
-    return current_claims(rows)
+    return merge_latest(previous, changes.select(*CLAIM_COLUMNS), ["CID"], CURRENT_ROW_ORDER)
 
 
 def warehouse_load(spark: SparkSession, changes: DataFrame, target: str) -> DataFrame:
