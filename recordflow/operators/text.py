@@ -7,6 +7,8 @@ splitting are Java regular expressions evaluated inside whole-stage codegen.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -79,12 +81,13 @@ def substituted_lines(lines: DataFrame, literal: str, repl: str, ignore_case: bo
     return lines.where(hit).withColumn(line, replace_all(F.col(line), literal, repl, ignore_case))
 
 
-def matching_line_fields(docs: DataFrame, keys: list[str], text: str, literal: str) -> DataFrame:
-    """Lines containing ``literal``, numbered per document and split into ``f1``, ``f2``, ``rest``.
+def matching_line_fields(docs: DataFrame, keys: list[str], text: str, literal: str,
+                         names: Sequence[str] = ("f1", "f2", "rest")) -> DataFrame:
+    """Lines containing ``literal``, numbered per document and split into fields called ``names``.
 
     Each matching line is stripped of outer spaces and tabs and split on runs
-    of them at most twice, so ``rest`` keeps its inner spacing; absent fields
-    are NULL.  Documents may be stored more than once as exact copies: the
+    of them into at most ``len(names)`` fields, so the last one keeps the
+    remainder with its inner spacing; absent fields are NULL.  Documents may be stored more than once as exact copies: the
     copies' lines share a number under ``dense_rank`` and are then dropped,
     in the same partitioning as the numbering, so only matched lines are
     shuffled, once.
@@ -92,12 +95,10 @@ def matching_line_fields(docs: DataFrame, keys: list[str], text: str, literal: s
     exploded = docs.select(*keys, F.posexplode(split_lines(F.col(text))).alias("_pos", "line"))
     matched = exploded.where(F.col("line").contains(literal))
     stripped = F.regexp_replace(F.col("line"), r"\A[ \t]+|[ \t]+\z", "")
-    parts = F.split(stripped, "[ \t]+", 3)
-    with_no = matched.select(
-        *keys, "_pos", F.get(parts, 0).alias("f1"), F.get(parts, 1).alias("f2"), F.get(parts, 2).alias("rest")
-    )
+    parts = F.split(stripped, "[ \t]+", len(names))
+    with_no = matched.select(*keys, "_pos", *[F.get(parts, i).alias(n) for i, n in enumerate(names)])
     w = Window.partitionBy(*keys).orderBy("_pos")
-    numbered = with_no.select(*keys, F.dense_rank().over(w).cast("int").alias("match_no"), "f1", "f2", "rest")
+    numbered = with_no.select(*keys, F.dense_rank().over(w).cast("int").alias("match_no"), *names)
     return numbered.dropDuplicates([*keys, "match_no"])
 
 

@@ -78,3 +78,12 @@ def test_log_lines(spark):
     verbose = sorted(r.line for r in ops.log_filter_format(logs, verbose=True).collect())
     assert verbose == ["2024-02-03 04:05:06 h cron: error x", "2024-02-03 04:05:06 h k: - m",
                        "2024-02-03 04:05:06 h sshd[12]: ERROR bad\nthing"]
+
+
+def test_matching_fields_with_chosen_names(spark):
+    t = dt.datetime(2024, 1, 1)
+    snaps = spark.createDataFrame([("h", t, "SwapTotal: 10 kB\nSwapFree:  4  kB  x\n")],
+                                  "host string, collected_at timestamp_ntz, meminfo string")
+    out = ops.matching_line_fields(snaps, ["host", "collected_at"], "meminfo", "Swap", names=("name", "rest"))
+    assert out.columns == ["host", "collected_at", "match_no", "name", "rest"]
+    assert sorted((r.match_no, r.name, r.rest) for r in out.collect()) == [(1, "SwapTotal:", "10 kB"), (2, "SwapFree:", "4  kB  x")]
