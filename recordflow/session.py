@@ -45,14 +45,21 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return d
 
 
+# Storage layout of kept tables and stream checkpoints.  It is part of every
+# job folder, so a release that changes how a job keeps its state starts
+# afresh instead of resuming state written in another layout.
+STORAGE_LAYOUT = 2
+
+
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """Folder for one job's outputs and stream checkpoints over one source folder.
 
     The source folder is hashed into the name so that runs over different
-    inputs never share a checkpoint.
+    inputs never share a checkpoint; the storage layout keeps state of
+    incompatible releases apart.
     """
     tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/recordflow/{job}/{tag}"
+    return f"{shared_dir(spark)}/recordflow/layout{STORAGE_LAYOUT}/{job}/{tag}"
 
 
 # Cap on the bytes of one Arrow batch sent to Python workers, unless the session sets its own.
