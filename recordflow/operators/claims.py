@@ -262,19 +262,21 @@ def claim_amount_quantiles(claims: DataFrame, accuracy: int = 10_000) -> DataFra
 
 
 def clean_status(col: Column) -> Column:
-    """Canonical status, ignoring case and surrounding white space; NULL when none matches."""
+    """Canonical status, ignoring case and surrounding white space; NULL when none matches.
+
+    One map lookup on the trimmed, lower-cased text, so the text is
+    normalised once per row.
+    """
     trimmed = F.lower(F.regexp_replace(col, r"^[ \t\r\n]+|[ \t\r\n]+$", ""))
-    out = F.lit(None).cast("string")
-    for canon in (OPEN, APPROVED, DECLINED):
-        out = F.when(trimmed == canon.lower(), F.lit(canon)).otherwise(out)
-    return out
+    canon = F.create_map(*[x for s in (OPEN, APPROVED, DECLINED) for x in (F.lit(s.lower()), F.lit(s))])
+    return F.try_element_at(canon, trimmed)
 
 
 def claims_feed_quarantine(claims: DataFrame, policies: DataFrame) -> DataFrame:
     """Every feed row with its cleaned status, failure reasons and a validity flag."""
     known = policies.select("PID").where(F.col("PID").isNotNull()).distinct().withColumn("_known", F.lit(True))
-    j = claims.join(known, "PID", "left")
-    status_clean = clean_status(F.col("Status"))
+    j = claims.join(known, "PID", "left").withColumn("status_clean", clean_status(F.col("Status")))
+    status_clean = F.col("status_clean")
     reasons = F.array_compact(
         F.array(
             F.when(status_clean.isNull(), F.lit("bad_status")),
