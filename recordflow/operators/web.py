@@ -48,7 +48,12 @@ def landed_pages(landed_files: DataFrame, glob: str = "*.html") -> DataFrame:
 
 
 def page_files_scan(spark, root: str, glob: str = "*.html") -> DataFrame:
-    """Files under ``root`` whose name matches ``glob``, as ``(path, html)``, read in parallel."""
+    """Files under ``root`` whose name matches ``glob``, as ``(path, html)``, read in parallel.
+
+    Spark's file source lists the folder: it leaves out zero-length files and
+    names starting with ``_`` or ``.``.  Landing tables (``landed_pages``)
+    keep empty files as ``''``.
+    """
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true").load(root)
     return files.select("path", F.make_valid_utf8(F.col("content").cast("string")).alias("html"))
 
