@@ -346,6 +346,16 @@ def policy_plan_premiums(policies: DataFrame) -> DataFrame:
     )
 
 
+def first_decisions(claims: DataFrame) -> DataFrame:
+    """Each claim's first decision row: smallest updated_on among Approved and Declined rows, then the smallest row."""
+    decisions = claims.where(F.col("updated_on").isNotNull() & F.col("Status").isin(APPROVED, DECLINED))
+    return greatest_per_key(
+        decisions.select("CID", "Status", "updated_on", "created_on", "CAmt", "EID", "HEID", "UID", "PID", "ingested_at"),
+        ["CID"], ["updated_on", "Status", "created_on", "CAmt", "EID", "HEID", "UID", "PID", "ingested_at"],
+        smallest=True,
+    )
+
+
 def hospital_weekly_approvals(claims: DataFrame) -> DataFrame:
     """Per hospital and week of first decision: claims first decided as approved and their amount.
 
@@ -354,13 +364,24 @@ def hospital_weekly_approvals(claims: DataFrame) -> DataFrame:
     on Monday.  Both steps are partially aggregated group-bys, so a busy
     hospital costs one partial row per task.
     """
-    decisions = claims.where(F.col("updated_on").isNotNull() & F.col("Status").isin(APPROVED, DECLINED))
-    first = greatest_per_key(
-        decisions.select("CID", "Status", "updated_on", "created_on", "CAmt", "EID", "HEID", "UID", "PID", "ingested_at"),
-        ["CID"], ["updated_on", "Status", "created_on", "CAmt", "EID", "HEID", "UID", "PID", "ingested_at"],
-        smallest=True,
-    )
-    approved = first.where(F.col("Status") == APPROVED)
+    approved = first_decisions(claims).where(F.col("Status") == APPROVED)
     return approved.groupBy("HEID", F.date_trunc("week", "updated_on").cast("date").alias("week_start")).agg(
         F.count(F.lit(1)).alias("n_approved"), F.sum("CAmt").alias("approved_amount")
     )
+
+
+def admin_decision_latency(claims: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per claims admin: claims first decided by them and the approximate median hours to that decision.
+
+    The admin is the one on the first decision row.  ``percentile_approx``
+    keeps a mergeable sketch per admin (rank error at most 1/accuracy of
+    the group), so an admin handling a large share of claims never gathers
+    their values in one place; the mean is exact.
+    """
+    first = first_decisions(claims)
+    hours = F.timestamp_diff("MICROSECOND", F.col("created_on"), F.col("updated_on")).cast("double") / F.lit(3_600_000_000.0)
+    return first.groupBy("EID").agg(
+        F.count(F.lit(1)).alias("n_decided"),
+        F.percentile_approx(hours, 0.5, accuracy).alias("median_hours"),
+        F.avg(hours).alias("mean_hours"),
+    )

@@ -118,3 +118,7 @@ def policy_plan_premiums(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hospital_weekly_approvals(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.hospital_weekly_approvals(read_table(spark, data_dir, "claims"))
+
+
+def admin_decision_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.admin_decision_latency(read_table(spark, data_dir, "claims"))

@@ -145,3 +145,32 @@ def test_approx_quantiles_within_the_rank_bound(spark, data_root):
 def test_hospital_weekly_approvals(spark, data_root, folder):
     d = f"{data_root}/{folder}"
     assert_matches_sql(plans.hospital_weekly_approvals(spark, d), duck(d), sql.HOSPITAL_WEEKLY_APPROVALS_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_admin_decision_latency_against_a_sorted_walk(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    rows = duck(d).sql(
+        "SELECT CID, Status, updated_on, created_on, CAmt, EID, HEID, UID, PID, ingested_at FROM claims "
+        "WHERE updated_on IS NOT NULL AND Status IN ('Approved', 'Declined')"
+    ).fetchall()
+
+    def order(r):
+        return tuple((0,) if v is None else (1, v) for v in (r[2], r[1], r[3], r[4], r[5], r[6], r[7], r[8], r[9]))
+
+    first = {}
+    for r in rows:
+        if r[0] not in first or order(r) < order(first[r[0]]):
+            first[r[0]] = r
+    per_admin = {}
+    for r in first.values():
+        per_admin.setdefault(r[5], []).append((r[2] - r[3]).total_seconds() / 3600)
+    got = {r.EID: r for r in plans.admin_decision_latency(spark, d).collect()}
+    assert set(got) == set(per_admin)
+    for eid, hours in per_admin.items():
+        hours.sort()
+        n = len(hours)
+        assert got[eid].n_decided == n
+        assert abs(got[eid].mean_hours - sum(hours) / n) < 1e-6 * max(1.0, abs(sum(hours) / n))
+        ranks = [i + 1 for i, h in enumerate(hours) if abs(h - got[eid].median_hours) < 1e-9]
+        assert ranks and any(abs(k - 0.5 * n) <= max(1, n / 10_000) + 1 for k in ranks), (eid, n, ranks)
