@@ -385,3 +385,27 @@ def admin_decision_latency(claims: DataFrame, accuracy: int = 10_000) -> DataFra
         F.percentile_approx(hours, 0.5, accuracy).alias("median_hours"),
         F.avg(hours).alias("mean_hours"),
     )
+
+
+def plan_loss_ratio(policies: DataFrame, claims: DataFrame) -> DataFrame:
+    """Per normalised plan: premiums of the policies' latest rows against approved amounts of current claims.
+
+    Approved amounts are summed per PID first (partially aggregated), so a
+    group policy with a large share of claims is one row when it meets the
+    policies, and the join is between two one-row-per-PID tables.  The
+    ratio is NULL when the plan's premiums sum to zero.
+    """
+    latest = greatest_per_key(
+        policies, ["PID"], ["updated_on", "UID", "plan", "premium", "coverage", "start_date", "end_date"]
+    ).select("PID", normalised_plan(F.col("plan")).alias("plan"), "premium")
+    approved = (
+        current_claims(claims).where((F.col("Status") == APPROVED) & F.col("PID").isNotNull())
+        .groupBy("PID").agg(F.sum("CAmt").alias("_approved"))
+    )
+    per_plan = latest.join(approved, "PID", "left").groupBy("plan").agg(
+        F.count(F.lit(1)).alias("n_policies"),
+        F.sum("premium").alias("total_premium"),
+        F.coalesce(F.sum("_approved"), F.lit(0.0)).alias("approved_amount"),
+    )
+    ratio = F.when(F.col("total_premium") != 0, F.col("approved_amount") / F.col("total_premium"))
+    return per_plan.withColumn("loss_ratio", ratio)

@@ -168,3 +168,22 @@ SELECT HEID, CAST(date_trunc('week', updated_on) AS DATE) AS week_start, count(*
 FROM first WHERE Status = 'Approved'
 GROUP BY HEID, CAST(date_trunc('week', updated_on) AS DATE)
 """
+
+PLAN_LOSS_RATIO_SQL = """
+WITH latest AS (
+  SELECT PID, lower(trim(plan, ' ')) AS plan, premium FROM policies
+  QUALIFY row_number() OVER (PARTITION BY PID ORDER BY updated_on DESC NULLS LAST, UID DESC NULLS LAST,
+    plan DESC NULLS LAST, premium DESC NULLS LAST, coverage DESC NULLS LAST, start_date DESC NULLS LAST,
+    end_date DESC NULLS LAST) = 1),
+cur AS (
+  SELECT * FROM claims
+  QUALIFY row_number() OVER (PARTITION BY CID ORDER BY updated_on DESC NULLS LAST, ingested_at DESC NULLS LAST,
+    Status DESC NULLS LAST, CAmt DESC NULLS LAST, EID DESC NULLS LAST, HEID DESC NULLS LAST, UID DESC NULLS LAST,
+    PID DESC NULLS LAST, created_on DESC NULLS LAST) = 1),
+approved AS (SELECT PID, sum(CAmt) AS a FROM cur WHERE Status = 'Approved' AND PID IS NOT NULL GROUP BY PID),
+per_plan AS (
+  SELECT l.plan, count(*)::BIGINT AS n_policies, sum(l.premium) AS total_premium,
+    coalesce(sum(a.a), 0.0) AS approved_amount
+  FROM latest l LEFT JOIN approved a ON l.PID = a.PID GROUP BY l.plan)
+SELECT *, CASE WHEN total_premium <> 0 THEN approved_amount / total_premium END AS loss_ratio FROM per_plan
+"""

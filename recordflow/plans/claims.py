@@ -122,3 +122,7 @@ def hospital_weekly_approvals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def admin_decision_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.admin_decision_latency(read_table(spark, data_dir, "claims"))
+
+
+def plan_loss_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.plan_loss_ratio(read_table(spark, data_dir, "policies"), read_table(spark, data_dir, "claims"))

@@ -113,7 +113,8 @@ def test_quarantine_reasons_in_order(spark):
 @pytest.mark.parametrize("job,query", [
     (plans.claims_quarantine_reasons, sql.QUARANTINE_REASON_COUNTS_SQL),
     (plans.policy_plan_premiums, sql.POLICY_PLAN_PREMIUMS_SQL),
-], ids=["claims_quarantine_reasons", "policy_plan_premiums"])
+    (plans.plan_loss_ratio, sql.PLAN_LOSS_RATIO_SQL),
+], ids=["claims_quarantine_reasons", "policy_plan_premiums", "plan_loss_ratio"])
 def test_added_claims_queries(spark, data_root, folder, job, query):
     d = f"{data_root}/{folder}"
     assert_matches_sql(job(spark, d), duck(d), query)

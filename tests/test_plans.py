@@ -11,7 +11,7 @@ BATCH_JOBS = [
     claims.late_claim_changes, claims.claim_decision_times, claims.hospital_claim_totals, claims.admin_workload,
     claims.weekly_claim_activity, claims.distinct_claimants_per_policy, claims.claim_amount_quantiles,
     claims.claims_policy_key_check, claims.claim_customer_key_check, claims.claims_quarantine_reasons,
-    claims.policy_plan_premiums, claims.hospital_weekly_approvals, claims.admin_decision_latency, quality.dq_violations, quality.customer_policy_links,
+    claims.policy_plan_premiums, claims.hospital_weekly_approvals, claims.admin_decision_latency, claims.plan_loss_ratio, quality.dq_violations, quality.customer_policy_links,
     fleet.mounted_filesystems, fleet.filesystem_usage, fleet.zombie_processes, fleet.top_processes,
     fleet.recent_host_events, fleet.fleet_health_report, fleet.host_kernel_changes, fleet.disk_usage_trend,
     fleet.disk_full_forecast, fleet.process_ancestry, fleet.host_error_bursts, web.html_table_rows,
