@@ -398,3 +398,33 @@ def stale_hosts(snaps: DataFrame, max_age_hours: float = 24.0) -> DataFrame:
     return j.select("host", "last_collected_at", "fleet_latest_at", behind.alias("hours_behind")).where(
         F.col("hours_behind") > max_age_hours
     )
+
+
+def filesystem_growth_outliers(fs: DataFrame, factor: float = 3.0) -> DataFrame:
+    """Filesystems growing more than ``factor`` times faster than the median filesystem of their host.
+
+    Growth is the change in used KB per day between a filesystem's first and
+    last collection (real filesystems, first listing row per collection).
+    The first and last readings are partially aggregated ``min``/``max``
+    structs per mount point; the median is exact over one host's
+    filesystems, a group bounded by one listing.  Only growing filesystems
+    of hosts with at least two measured filesystems are judged.
+    """
+    real = fs.where(~F.lower("fs_type").isin(PSEUDO_FS_TYPES))
+    per_reading = real.groupBy("host", "mount_point", "collected_at").agg(
+        F.min(F.struct("seq", "used_kb")).alias("_r")
+    )
+    point = F.struct("collected_at", F.col("_r.used_kb").alias("used_kb"))
+    ends = per_reading.groupBy("host", "mount_point").agg(F.min(point).alias("_a"), F.max(point).alias("_b"))
+    days = F.timestamp_diff("MICROSECOND", F.col("_a.collected_at"), F.col("_b.collected_at")).cast("double") / 8.64e10
+    growth = ends.where(days > 0).select(
+        "host", "mount_point", ((F.col("_b.used_kb") - F.col("_a.used_kb")) / days).alias("growth_kb_per_day")
+    ).where(F.col("growth_kb_per_day").isNotNull())
+    w = Window.partitionBy("host")
+    judged = growth.select(
+        "*", F.median("growth_kb_per_day").over(w).alias("host_median_kb_per_day"), F.count(F.lit(1)).over(w).alias("_n")
+    )
+    return judged.where(
+        (F.col("_n") >= 2) & (F.col("growth_kb_per_day") > 0)
+        & (F.col("growth_kb_per_day") > factor * F.greatest(F.col("host_median_kb_per_day"), F.lit(0.0)))
+    ).select("host", "mount_point", "growth_kb_per_day", "host_median_kb_per_day")

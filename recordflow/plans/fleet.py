@@ -105,3 +105,7 @@ def host_error_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stale_hosts(spark: SparkSession, data_dir: str, max_age_hours: float = 24.0) -> DataFrame:
     return ops.stale_hosts(_snaps(spark, data_dir), max_age_hours)
+
+
+def filesystem_growth_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.filesystem_growth_outliers(_fs(spark, data_dir))

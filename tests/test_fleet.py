@@ -121,3 +121,42 @@ def test_stale_hosts_threshold_is_strict(spark):
         "host string, collected_at timestamp_ntz",
     )
     assert [r.host for r in ops.stale_hosts(snaps).collect()] == ["c"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_growth_outliers_against_a_plain_computation(spark, data_root, folder):
+    import statistics
+
+    d = f"{data_root}/{folder}"
+    rows = duck(d).sql(
+        "SELECT host, mount_point, collected_at, seq, used_kb FROM filesystems "
+        "WHERE lower(fs_type) NOT IN ('tmpfs', 'iso9660', 'devtmpfs', 'squashfs')"
+    ).fetchall()
+    first_row = {}
+    for host, mp, t, seq, used in rows:
+        k = (host, mp, t)
+        cand = (seq, (0,) if used is None else (1, used), used)
+        if k not in first_row or cand[:2] < first_row[k][:2]:
+            first_row[k] = cand
+    series = {}
+    for (host, mp, t), (_, _, used) in first_row.items():
+        series.setdefault((host, mp), []).append((t, used))
+    growth = {}
+    for key, pts in series.items():
+        pts.sort(key=lambda p: p[0])
+        (t0, u0), (t1, u1) = pts[0], pts[-1]
+        days = (t1 - t0).total_seconds() / 86400
+        if days > 0 and u0 is not None and u1 is not None:
+            growth[key] = (u1 - u0) / days
+    per_host = {}
+    for (host, mp), g in growth.items():
+        per_host.setdefault(host, []).append(g)
+    expected = set()
+    for (host, mp), g in growth.items():
+        med = statistics.median(per_host[host])
+        if len(per_host[host]) >= 2 and g > 0 and g > 3 * max(med, 0.0):
+            expected.add((host, mp))
+    got = plans.filesystem_growth_outliers(spark, d).collect()
+    assert {(r.host, r.mount_point) for r in got} == expected
+    for r in got:
+        assert abs(r.growth_kb_per_day - growth[(r.host, r.mount_point)]) <= 1e-6 * abs(r.growth_kb_per_day)

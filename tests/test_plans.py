@@ -14,7 +14,7 @@ BATCH_JOBS = [
     claims.policy_plan_premiums, claims.hospital_weekly_approvals, claims.admin_decision_latency, claims.plan_loss_ratio, quality.dq_violations, quality.customer_policy_links,
     fleet.mounted_filesystems, fleet.filesystem_usage, fleet.zombie_processes, fleet.top_processes,
     fleet.recent_host_events, fleet.fleet_health_report, fleet.host_kernel_changes, fleet.disk_usage_trend,
-    fleet.disk_full_forecast, fleet.process_ancestry, fleet.host_error_bursts, web.html_table_rows,
+    fleet.disk_full_forecast, fleet.filesystem_growth_outliers, fleet.process_ancestry, fleet.host_error_bursts, web.html_table_rows,
     payloads.landed_file_dedup, payloads.json_validate, constraints.primary_key_check,
     constraints.comment_key_check, constraints.varchar_length_check, constraints.user_activity_summary,
     text.numbered_lines, text.matching_line_fields, text.substituted_lines, text.log_filter_format,
