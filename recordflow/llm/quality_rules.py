@@ -102,22 +102,20 @@ def fit_votes(votes: DataFrame, rules: list[str], rounds: int = 12, smoothing: f
     table = settled(votes.groupBy(*rules).agg(F.count(F.lit(1)).alias("n")))
     objections = reduce(lambda a, b: a + b, [(F.col(r) == -1).cast("int") for r in rules])
     good = F.when(objections == 0, 0.95).otherwise(0.1)
+    each = F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), F.col(r).alias("vote")) for r in rules])).alias("v")
     prior, weight = 0.0, {r: dict.fromkeys((-1, 0, 1), 0.0) for r in rules}
     for _ in range(rounds):
-        sums = [F.sum(F.col("n") * good).alias("good"), F.sum("n").alias("all")]
-        for r in rules:
-            for v in (-1, 0, 1):
-                here = F.when(F.col(r) == v, F.col("n")).otherwise(0)
-                sums += [F.sum(here * good).alias(f"{r} {v} good"), F.sum(here * (1 - good)).alias(f"{r} {v} bad")]
-        s = table.agg(*sums).first()
-        if not s["all"]:
-            break
-        n_good, n_bad = s["good"], s["all"] - s["good"]
+        counts = (
+            table.select("n", (F.col("n") * good).alias("good"), each).groupBy("v.rule", "v.vote")
+            .agg(F.sum("good").alias("good"), F.sum(F.col("n") - F.col("good")).alias("bad")).collect()
+        )
+        n_good, n_bad = (sum(c[side] for c in counts) / len(rules) for side in ("good", "bad"))
         last, prior = prior, math.log((n_good + smoothing) / (n_bad + smoothing))
+        found = {(c["rule"], c["vote"]): c for c in counts}
         for r in rules:
             for v in (-1, 0, 1):
-                weight[r][v] = math.log(
-                    (s[f"{r} {v} good"] + smoothing) / (n_good + 3 * smoothing) / ((s[f"{r} {v} bad"] + smoothing) / (n_bad + 3 * smoothing)))
+                c = found.get((r, v), {"good": 0.0, "bad": 0.0})
+                weight[r][v] = math.log((c["good"] + smoothing) / (n_good + 3 * smoothing) * (n_bad + 3 * smoothing) / (c["bad"] + smoothing))
         good = posterior(prior, weight)
         if abs(prior - last) < 1e-4:
             break
