@@ -27,7 +27,8 @@ from recordflow.session import ship_package
 
 UNIT = 16  # lengths are planned in steps of this many tokens
 RANKED_TOGETHER = 20_000  # pieces of one length class ranked in one task
-_REMEMBERED = 1_000_000  # words whose tokens a worker keeps
+_REMEMBERED = 600_000  # words whose tokens a worker keeps
+_READ_BYTES = 1 << 22  # texts turned into tokens at a time
 
 
 @lru_cache(maxsize=2)
@@ -82,8 +83,10 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
+            if not whole.num_rows:
+                continue
             sizes = np.cumsum(pc.binary_length(whole.column(1)).to_numpy(zero_copy_only=False))
-            cuts = np.unique(np.searchsorted(sizes, np.arange(0, sizes[-1] if len(sizes) else 0, 1 << 24), side="left")).tolist()
+            cuts = np.unique(np.append(0, np.searchsorted(sizes, np.arange(0, sizes[-1], _READ_BYTES)))).tolist()
             for a, b in zip(cuts, [*cuts[1:], whole.num_rows]):
                 batch = whole.slice(a, b - a)
                 ids, ends = _encode_texts(batch.column(1), definition.value, end_id)

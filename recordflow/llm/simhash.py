@@ -112,6 +112,8 @@ def search_masks(sample: np.ndarray, total: int, distance: int) -> list[int]:
     ``total`` fingerprints.  For each number of groups, dynamic programming
     spreads the thresholds; the cheapest plan wins.
     """
+    if not len(sample):
+        sample = np.zeros(1, np.uint64)
     bits = ((sample[:, None] >> np.arange(64, dtype=np.uint64)) & np.uint64(1)).astype(np.float64)
     scale = (total / max(len(sample), 1)) ** 2
     plans: list[tuple[float, list[int]]] = []
