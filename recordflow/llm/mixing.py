@@ -23,6 +23,7 @@ from recordflow.llm.storage import settled
 from recordflow.session import ship_package
 
 BLOCK_DOCUMENTS = 5000  # documents rounded together; a large source has many blocks
+BROADCAST_SOURCES = 100_000  # tables with one row per source are broadcast up to this many rows, else joined by shuffle
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
@@ -119,6 +120,7 @@ def mixture(docs: DataFrame, size: Column, text_hash: Column, weights: Sequence[
     sources = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("documents"))
     targets = settled(source_targets(sources.select("source", "source_size"), weights, share, most))
     histogram = settled(rows.where("size > 0").groupBy("source", "size").agg(F.count(F.lit(1)).alias("n")))
+    few = targets.limit(BROADCAST_SOURCES + 1).count() <= BROADCAST_SOURCES
     tilts = solve_tilts(histogram, targets, most).select(F.col("source").alias("tilted"), "x", "scale")
     plan = (
         targets.join(sources.select(F.col("source").alias("counted"), "documents"), F.col("source").eqNullSafe(F.col("counted")))
@@ -126,7 +128,7 @@ def mixture(docs: DataFrame, size: Column, text_hash: Column, weights: Sequence[
         .select(F.col("source").alias("planned"), "source_size", "target", "documents", F.coalesce("x", F.lit(0.0)).alias("x"),
                 F.coalesce("scale", F.lit(1.0)).alias("scale"))
     )
-    rated = rows.join(plan, F.col("source").eqNullSafe(F.col("planned"))).withColumn("rate", _rate(most)).withColumn(
+    rated = rows.join(F.broadcast(plan) if few else plan, F.col("source").eqNullSafe(F.col("planned"))).withColumn("rate", _rate(most)).withColumn(
         "block", F.pmod(F.xxhash64("_id", "_hash"), F.ceil(F.col("documents") / BLOCK_DOCUMENTS)))
     return rated.select("_id", "_hash", "source", "size", "source_size", "target", "rate", "block").groupBy("source", "block").applyInPandas(
         _rounded(most), rows.schema.simpleString()[7:-1].replace(":", " ") + ", source_size long, target double, copies long")
