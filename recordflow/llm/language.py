@@ -127,4 +127,5 @@ def language_of(docs: DataFrame, text: Column, model: LanguageModel) -> Column:
 
     # The annotations of a nested function are read by Spark to choose the Arrow protocol.
     predict.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
-    return F.pandas_udf(predict, "lang_pred string, score double")(text)
+    # Marked so, the function runs once per text even where a filter and a column both use its result.
+    return F.pandas_udf(predict, "lang_pred string, score double").asNondeterministic()(text)

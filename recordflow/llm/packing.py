@@ -11,6 +11,7 @@ among the pieces of their length.
 
 from __future__ import annotations
 
+import struct
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -27,15 +28,35 @@ from recordflow.session import ship_package
 
 UNIT = 16  # lengths are planned in steps of this many tokens
 RANKED_TOGETHER = 20_000  # pieces of one length class ranked in one task
-_REMEMBERED = 600_000  # words whose tokens a worker keeps
+_REMEMBERED = 250_000  # words after which a worker forgets those it has not met since the last such time
 _READ_BYTES = 1 << 22  # texts turned into tokens at a time
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _tokenizer(definition: str):
     from tokenizers import Tokenizer
 
-    return Tokenizer.from_str(definition), {}
+    return Tokenizer.from_str(definition), [{}, {}]
+
+
+def _word_ids(words: list[str], definition: str) -> list[bytes]:
+    """Token ids of each word as 32-bit numbers, remembered for words that come up again and again."""
+    tokenizer, known = _tokenizer(definition)
+    if len(known[0]) > _REMEMBERED:
+        known[:] = [{}, known[0]]
+    recent, earlier = known
+    new = []
+    for w in words:
+        if w not in recent:
+            if w in earlier:
+                recent[w] = earlier[w]
+            else:
+                new.append(w)
+    for at in range(0, len(new), 4096):
+        part = new[at:at + 4096]
+        encoded = tokenizer.encode_batch_fast(part, add_special_tokens=False)
+        recent.update(zip(part, (struct.pack(f"<{len(e)}I", *e.ids) for e in encoded)))
+    return [recent[w] for w in words]
 
 
 def _encode_texts(texts: pa.Array, definition: str, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -44,20 +65,13 @@ def _encode_texts(texts: pa.Array, definition: str, end_id: int) -> tuple[np.nda
     The tokenizer never joins characters across white space, so each distinct
     word is encoded once and its ids are put in place of every occurrence.
     """
-    tokenizer, known = _tokenizer(definition)
     words = pc.ascii_split_whitespace(texts)
     counts = pc.list_value_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
     coded = words.flatten().dictionary_encode()
     names = coded.dictionary.to_pylist()
-    if len(known) > _REMEMBERED:
-        known.clear()
-    new = [w for w in names if w not in known]
-    for at in range(0, len(new), 4096):
-        part = new[at:at + 4096]
-        known.update(zip(part, (np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(part, add_special_tokens=False))))
-    ids = [known[w] for w in names] + [np.array([end_id], np.uint32)]
-    table = np.concatenate(ids)
-    size = np.fromiter(map(len, ids), np.int64, len(ids))
+    ids = [*_word_ids(names, definition), struct.pack("<I", end_id)]
+    table = np.frombuffer(b"".join(ids), "<u4")
+    size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
     begin = np.cumsum(size) - size
     # The closing id stands after the last word of each text.
     order = np.insert(coded.indices.to_numpy(zero_copy_only=False).astype(np.int64), np.cumsum(counts), len(names))
