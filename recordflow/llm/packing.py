@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordflow.llm.storage import settled
+from recordflow.llm.storage import stored
 from recordflow.session import ship_package
 
 UNIT = 16  # lengths are planned in steps of this many tokens
@@ -211,18 +211,20 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """
     spark = pieces.sparkSession
     ship_package(spark)
-    rows = settled(pieces.withColumn("_class", (F.ceil(F.col("length") / UNIT) - 1).cast("int")).withColumn("_tie", F.xxhash64(*pieces.columns)))
+    # Places are worked out on slim rows; the pieces with all their columns are stored once and joined once.
+    kept = stored(pieces.withColumn("_piece", F.monotonically_increasing_id()))
+    rows = kept.select("_piece", "length", (F.ceil(F.col("length") / UNIT) - 1).cast("int").alias("_class"))
     demand = np.zeros(-(-capacity // UNIT), np.int64)
     for r in rows.groupBy("_class").count().collect():
         demand[r["_class"]] = r["count"]
     slots = spark.sparkContext.broadcast(_slots(cutting_patterns(demand, capacity // UNIT)))
 
     salts = int(demand.sum()) // RANKED_TOGETHER + 1
-    salted = rows.withColumn("_salt", F.pmod("_tie", F.lit(salts)))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64("_piece"), F.lit(salts)))
     sizes = salted.groupBy("_class", "_salt").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("_class").orderBy("_salt").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_class", "_salt", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    ranked = salted.withColumn("_rank", F.row_number().over(Window.partitionBy("_class", "_salt").orderBy("_tie")) - 1).join(offsets, ["_class", "_salt"])
+    ranked = salted.withColumn("_rank", F.row_number().over(Window.partitionBy("_class", "_salt").orderBy("_piece")) - 1).join(offsets, ["_class", "_salt"])
 
     def deal(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for classes, ranks in batches:
@@ -237,5 +239,6 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
     deal.__annotations__ = {"batches": Iterator[tuple[pd.Series, pd.Series]], "return": Iterator[pd.Series]}
     dealt = ranked.withColumn("sequence_id", F.pandas_udf(deal, "long")("_class", F.col("_rank") + F.col("_before")))
-    inside = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "_tie", "_rank").rowsBetween(Window.unboundedPreceding, -1)
-    return dealt.withColumn("offset", F.coalesce(F.sum("length").over(inside), F.lit(0))).select(*pieces.columns, "sequence_id", "offset")
+    inside = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "_piece").rowsBetween(Window.unboundedPreceding, -1)
+    placed = dealt.select("_piece", "sequence_id", F.coalesce(F.sum("length").over(inside), F.lit(0)).alias("offset"))
+    return kept.join(placed, "_piece").select(*pieces.columns, "sequence_id", "offset")

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.session import ensure_checkpoint_dir
+from recordflow.session import ensure_checkpoint_dir, shared_dir
 
 
 def settled(df: DataFrame) -> DataFrame:
@@ -17,6 +18,17 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to a new folder under the shared one as compressed Parquet, and read back.
+
+    For wide rows, which a checkpoint would keep uncompressed.  The folder is
+    not removed, because the result reads from it.
+    """
+    path = f"{shared_dir(df.sparkSession)}/recordflow/corpus/{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def keep_decided(docs: DataFrame, keys: Mapping[str, Column], decisions: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose keys occur in ``decisions`` with ``kept`` true, one row per key.
 
