@@ -8,6 +8,7 @@ give the same result everywhere:
 * an end tag closes the nearest open element of that name and everything
   opened inside it; an end tag with no open match is ignored;
 * void elements never open; ``script`` and ``style`` hold raw text;
+* a declaration such as ``<![x]>`` counts as a comment, known or not;
 * the end of input closes every open element.
 
 Entities are decoded in text and attribute values.
@@ -15,6 +16,7 @@ Entities are decoded in text and attribute values.
 
 from __future__ import annotations
 
+import re
 from html.parser import HTMLParser
 
 # HTML void elements: they have no content and no end tag.
@@ -22,6 +24,8 @@ VOID_TAGS = frozenset(
     ["area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"]
 )
 RAW_TEXT_TAGS = frozenset(["script", "style"])
+# The one marked section with a closing mark of its own; the standard parser fails on unknown ones.
+_CHARACTER_DATA = re.compile(r"<!\[\s*cdata\b", re.I)
 
 
 class Element:
@@ -92,15 +96,17 @@ class _TreeBuilder(HTMLParser):
     def handle_data(self, data):
         self.stack[-1].children.append(data)
 
+    def parse_marked_section(self, i, report=1):
+        if _CHARACTER_DATA.match(self.rawdata, i):
+            return super().parse_marked_section(i, report)
+        return self.rawdata.find(">", i) + 1 or -1
+
 
 def parse(html: str) -> Element:
     """The element tree of a page; never raises on malformed markup."""
     b = _TreeBuilder()
-    try:
-        b.feed(html)
-        b.close()
-    except Exception:
-        pass
+    b.feed(html)
+    b.close()
     return b.root
 
 

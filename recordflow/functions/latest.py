@@ -33,13 +33,16 @@ def greatest_per_key(
     """
     keys = list(keys)
     payload = [c for c in df.columns if c not in keys]
+    # Order columns given by name are part of the row already, so each column is carried once.
+    place = {c: f"_pick._k{i}" for i, c in reversed(list(enumerate(order))) if isinstance(c, str)}
+    rest = [c for c in payload if c not in place]
     ordered = F.struct(
         *[_as_col(c).alias(f"_k{i}") for i, c in enumerate(order)],
-        F.struct(*[F.col(c) for c in payload]).alias("_row"),
+        F.struct(*[F.col(c) for c in rest]).alias("_row") if rest else F.lit(0).alias("_row"),
     )
     agg = F.min(ordered) if smallest else F.max(ordered)
     picked = df.groupBy(*keys).agg(agg.alias("_pick"))
-    return picked.select(*keys, *[F.col(f"_pick._row.{c}").alias(c) for c in payload]).select(*df.columns)
+    return picked.select(*keys, *[F.col(place.get(c, f"_pick._row.{c}")).alias(c) for c in payload]).select(*df.columns)
 
 
 def latest_collection(df: DataFrame, host_col: str = "host", ts_col: str = "collected_at") -> DataFrame:

@@ -9,21 +9,101 @@ reject duplicate keys and NaN), hence a Python helper.
 
 from __future__ import annotations
 
+import csv
+import io
 import json
 import math
+import re
+from json.decoder import scanstring
+
+_LONG_INTEGER = 4000  # digits; Python refuses to convert somewhat longer ones
+
+
+def _integer(digits: str) -> int | float:
+    return int(digits) if len(digits) <= _LONG_INTEGER else float(digits)
+
+
+_SPACE = re.compile(r"[ \t\n\r]*")
+_SCALAR = re.compile(r"(-?(?:0|[1-9]\d*))(\.\d+)?([eE][-+]?\d+)?|true|false|null|NaN|-?Infinity", re.ASCII)
+_WORDS = {"true": True, "false": False, "null": None}
+
+
+def parse_deep(text: str) -> object:
+    """One JSON value of any nesting depth; raises ValueError where the text is not exactly one.
+
+    Open arrays and objects are kept on a list instead of the call stack.
+    """
+    opened: list[tuple[list | dict, str | None]] = []
+    at = _SPACE.match(text).end()
+    key: str | None = None
+
+    def read_key(i: int) -> tuple[str, int]:
+        if text[i:i + 1] != '"':
+            raise ValueError("an object key is missing")
+        name, i = scanstring(text, i + 1, True)
+        i = _SPACE.match(text, i).end()
+        if text[i:i + 1] != ":":
+            raise ValueError("a colon is missing")
+        return name, _SPACE.match(text, i + 1).end()
+
+    while True:
+        c = text[at:at + 1]
+        if c in ("[", "{") and c:
+            inside: list | dict = [] if c == "[" else {}
+            at = _SPACE.match(text, at + 1).end()
+            if text[at:at + 1] != ("]" if c == "[" else "}"):
+                opened.append((inside, key))
+                key = None
+                if c == "{":
+                    key, at = read_key(at)
+                continue
+            value: object = inside
+            at += 1
+        elif c == '"':
+            value, at = scanstring(text, at + 1, True)
+        else:
+            m = _SCALAR.match(text, at)
+            if not m:
+                raise ValueError("a value is missing")
+            value = _WORDS[m[0]] if m[0] in _WORDS else _integer(m[0]) if m[1] and not m[2] and not m[3] else float(m[0])
+            at = m.end()
+        while True:  # put the value into what is open, and close what ends here
+            at = _SPACE.match(text, at).end()
+            if not opened:
+                if at != len(text):
+                    raise ValueError("text follows the value")
+                return value
+            inside, outer_key = opened[-1]
+            if isinstance(inside, list):
+                inside.append(value)
+            else:
+                inside[key] = value
+            c = text[at:at + 1]
+            if c == ",":
+                at = _SPACE.match(text, at + 1).end()
+                if isinstance(inside, dict):
+                    key, at = read_key(at)
+                break
+            if c != ("]" if isinstance(inside, list) else "}"):
+                raise ValueError("a comma or closing bracket is missing")
+            opened.pop()
+            value, key, at = inside, outer_key, at + 1
 
 
 def decode_json(content: bytes | None) -> tuple[bool, str | None, object]:
-    """``(accepted, text, value)`` for one body; text and value are None when rejected."""
+    """``(accepted, text, value)`` for one body; text and value are None when rejected.
+
+    Integers of any length and values of any nesting depth are accepted.
+    """
     if content is None:
         return False, None, None
     try:
         text = bytes(content).decode("utf-8")
-    except UnicodeDecodeError:
-        return False, None, None
-    try:
-        value = json.loads(text)
-    except (ValueError, RecursionError):
+        try:
+            value = json.loads(text, parse_int=_integer)
+        except RecursionError:
+            value = parse_deep(text)
+    except ValueError:
         return False, None, None
     return True, text, value
 
@@ -56,15 +136,14 @@ def degrees_label(t: float | None) -> str | None:
 def csv_records(content: bytes | None) -> list[dict[str, str | None]]:
     """Data lines of one CSV file as header-named text fields; empty fields are None.
 
-    Quoted fields may hold doubled quotes and line breaks; lines may end in
-    CRLF or LF; blank lines are skipped.
+    Quoted fields may hold doubled quotes and line breaks, and fields may have
+    any length; lines may end in CRLF or LF; blank lines are skipped, and so
+    is a byte-order mark at the start.
     """
-    import csv
-    import io
-
     if content is None:
         return []
-    text = bytes(content).decode("utf-8", errors="replace")
+    text = bytes(content).decode("utf-8-sig", errors="replace")
+    csv.field_size_limit(max(len(text) + 1, csv.field_size_limit()))
     rows = csv.reader(io.StringIO(text, newline=""))
     header = None
     out = []

@@ -289,6 +289,11 @@ def claims_feed_quarantine(claims: DataFrame, policies: DataFrame) -> DataFrame:
     return out.withColumn("is_valid", F.size("reasons") == 0)
 
 
+def validity_counts(annotated: DataFrame) -> DataFrame:
+    """One row: how many feed rows are valid and how many are quarantined."""
+    return annotated.agg(F.count_if("is_valid").alias("valid_rows"), F.count_if(~F.col("is_valid")).alias("quarantined_rows"))
+
+
 def claims_policy_key_check(claims: DataFrame, policies: DataFrame) -> DataFrame:
     """Non-NULL claim PIDs with no policy, with the number of claim rows carrying each."""
     refs = claims.where(F.col("PID").isNotNull()).groupBy("PID").agg(F.count(F.lit(1)).alias("n_rows"))

@@ -35,7 +35,7 @@ def customer_policy_links(customers: DataFrame, policies: DataFrame) -> DataFram
     item = F.regexp_replace("_item", r"^[ \t]+|[ \t]+$", "")
     parsed = items.select(
         "rec_id", "UID", (F.col("_pos") + 1).cast("int").alias("item_no"),
-        F.when(item.rlike(r"^[0-9]+$"), item.try_cast("bigint")).alias("PID"),
+        F.when(item.rlike(r"\A[0-9]+\z"), item.try_cast("bigint")).alias("PID"),
     )
     known = policies.select("PID").where(F.col("PID").isNotNull()).distinct().withColumn("known", F.lit(True))
     j = parsed.join(known, "PID", "left")

@@ -31,7 +31,7 @@ CRITICAL, WARNING, HEALTHY, UNAVAILABLE = "CRITICAL", "WARNING", "OK/HEALTHY", "
 def percent(col: Column) -> Column:
     """A reading like ``87%`` as an integer; NULL when it is not a whole number."""
     t = F.regexp_replace(col, "%", "")
-    return F.when(t.rlike(r"^[0-9]+$"), t.try_cast("int"))
+    return F.when(t.rlike(r"\A[0-9]+\z"), t.try_cast("int"))
 
 
 def band(pct: Column, warn: int = 85, crit: int = 95) -> Column:
@@ -158,7 +158,7 @@ def cpu_summary(snaps: DataFrame) -> DataFrame:
 
 # Uptime span: optional "D day(s)," then "H:MM" or "M min", up to the comma before the user count.
 _SPAN = r"up[ \t]+(?:([0-9]+)[ \t]+days?,[ \t]*)?(?:([0-9]+):([0-9]{2})|([0-9]+)[ \t]+min)[ \t]*,"
-_LOAD = r"load average:[ \t]*([^,]*),[ \t]*([^,]*),[ \t]*(\S*)"
+_LOAD = r"load average:[ \t]*([^,\s]*)(?:,[ \t]*([^,\s]*))?(?:,[ \t]*([^,\s]*))?"
 
 
 def uptime_minutes(uptime: Column) -> Column:
@@ -317,22 +317,31 @@ def disk_full_forecast(fs: DataFrame, min_points: int = 3) -> DataFrame:
 def _walk_tree(pdf: pd.DataFrame) -> pd.DataFrame:
     """Depth and topmost ancestor of each process of one host's process listing.
 
-    A pid listed more than once takes its smallest parent.
+    A pid listed more than once takes its smallest parent.  Each process is
+    visited once: results already found for its parent are reused.  In a loop
+    of parents the walk ends before it would repeat a process.
     """
     pdf = pdf.groupby("pid", as_index=False, sort=False).agg(host=("host", "first"), ppid=("ppid", "min"))
     parent = dict(zip(pdf["pid"].tolist(), pdf["ppid"].tolist()))
-    depth, root = [], []
-    for pid in pdf["pid"].tolist():
-        seen = {pid}
-        cur, steps = pid, 0
-        while True:
-            nxt = parent.get(cur)
-            if nxt is None or nxt not in parent or nxt in seen:
-                break
-            seen.add(nxt)
-            cur, steps = nxt, steps + 1
-        depth.append(steps)
-        root.append(cur)
+    found: dict[int, tuple[int, int]] = {}
+    for pid in parent:
+        path: dict[int, int] = {}  # processes of this walk with their place in it
+        cur = pid
+        while cur in parent and cur not in found and cur not in path:
+            path[cur] = len(path)
+            cur = parent[cur]
+        walked = list(path)
+        if cur in path:
+            loop = walked[path[cur]:]
+            found.update({p: (len(loop) - 1, loop[i - 1]) for i, p in enumerate(loop)})
+            walked = walked[:path[cur]]
+        elif cur not in found:
+            top = walked.pop()
+            found[top] = (0, top)
+        for p in reversed(walked):
+            depth_above, top = found[parent[p]]
+            found[p] = (depth_above + 1, top)
+    depth, root = zip(*(found[p] for p in pdf["pid"].tolist())) if len(pdf) else ((), ())
     return pd.DataFrame({
         "host": pdf["host"], "pid": pdf["pid"], "ppid": pdf["ppid"],
         "depth": pd.Series(depth, dtype="int32"), "root_pid": pd.Series(root, dtype="int64"),

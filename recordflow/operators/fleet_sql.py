@@ -109,9 +109,9 @@ def _g(i: int) -> str:
 UPTIME_AND_LOAD_SQL = _LATEST_SNAP + f"""
 SELECT host,
   CASE WHEN regexp_matches(uptime, '{_SPAN}') THEN {_g(1)} * 1440 + {_g(2)} * 60 + {_g(3)} + {_g(4)} END AS uptime_minutes,
-  TRY_CAST(trim(regexp_extract(uptime, 'load average:[ \t]*([^,]*),[ \t]*([^,]*),[ \t]*(\\S*)', 1)) AS DOUBLE) AS load_1,
-  TRY_CAST(trim(regexp_extract(uptime, 'load average:[ \t]*([^,]*),[ \t]*([^,]*),[ \t]*(\\S*)', 2)) AS DOUBLE) AS load_5,
-  TRY_CAST(trim(regexp_extract(uptime, 'load average:[ \t]*([^,]*),[ \t]*([^,]*),[ \t]*(\\S*)', 3)) AS DOUBLE) AS load_15
+  TRY_CAST(trim(split_part(split_part(uptime, 'load average:', 2), ',', 1)) AS DOUBLE) AS load_1,
+  TRY_CAST(trim(split_part(split_part(uptime, 'load average:', 2), ',', 2)) AS DOUBLE) AS load_5,
+  TRY_CAST(trim(split_part(split_part(uptime, 'load average:', 2), ',', 3)) AS DOUBLE) AS load_15
 FROM ls
 """
 

@@ -84,18 +84,21 @@ def claims_feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One pass writes the annotated feed partitioned by validity:
     ``is_valid=true`` is the clean claims table and ``is_valid=false`` the
-    quarantine, each row carrying its reasons.
+    quarantine, each row carrying its reasons.  The number of rows of each
+    kind is written beside them (see ``quarantine_counts``).
     """
-    out = job_dir(spark, "claims_quarantine", data_dir)
+    base = job_dir(spark, "claims_quarantine", data_dir)
+    out = f"{base}/rows"
     annotated = ops.claims_feed_quarantine(read_table(spark, data_dir, "claims"), read_table(spark, data_dir, "policies"))
     replace_output(annotated, out, partition_by=["is_valid"])
-    back = spark.read.parquet(out)
-    return back.select(*ops.CLAIM_COLUMNS, "status_clean", "reasons", back["is_valid"].cast("boolean").alias("is_valid"))
+    back = spark.read.schema(annotated.schema).parquet(out)
+    replace_output(ops.validity_counts(back), f"{base}/counts")
+    return back.select(*ops.CLAIM_COLUMNS, "status_clean", "reasons", "is_valid")
 
 
 def quarantine_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of valid and quarantined rows from the last quarantine run."""
-    return spark.read.parquet(job_dir(spark, "claims_quarantine", data_dir)).groupBy("is_valid").count()
+    return spark.read.parquet(f"{job_dir(spark, 'claims_quarantine', data_dir)}/counts")
 
 
 def claims_policy_key_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 The chain runs extract, customer quality, claims load and claim counts for
 one ``as_of`` date.  Each step leaves a marker file under the run's folder
-once its outputs are complete; a rerun for the same date skips finished
-steps, so a chain stopped midway resumes without repeating a side effect
+once its outputs are complete; a rerun for the same date and the same input
+files skips finished steps, so a chain stopped midway resumes without repeating a side effect
 (in particular without loading the week's claims into a second snapshot
 version).
 """
@@ -21,7 +21,7 @@ from recordflow.plans.quality import customer_quality_report
 from recordflow.session import job_dir
 from recordflow.sources.files import csv_scan
 from recordflow.sources.outputs import replace_output
-from recordflow.sources.tables import read_table
+from recordflow.sources.tables import input_state, read_table
 from recordflow.sources.versioned import is_complete, read_before, version_path, versions, write_version_at
 
 DEFAULT_AS_OF = dt.date(2024, 3, 2)
@@ -80,9 +80,10 @@ def weekly_claims_run(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAU
     """Run the weekly chain for ``as_of`` and return the claim status counts it wrote.
 
     A failed quality verdict is recorded in the run's folder but does not
-    stop the chain.
+    stop the chain.  Changed input tables start a run of their own.
     """
-    run = f"{job_dir(spark, 'weekly_claims_run', data_dir)}/as_of={as_of.isoformat()}"
+    state = input_state(spark, data_dir, [name.lower() for name in EXTRACT_TABLES])
+    run = f"{job_dir(spark, 'weekly_claims_run', data_dir)}/as_of={as_of.isoformat()}/input={state}"
     marks = f"{run}/_steps"
 
     if _read_marker(spark, f"{marks}/extract") is None:

@@ -18,7 +18,6 @@ CSV_WRITE_OPTIONS = {
     "header": "true",
     "escape": '"',
     "quote": '"',
-    "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
@@ -26,8 +25,10 @@ CSV_WRITE_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
 }
 
+# An empty field without quotes is NULL and one in quotes is empty text, so no text may stand for NULL when reading.
 CSV_READ_OPTIONS = {
     "header": "true",
+    "nullValue": "\x00",
     "escape": '"',
     "quote": '"',
     "multiLine": "true",

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -14,6 +17,32 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def input_state(spark: SparkSession, data_dir: str, names: Sequence[str]) -> str:
+    """A short tag of the tables' files: their names, sizes and times.  It changes whenever a table does."""
+    jvm = spark._jvm
+    seen = []
+    for name in names:
+        p = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+        files = p.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(p, True)
+        while files.hasNext():
+            f = files.next()
+            seen.append(f"{name} {f.getPath().getName()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(seen)).encode()).hexdigest()[:12]
+
+
+def stream_source(spark: SparkSession, data_dir: str, name: str) -> str:
+    """What a stream over a table reads, as the key of its job folder.
+
+    A folder of files grows by new files, which the stream picks up.  A
+    table stored as one file grows only by being replaced, which a file stream
+    never notices, so the file's state is part of the key: a replaced file is
+    read afresh.
+    """
+    if _is_dir(spark, table_path(data_dir, name)):
+        return data_dir
+    return f"{data_dir.rstrip('/')}#{input_state(spark, data_dir, [name])}"
+
+
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

@@ -1,4 +1,5 @@
 import datetime as dt
+import glob
 import os
 import tempfile
 
@@ -62,7 +63,7 @@ def test_weekly_run_resumes_a_stopped_load_without_a_new_version(spark, data_roo
     for t in ("customers", "admins", "policies", "claims"):
         shutil.copy(f"{odd}/{t}.parquet", data)
     expected = rows_of_spark(plans.weekly_claims_run(spark, data))
-    run = f"{job_dir(spark, 'weekly_claims_run', data)}/as_of=2024-03-02/_steps"
+    run = glob.glob(f"{job_dir(spark, 'weekly_claims_run', data)}/as_of=2024-03-02/*/_steps")[0]
     base = job_dir(spark, "claims_snapshot", data)
     # Simulate a stop after the snapshot was written but before the load and counts steps were recorded.
     os.remove(f"{run}/load")
