@@ -414,3 +414,19 @@ def plan_loss_ratio(policies: DataFrame, claims: DataFrame) -> DataFrame:
     )
     ratio = F.when(F.col("total_premium") != 0, F.col("approved_amount") / F.col("total_premium"))
     return per_plan.withColumn("loss_ratio", ratio)
+
+
+def reopened_claims(claims: DataFrame) -> DataFrame:
+    """Claims back under review after a decision, with the last decision they left.
+
+    Both the current version and the last decided one are maxima per claim, so
+    each task sends at most one row per claim.
+    """
+    order = [F.col(c) for c in CURRENT_ROW_ORDER]
+    rows = claims.where(F.col("CID").isNotNull()).withColumn("_status", clean_status(F.col("Status")))
+    version = F.struct(*order, F.col("_status").alias("clean"))
+    picked = rows.groupBy("CID").agg(
+        F.max(version).alias("now"), F.max(F.when(F.col("_status").isin(APPROVED, DECLINED), version)).alias("decided"))
+    return picked.where((F.col("now.clean") == OPEN) & F.col("decided").isNotNull()).select(
+        "CID", F.col("now.PID").alias("PID"), F.col("now.updated_on").alias("reopened_on"),
+        F.col("decided.clean").alias("left_decision"), F.col("decided.updated_on").alias("decided_on"))

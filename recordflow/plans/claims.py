@@ -129,3 +129,7 @@ def admin_decision_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plan_loss_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.plan_loss_ratio(read_table(spark, data_dir, "policies"), read_table(spark, data_dir, "claims"))
+
+
+def reopened_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.reopened_claims(read_table(spark, data_dir, "claims"))

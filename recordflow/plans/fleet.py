@@ -109,3 +109,7 @@ def stale_hosts(spark: SparkSession, data_dir: str, max_age_hours: float = 24.0)
 
 def filesystem_growth_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.filesystem_growth_outliers(_fs(spark, data_dir))
+
+
+def uptime_reboot_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.uptime_reboot_mismatch(read_table(spark, data_dir, "host_snapshots"), read_table(spark, data_dir, "host_logs"))
