@@ -95,9 +95,10 @@ def rule_votes() -> dict[str, Column]:
 def fit_votes(votes: DataFrame, rules: list[str], rounds: int = 12, smoothing: float = 0.5) -> tuple[float, dict[str, dict[int, float]]]:
     """Log odds that a text is good before any vote, and what each vote of each rule adds.
 
-    The distinct combinations of votes, at most ``3 ** rules`` rows, are counted once;
-    every round is an aggregate over that table.  The first round takes a text for good
-    unless a rule objects.
+    A rule that abstains says nothing either way.  The distinct combinations
+    of votes, at most ``3 ** rules`` rows, are counted once; every round is an
+    aggregate over that table.  The first round takes a text for good unless a
+    rule objects.
     """
     table = settled(votes.groupBy(*rules).agg(F.count(F.lit(1)).alias("n")))
     objections = reduce(lambda a, b: a + b, [(F.col(r) == -1).cast("int") for r in rules])
@@ -112,10 +113,12 @@ def fit_votes(votes: DataFrame, rules: list[str], rounds: int = 12, smoothing: f
         n_good, n_bad = (sum(c[side] for c in counts) / len(rules) for side in ("good", "bad"))
         last, prior = prior, math.log((n_good + smoothing) / (n_bad + smoothing))
         found = {(c["rule"], c["vote"]): c for c in counts}
+        none = {"good": 0.0, "bad": 0.0}
         for r in rules:
-            for v in (-1, 0, 1):
-                c = found.get((r, v), {"good": 0.0, "bad": 0.0})
-                weight[r][v] = math.log((c["good"] + smoothing) / (n_good + 3 * smoothing) * (n_bad + 3 * smoothing) / (c["bad"] + smoothing))
+            approved, objected = found.get((r, 1), none), found.get((r, -1), none)
+            for v, c in ((1, approved), (-1, objected)):
+                shares = [(c[side] + smoothing) / (approved[side] + objected[side] + 2 * smoothing) for side in ("good", "bad")]
+                weight[r][v] = math.log(shares[0] / shares[1])
         good = posterior(prior, weight)
         if abs(prior - last) < 1e-4:
             break
