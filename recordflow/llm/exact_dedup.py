@@ -89,6 +89,20 @@ def _continued(runs: DataFrame) -> DataFrame:
     )
 
 
+def _across_ranges(groups: DataFrame, continued: DataFrame) -> DataFrame:
+    """Runs whose text goes on in another range, with their whole group's ``keep_id`` and ``group_size``.
+
+    ``first`` marks the run where the text begins.  At most two runs of a
+    range take part, so this table is as small as the number of ranges.
+    """
+    begins = continued.select(F.col("root_part").alias("part"), F.col("root_run").alias("run"), "root_part", "root_run").distinct()
+    pieces = groups.join(F.broadcast(continued.unionByName(begins)), ["part", "run"])
+    root = Window.partitionBy("root_part", "root_run")
+    return pieces.select(
+        "part", "run", F.max("run_keep_id").over(root).alias("keep_id"), F.sum("run_size").over(root).alias("group_size"),
+        ((F.col("part") == F.col("root_part")) & (F.col("run") == F.col("root_run"))).alias("first"))
+
+
 def text_groups(docs: DataFrame, text: Column, id_col: str = "doc_id", partitions: int | None = None) -> DataFrame:
     """One row per document with the group of equal texts it belongs to.
 
@@ -107,15 +121,16 @@ def text_groups(docs: DataFrame, text: Column, id_col: str = "doc_id", partition
         "*", F.substring("_text", 1, SPLITTER_CHARS).alias("_head"), F.xxhash64("_text").alias("_hash"))
     ranged = rows.repartitionByRange(ranges, *order, newest).sortWithinPartitions(*order, "_text", newest)
     runs = settled(ranged.select("_id", "_text", F.sha2("_text", 256).alias("_sha")).mapInArrow(_neighbours, _RUNS))
-    moved = F.broadcast(_continued(runs))
-    placed = (
-        runs.where(F.col("edge").isNull()).join(moved, ["part", "run"], "left")
-        .select("id", "text_sha256", (F.col("opens") & F.col("root_part").isNull()).alias("kept"),
-                F.coalesce("root_part", "part").alias("_part"), F.coalesce("root_run", "run").alias("_run"))
+    rows_of = runs.where(F.col("edge").isNull())
+    # A run is at most one range long, so neither this join nor its groups grow with a group of copies.
+    groups = rows_of.groupBy("part", "run").agg(F.max("id").alias("run_keep_id"), F.count(F.lit(1)).alias("run_size"))
+    across = F.broadcast(_across_ranges(groups, _continued(runs)))
+    return (
+        rows_of.join(groups, ["part", "run"]).join(across, ["part", "run"], "left")
+        .select(F.col("id").alias(id_col), F.when(F.col("first").isNull(), F.col("run_keep_id")).otherwise(F.col("keep_id")).alias("keep_id"),
+                F.coalesce("group_size", "run_size").alias("group_size"),
+                (F.col("opens") & F.coalesce("first", F.lit(True))).alias("kept"), "text_sha256")
     )
-    groups = placed.groupBy("_part", "_run").agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    return placed.join(groups, ["_part", "_run"]).select(
-        F.col("id").alias(id_col), "keep_id", "group_size", "kept", "text_sha256")
 
 
 def drop_copies(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
