@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_HOSTS = 500_000  # a host name and a time each: some tens of MB
+
 
 def _as_col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -48,9 +50,13 @@ def greatest_per_key(
 def latest_collection(df: DataFrame, host_col: str = "host", ts_col: str = "collected_at") -> DataFrame:
     """Rows of each host's latest collection (greatest timestamp).
 
-    The per-host maximum is a partially aggregated group-by; the rows are then
-    matched back on ``(host, ts)``, a key whose groups are bounded by the size
-    of one collection, so a host with most of the rows is never one task.
+    The per-host maximum is a partially aggregated group-by with one row per
+    host.  Up to ``BROADCAST_HOSTS`` hosts, which are counted first, it is
+    broadcast, so the history is filtered where it is read and never
+    shuffled.  Beyond that the rows are matched on ``(host, ts)``, a key whose
+    groups are bounded by the size of one collection.
     """
     latest = df.groupBy(host_col).agg(F.max(ts_col).alias(ts_col))
+    if latest.count() <= BROADCAST_HOSTS:
+        latest = F.broadcast(latest)
     return df.join(latest, [host_col, ts_col], "left_semi")
