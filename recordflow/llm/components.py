@@ -8,18 +8,25 @@ from pyspark.sql import functions as F
 from recordflow.llm.storage import settled
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """True if every node ``u`` has one link, to a node that has no link of its own."""
+    ends = F.array(F.struct(F.col("u").alias("node"), F.lit(1).alias("own")), F.struct(F.col("v").alias("node"), F.lit(0).alias("own")))
+    nodes = edges.select(F.explode(ends).alias("e")).groupBy("e.node").agg(F.sum("e.own").alias("own"), F.count(F.lit(1)).alias("met"))
+    return nodes.where("own > 0 and met > 1").count() == 0
+
+
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """``node`` and ``root`` (the smallest node of its component) for every node that occurs in a link.
 
-    Alternates two steps until nothing changes: every node points its larger
-    neighbours at its smallest one, then every node points all its smaller
-    neighbours at the smallest.  Rows never outnumber the links, and the
-    number of rounds grows with the logarithm of the graph's size.
+    Alternates two steps until every component is a star around its smallest
+    node: every node points its larger neighbours at its smallest one, then
+    every node points all its smaller neighbours at the smallest.  Rows never
+    outnumber the links, and the number of rounds grows with the logarithm of
+    the graph's size; links that form stars already need none.
     """
     edges = settled(
         links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where("u <> v").distinct())
-    state = None
-    while True:
+    while not _are_stars(edges):
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
         large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
@@ -29,9 +36,5 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
             .select("e.u", F.col("e.m").alias("v")).where("u <> v").distinct()
         )
         edges = settled(small)
-        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == state:
-            break
-        state = now
     roots = edges.select(F.col("u").alias("node"), F.col("v").alias("root"))
     return roots.unionByName(edges.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct())
