@@ -44,31 +44,59 @@ _TOKEN = re.compile(
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=/]|$)|display\s*:\s*none""", re.I)
 
-# Labelled blocks: part (-1 around the main text, 0 unmarked, 1 inside an article or main element), then words and
-# share of linked words of the block, of the one before and of the one after; last, 1 if the block is main text.
-LABELLED_BLOCKS = (
-    (1, 9, 0.0, 0, 0.0, 40, 0.0, 1), (1, 60, 0.0, 9, 0.0, 45, 0.0, 1), (1, 1, 0.0, 70, 0.0, 35, 0.0, 1),
-    (1, 2, 0.0, 2, 0.0, 3, 0.0, 1), (1, 120, 0.1, 60, 0.0, 0, 0.0, 1), (1, 30, 0.4, 50, 0.0, 80, 0.0, 1),
-    (1, 3, 0.0, 0, 0.0, 6, 0.5, 1), (1, 14, 0.0, 6, 1.0, 5, 0.0, 1), (1, 4, 1.0, 90, 0.0, 70, 0.0, 1),
-    (1, 250, 0.0, 1, 1.0, 12, 0.0, 1), (1, 1, 0.0, 1, 1.0, 8, 0.2, 1), (1, 7, 0.1, 8, 0.0, 1, 1.0, 1),
-    (-1, 1, 1.0, 1, 1.0, 1, 1.0, 0), (-1, 2, 1.0, 1, 1.0, 12, 0.0, 0), (-1, 12, 0.0, 1, 1.0, 9, 0.0, 0),
-    (-1, 45, 0.0, 2, 1.0, 10, 0.0, 0), (-1, 8, 0.0, 60, 0.0, 0, 0.0, 0), (-1, 90, 0.0, 40, 0.0, 85, 0.0, 0),
-    (-1, 30, 0.2, 120, 0.0, 0, 0.0, 0), (-1, 5, 0.6, 80, 0.0, 4, 1.0, 0), (-1, 20, 0.0, 0, 0.0, 3, 1.0, 0),
-    (-1, 150, 0.1, 9, 0.0, 11, 0.0, 0), (-1, 3, 0.0, 0, 0.0, 0, 0.0, 0), (-1, 1, 0.0, 30, 0.0, 25, 0.0, 0),
-    (0, 60, 0.0, 8, 0.0, 50, 0.0, 1), (0, 45, 0.05, 55, 0.0, 70, 0.0, 1), (0, 8, 0.0, 2, 1.0, 60, 0.0, 1),
-    (0, 5, 0.0, 70, 0.0, 65, 0.0, 1), (0, 25, 0.2, 40, 0.0, 30, 0.0, 1), (0, 18, 0.0, 25, 0.0, 3, 1.0, 1),
-    (0, 35, 0.0, 0, 0.0, 0, 0.0, 1), (0, 12, 0.0, 0, 0.0, 0, 0.0, 1), (0, 4, 0.0, 0, 0.0, 22, 0.0, 1),
-    (0, 3, 0.0, 20, 0.0, 18, 0.0, 1), (0, 200, 0.1, 3, 1.0, 2, 1.0, 1), (0, 16, 0.1, 30, 0.0, 0, 0.0, 1),
-    (0, 2, 1.0, 1, 1.0, 2, 1.0, 0), (0, 1, 1.0, 0, 0.0, 1, 1.0, 0), (0, 6, 0.9, 7, 1.0, 5, 0.8, 0),
-    (0, 40, 0.8, 5, 1.0, 45, 0.9, 0), (0, 12, 0.7, 60, 0.0, 2, 1.0, 0), (0, 3, 1.0, 80, 0.0, 0, 0.0, 0),
-    (0, 9, 0.6, 10, 0.7, 60, 0.0, 0), (0, 25, 0.9, 0, 0.0, 30, 0.0, 0), (0, 5, 0.5, 3, 1.0, 4, 1.0, 0),
+# Labelled pages, each a list of blocks in order: part (-1 around the main text, 0 unmarked, 1 inside an article or main
+# element), words, share of linked words, and 1 if the block is main text.
+LABELLED_PAGES = (
+    # An article element: all of it counts, short lines, linked lines and lists of links too.
+    ((-1, 1, 1.0, 0), (-1, 2, 1.0, 0), (-1, 12, 0.0, 0), (1, 9, 0.0, 1), (1, 60, 0.0, 1), (1, 1, 0.0, 1), (1, 45, 0.1, 1), (-1, 8, 0.0, 0)),
+    ((0, 1, 1.0, 0), (1, 3, 0.0, 1), (1, 2, 1.0, 1), (1, 4, 1.0, 1), (1, 1, 1.0, 1), (0, 2, 1.0, 0), (0, 6, 0.0, 0)),
+    ((1, 1, 0.0, 1), (1, 2, 0.0, 1)), ((1, 7, 0.0, 1),), ((0, 2, 1.0, 0), (1, 5, 0.0, 1), (0, 1, 1.0, 0)),
+    ((0, 1, 1.0, 0), (1, 12, 0.0, 1), (0, 3, 1.0, 0)), ((1, 6, 0.0, 1), (1, 3, 1.0, 1), (1, 8, 0.0, 1), (1, 2, 1.0, 1)),
+    # Parts around it: notices, adverts, reader comments and long texts about the site.
+    ((-1, 45, 0.0, 0), (-1, 90, 0.0, 0), (-1, 3, 0.6, 0), (1, 80, 0.0, 1), (-1, 30, 0.2, 0), (1, 70, 0.0, 1), (-1, 150, 0.1, 0), (-1, 20, 0.0, 0)),
+    # No part is marked: site name, menu, heading, text, then links and a copyright line.
+    ((0, 2, 0.0, 0), (0, 1, 1.0, 0), (0, 1, 1.0, 0), (0, 8, 0.0, 1), (0, 60, 0.0, 1), (0, 5, 0.0, 1), (0, 45, 0.05, 1), (0, 2, 1.0, 0), (0, 7, 0.0, 0)),
+    ((0, 3, 1.0, 0), (0, 4, 0.0, 1), (0, 22, 0.0, 1), (0, 18, 0.0, 1), (0, 3, 1.0, 0), (0, 12, 0.0, 0), (0, 2, 1.0, 0)),
+    # A notice and an advert among links, then the text.
+    ((0, 15, 0.0, 0), (0, 1, 1.0, 0), (0, 24, 0.0, 0), (0, 2, 1.0, 0), (0, 9, 0.0, 0), (0, 4, 1.0, 0), (0, 6, 0.0, 1), (0, 120, 0.1, 1), (0, 1, 1.0, 0)),
+    # Reader comments: name, comment, link to answer.
+    ((0, 70, 0.0, 1), (0, 16, 0.1, 1), (0, 1, 1.0, 0), (0, 2, 0.0, 0), (0, 14, 0.0, 0), (0, 1, 1.0, 0), (0, 3, 0.0, 0), (0, 8, 0.0, 0), (0, 1, 1.0, 0)),
+    ((0, 2, 1.0, 0), (0, 2, 0.0, 0), (0, 21, 0.0, 0), (0, 1, 1.0, 0), (0, 1, 0.0, 0), (0, 5, 0.0, 0), (0, 2, 1.0, 0)),
+    # Long paragraphs among links, and texts with some links.
+    ((0, 3, 1.0, 0), (0, 200, 0.1, 1), (0, 2, 1.0, 0), (0, 40, 0.0, 1), (0, 5, 0.8, 0), (0, 35, 0.2, 1), (0, 1, 1.0, 0)),
+    ((0, 25, 0.2, 1), (0, 40, 0.8, 0), (0, 30, 0.3, 1), (0, 12, 0.7, 0), (0, 9, 0.6, 0), (0, 60, 0.0, 1), (0, 25, 0.9, 0), (0, 5, 0.5, 0)),
+    ((0, 1, 1.0, 0), (0, 34, 0.0, 1), (0, 1, 1.0, 0), (0, 50, 0.1, 1), (0, 2, 1.0, 0), (0, 32, 0.0, 1), (0, 9, 1.0, 0), (0, 36, 0.0, 1), (0, 8, 1.0, 0)),
+    ((0, 33, 0.0, 1), (0, 1, 1.0, 0), (0, 2, 0.0, 1), (0, 27, 0.0, 1), (0, 2, 1.0, 0), (0, 23, 0.0, 0)),
+    # Menus written as one line of links, with short texts beside them.
+    ((0, 3, 0.0, 0), (0, 12, 1.0, 0), (0, 7, 0.0, 0), (0, 9, 0.9, 0), (0, 5, 0.0, 1), (0, 48, 0.0, 1), (0, 10, 1.0, 0), (0, 8, 0.0, 0)),
+    ((0, 14, 1.0, 0), (0, 20, 0.0, 0), (0, 30, 1.0, 0), (0, 11, 0.0, 0), (0, 7, 0.8, 0), (0, 6, 0.0, 0)),
+    # Verses and talk: short lines beside short lines.
+    ((0, 1, 1.0, 0), (0, 6, 0.0, 1), (0, 7, 0.0, 1), (0, 6, 0.0, 1), (0, 8, 0.0, 1), (0, 5, 0.0, 1), (0, 7, 0.0, 1), (0, 2, 1.0, 0)),
+    ((0, 3, 1.0, 0), (0, 5, 0.0, 1), (0, 5, 0.0, 1), (0, 6, 0.0, 1), (0, 3, 1.0, 0)),
+    ((0, 12, 1.0, 0), (0, 8, 0.0, 1), (0, 6, 0.0, 1), (0, 9, 0.0, 1), (0, 10, 1.0, 0)),
+    ((0, 6, 1.0, 0), (0, 11, 0.0, 1), (0, 8, 0.0, 1), (0, 10, 0.0, 1), (0, 1, 1.0, 0)),
+    ((0, 3, 0.0, 1), (0, 2, 0.0, 1), (0, 9, 0.0, 1), (0, 1, 0.0, 1), (0, 4, 0.0, 1)),
+    # Pages of a single text.
+    ((0, 35, 0.0, 1),), ((0, 12, 0.0, 1),), ((0, 3, 0.0, 1),), ((0, 2, 1.0, 0), (0, 1, 1.0, 0)),
 )
 
 
+def block_features(pages: list[list[tuple[int, int, float]]]) -> np.ndarray:
+    """Part, words and linked share of each block, then words and linked share of the blocks before and after it on its page."""
+    flat = np.array([b for blocks in pages for b in blocks], float)
+    own = flat[:, 1:]
+    page = np.repeat(np.arange(len(pages)), [len(blocks) for blocks in pages])
+    before, after = np.zeros_like(own), np.zeros_like(own)
+    same = page[1:] == page[:-1]
+    before[1:][same] = own[:-1][same]
+    after[:-1][same] = own[1:][same]
+    return np.hstack([flat, before, after])
+
+
 @lru_cache(maxsize=1)
 def block_tree() -> Node:
-    table = np.array(LABELLED_BLOCKS, float)
-    return grow(table[:, :-1], table[:, -1].astype(int))
+    labels = np.array([b[-1] for blocks in LABELLED_PAGES for b in blocks])
+    return grow(block_features([[b[:-1] for b in blocks] for blocks in LABELLED_PAGES]), labels, depth=12)
 
 
 @dataclass
@@ -161,14 +189,8 @@ def main_texts(pages: list[str | None], tree: Node) -> list[str]:
     flat = [b for blocks in found for b in blocks]
     if not flat:
         return [""] * len(pages)
-    own = np.array([(b.words, b.linked) for b in flat], float)
     page = np.repeat(np.arange(len(found)), [len(b) for b in found])
-    before, after = np.zeros_like(own), np.zeros_like(own)
-    same = page[1:] == page[:-1]
-    before[1:][same] = own[:-1][same]
-    after[:-1][same] = own[1:][same]
-    part = np.array([[b.part] for b in flat], float)
-    keep = predict(tree, np.hstack([part, own, before, after])) >= 0.5
+    keep = predict(tree, block_features([[(b.part, b.words, b.linked) for b in blocks] for blocks in found])) >= 0.5
     kept: list[list[str]] = [[] for _ in pages]
     for i in np.flatnonzero(keep):
         kept[page[i]].append(flat[i].text)

@@ -50,6 +50,17 @@ def test_main_text_of_a_page(name):
     assert extract(html) == expected
 
 
+def test_short_texts_are_judged_by_length_and_neighbours():
+    # A made-up page without any named part: notice, copyright line and a reader's comment stand among links.
+    link, text = '<div><a href="x">More of this</a></div>', "Some words that make a paragraph of text without any links. " * 3
+    notice, rights, comment = "<div>We have changed our terms.</div>", "<div>&copy; The owners of this site</div>", "<div>Anna</div><div>So true!</div>"
+    page = link + notice + link + f"<h1>Heading</h1><p>{text}<p>Short.<p>{text}" + link + comment + link + rights
+    assert extract(page) == f"Heading\n\n{text.strip()}\n\nShort.\n\n{text.strip()}"
+    assert extract(f"{link}<p>{text}</p>{link}") == text.strip()
+    assert extract(f"{link}<article>{notice}</article>{link}") == "We have changed our terms."
+    assert extract(f"{link}<p>The first verse is short<p>and so is the second<p>as is the third one</p>{link}").count("\n\n") == 2
+
+
 def test_main_text_of_deep_and_long_pages():
     assert extract("<article>" + "<div>" * 20_000 + "deep") == "deep"
     assert len(extract("<article><p>" + "word " * 200_000)) == 999_999
