@@ -37,47 +37,40 @@ FRAME_WORDS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright dialog disqus "
     "footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo promoted related "
     "replies reply respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
-MAIN_TAGS = frozenset(["article", "main"])
+# Words that may stand beside them in such a name, as in "site-footer"; with any other word the name is only a hint, as in
+# "has-sidebar" or "social-history".
+PLAIN_WORDS = frozenset(
+    "area articles bar block body bottom box button buttons container content entry form global icons inner item items left links list "
+    "main outer page post posts primary right secondary section site slot stories text title top unit widget wrap wrapper".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())  # their names repeat the words of the heading
 
 _TOKEN = re.compile(
     r"<!--.*?(?:--!?>|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)(?:>|\Z)", re.S)
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=/]|$)|display\s*:\s*none""", re.I)
 
-# Labelled pages, each a list of blocks in order: part (-1 around the main text, 0 unmarked, 1 inside an article or main
-# element), words, share of linked words, and 1 if the block is main text.
+# Labelled pages without marked parts, each a list of blocks in order.  A number is a text of so many words: above zero if it
+# is main text, below if not.  LINKS is a block of links, and a number in brackets a short text that counts as main text
+# only where no name hints at a part around it.
+LINKS = 0
 LABELLED_PAGES = (
-    # An article element: all of it counts, short lines, linked lines and lists of links too.
-    ((-1, 1, 1.0, 0), (-1, 2, 1.0, 0), (-1, 12, 0.0, 0), (1, 9, 0.0, 1), (1, 60, 0.0, 1), (1, 1, 0.0, 1), (1, 45, 0.1, 1), (-1, 8, 0.0, 0)),
-    ((0, 1, 1.0, 0), (1, 3, 0.0, 1), (1, 2, 1.0, 1), (1, 4, 1.0, 1), (1, 1, 1.0, 1), (0, 2, 1.0, 0), (0, 6, 0.0, 0)),
-    ((1, 1, 0.0, 1), (1, 2, 0.0, 1)), ((1, 7, 0.0, 1),), ((0, 2, 1.0, 0), (1, 5, 0.0, 1), (0, 1, 1.0, 0)),
-    ((0, 1, 1.0, 0), (1, 12, 0.0, 1), (0, 3, 1.0, 0)), ((1, 6, 0.0, 1), (1, 3, 1.0, 1), (1, 8, 0.0, 1), (1, 2, 1.0, 1)),
-    # Parts around it: notices, adverts, reader comments and long texts about the site.
-    ((-1, 45, 0.0, 0), (-1, 90, 0.0, 0), (-1, 3, 0.6, 0), (1, 80, 0.0, 1), (-1, 30, 0.2, 0), (1, 70, 0.0, 1), (-1, 150, 0.1, 0), (-1, 20, 0.0, 0)),
-    # No part is marked: site name, menu, heading, text, then links and a copyright line.
-    ((0, 2, 0.0, 0), (0, 1, 1.0, 0), (0, 1, 1.0, 0), (0, 8, 0.0, 1), (0, 60, 0.0, 1), (0, 5, 0.0, 1), (0, 45, 0.05, 1), (0, 2, 1.0, 0), (0, 7, 0.0, 0)),
-    ((0, 3, 1.0, 0), (0, 4, 0.0, 1), (0, 22, 0.0, 1), (0, 18, 0.0, 1), (0, 3, 1.0, 0), (0, 12, 0.0, 0), (0, 2, 1.0, 0)),
-    # A notice and an advert among links, then the text.
-    ((0, 15, 0.0, 0), (0, 1, 1.0, 0), (0, 24, 0.0, 0), (0, 2, 1.0, 0), (0, 9, 0.0, 0), (0, 4, 1.0, 0), (0, 6, 0.0, 1), (0, 120, 0.1, 1), (0, 1, 1.0, 0)),
+    # Site name, menu, heading, text, then links and a copyright line.
+    (-2, LINKS, LINKS, 8, 60, 5, 45, LINKS, -7), (LINKS, 4, 26, 18, LINKS, -12, LINKS), (LINKS, 2, 38, 3, 70, LINKS, -8),
+    (LINKS, 6, 120, 1, 90, 20, LINKS, -10), (LINKS, 1, 30, 12, 55, 9, LINKS), (LINKS, 10, 27, 40, 2, 33, LINKS, -22),
+    (LINKS, 15, 34, LINKS, 22, 80, 23, LINKS, -1, LINKS), (LINKS, 9, 250, LINKS, -16, LINKS, -4),
+    (LINKS, [8], 14, 60, 7, LINKS, -9), (LINKS, [11], 21, 60, 12, 60, LINKS), (LINKS, [7], 16, 58, 62, 9, 61, 3),
+    # Notices and adverts among links, above the text and below it.
+    (-15, LINKS, -24, LINKS, -9, LINKS, 6, 120, LINKS), (-6, LINKS, -20, LINKS, 3, 50, 40, LINKS, -13, LINKS, -18, LINKS, -23),
     # Reader comments: name, comment, link to answer.
-    ((0, 70, 0.0, 1), (0, 16, 0.1, 1), (0, 1, 1.0, 0), (0, 2, 0.0, 0), (0, 14, 0.0, 0), (0, 1, 1.0, 0), (0, 3, 0.0, 0), (0, 8, 0.0, 0), (0, 1, 1.0, 0)),
-    ((0, 2, 1.0, 0), (0, 2, 0.0, 0), (0, 21, 0.0, 0), (0, 1, 1.0, 0), (0, 1, 0.0, 0), (0, 5, 0.0, 0), (0, 2, 1.0, 0)),
-    # Long paragraphs among links, and texts with some links.
-    ((0, 3, 1.0, 0), (0, 200, 0.1, 1), (0, 2, 1.0, 0), (0, 40, 0.0, 1), (0, 5, 0.8, 0), (0, 35, 0.2, 1), (0, 1, 1.0, 0)),
-    ((0, 25, 0.2, 1), (0, 40, 0.8, 0), (0, 30, 0.3, 1), (0, 12, 0.7, 0), (0, 9, 0.6, 0), (0, 60, 0.0, 1), (0, 25, 0.9, 0), (0, 5, 0.5, 0)),
-    ((0, 1, 1.0, 0), (0, 34, 0.0, 1), (0, 1, 1.0, 0), (0, 50, 0.1, 1), (0, 2, 1.0, 0), (0, 32, 0.0, 1), (0, 9, 1.0, 0), (0, 36, 0.0, 1), (0, 8, 1.0, 0)),
-    ((0, 33, 0.0, 1), (0, 1, 1.0, 0), (0, 2, 0.0, 1), (0, 27, 0.0, 1), (0, 2, 1.0, 0), (0, 23, 0.0, 0)),
-    # Menus written as one line of links, with short texts beside them.
-    ((0, 3, 0.0, 0), (0, 12, 1.0, 0), (0, 7, 0.0, 0), (0, 9, 0.9, 0), (0, 5, 0.0, 1), (0, 48, 0.0, 1), (0, 10, 1.0, 0), (0, 8, 0.0, 0)),
-    ((0, 14, 1.0, 0), (0, 20, 0.0, 0), (0, 30, 1.0, 0), (0, 11, 0.0, 0), (0, 7, 0.8, 0), (0, 6, 0.0, 0)),
+    (70, 16, LINKS, -2, -14, LINKS, -3, -8, LINKS, -1, -20, LINKS), (LINKS, -2, -21, LINKS, -1, -5, LINKS, -3, -23, LINKS),
+    # Long paragraphs among links.
+    (LINKS, 200, LINKS, 40, LINKS, 35, LINKS), (LINKS, 26, LINKS, 30, LINKS, 60, LINKS, 27, LINKS), (33, LINKS, 28, LINKS, 50),
     # Verses and talk: short lines beside short lines.
-    ((0, 1, 1.0, 0), (0, 6, 0.0, 1), (0, 7, 0.0, 1), (0, 6, 0.0, 1), (0, 8, 0.0, 1), (0, 5, 0.0, 1), (0, 7, 0.0, 1), (0, 2, 1.0, 0)),
-    ((0, 3, 1.0, 0), (0, 5, 0.0, 1), (0, 5, 0.0, 1), (0, 6, 0.0, 1), (0, 3, 1.0, 0)),
-    ((0, 12, 1.0, 0), (0, 8, 0.0, 1), (0, 6, 0.0, 1), (0, 9, 0.0, 1), (0, 10, 1.0, 0)),
-    ((0, 6, 1.0, 0), (0, 11, 0.0, 1), (0, 8, 0.0, 1), (0, 10, 0.0, 1), (0, 1, 1.0, 0)),
-    ((0, 3, 0.0, 1), (0, 2, 0.0, 1), (0, 9, 0.0, 1), (0, 1, 0.0, 1), (0, 4, 0.0, 1)),
+    (LINKS, [6], [7], [6], [8], [5], [7], LINKS), (LINKS, [5], [5], [6], LINKS), (LINKS, [12], [8], [9], [10], [11], LINKS),
+    (LINKS, [9], [6], [14], [7], LINKS), (LINKS, [7], [19], [13], LINKS), (LINKS, [10], [15], [18], LINKS),
+    ([3], [2], [9], [1], [4]), ([20], [15], [22], [5]),
     # Pages of a single text.
-    ((0, 35, 0.0, 1),), ((0, 12, 0.0, 1),), ((0, 3, 0.0, 1),), ((0, 2, 1.0, 0), (0, 1, 1.0, 0)),
+    (35,), (80,), ([12],), ([3],), ([22],),
 )
 
 
@@ -95,8 +88,19 @@ def block_features(pages: list[list[tuple[int, int, float]]]) -> np.ndarray:
 
 @lru_cache(maxsize=1)
 def block_tree() -> Node:
-    labels = np.array([b[-1] for blocks in LABELLED_PAGES for b in blocks])
-    return grow(block_features([[b[:-1] for b in blocks] for blocks in LABELLED_PAGES]), labels, depth=12)
+    """Tree over the labelled pages as they stand, and as they would be in parts of each other kind.
+
+    Links enter with few and many words, and with the least share of linked
+    words that makes a block one of links, which sets the limits the tree finds.
+    """
+    pages, labels = [], []
+    for part in (-2, -1, 0, 1):
+        for link_words in (1, 4, 15, 60):
+            for page in LABELLED_PAGES:
+                sizes = [b[0] if isinstance(b, list) else b for b in page]
+                pages.append([(part, abs(n) or link_words, 0.2 if n else 0.6) for n in sizes])
+                labels += [part > 0 or part == 0 and n > 0 or part == -1 and n > 0 and not isinstance(b, list) for n, b in zip(sizes, page)]
+    return grow(block_features(pages), np.array(labels, int), depth=12)
 
 
 @dataclass
@@ -107,13 +111,16 @@ class TextBlock:
     part: int
 
 
-def _marks(tag: str, attributes: str) -> bool:
-    """True where the element's tag, class, id or role names a part around the main text."""
+def _mark(tag: str, attributes: str) -> int:
+    """-2 where the element's tag, class, id or role names a part around the main text, -1 where a name hints at one, else 0."""
+    if tag in ("html", "body"):
+        return 0
     if tag in FRAME_TAGS or _HIDDEN.search(attributes):
-        return True
-    if tag in ("html", "body") or not attributes:
-        return False
-    return any(w in FRAME_WORDS for m in _NAMED.finditer(attributes) for w in re.split(r"[^a-z]+", m[1].lower()))
+        return -2
+    if not attributes or tag in HEADINGS:
+        return 0
+    names = [set(re.findall("[a-z]+", name)) for m in _NAMED.finditer(attributes) for name in m[1].lower().split()]
+    return min((-2 if words <= FRAME_WORDS | PLAIN_WORDS else -1 for words in names if words & FRAME_WORDS), default=0)
 
 
 def text_blocks(html: str) -> list[TextBlock]:
@@ -123,8 +130,8 @@ def text_blocks(html: str) -> list[TextBlock]:
     ends, unknown declarations are skipped, and the end of the page closes all.
     """
     out: list[TextBlock] = []
-    open_tags: list[tuple[str, int]] = []  # block elements with the part they give their content
-    part, silent, in_link = 0, "", False
+    open_tags: list[tuple[str, int, bool]] = []  # block elements, the part they give their content, and if it was marked after an article began
+    part, silent, in_link, begun = 0, "", False, False
     pieces: list[tuple[str, bool]] = []
 
     def flush() -> None:
@@ -161,23 +168,30 @@ def text_blocks(html: str) -> list[TextBlock]:
             in_link = not closing
         elif tag == "br":
             pieces.append((" ", in_link))
-        elif tag in BLOCK_TAGS or (not closing and tag not in VOID_TAGS and m[3] and _marks(tag, m[3])):
+        elif tag in BLOCK_TAGS or (not closing and tag not in VOID_TAGS and m[3] and _mark(tag, m[3])):
             flush()
             in_link = in_link and tag not in ("p", "li", "td", "div")
             if closing:
-                places = [i for i, (name, _) in enumerate(open_tags) if name == tag]
+                places = [i for i, (name, *_) in enumerate(open_tags) if name == tag]
                 if places:
                     del open_tags[places[-1]:]
             elif tag not in VOID_TAGS:
                 if tag == "p" and open_tags and open_tags[-1][0] == "p":
                     open_tags.pop()
-                around = open_tags[-1][1] if open_tags else 0
-                inner = tag == "header" and around == 1  # the heading of an article, not of the site
-                open_tags.append((tag, around if inner else -1 if around < 0 or _marks(tag, m[3]) else 1 if tag in MAIN_TAGS else around))
+                around, late = open_tags[-1][1:] if open_tags else (0, False)
+                mark = _mark(tag, m[3])
+                if tag == "main" or tag == "article" and not (late if around < 0 else begun and mark < 0):
+                    inner = 1  # whatever the elements around it are named
+                elif tag == "header" and around == 1 or tag == "form" and not out:
+                    inner = around  # the heading of an article, not of the site; a form around the whole page
+                else:
+                    inner = min(around, mark) if min(around, mark) < 0 else around
+                open_tags.append((tag, inner, inner < 0 and (late if around < 0 else begun)))
+                begun = begun or tag == "article"
             part = open_tags[-1][1] if open_tags else 0
-        elif closing and any(name == tag for name, _ in open_tags):
+        elif closing and any(name == tag for name, *_ in open_tags):
             flush()
-            del open_tags[max(i for i, (name, _) in enumerate(open_tags) if name == tag):]
+            del open_tags[max(i for i, (name, *_) in enumerate(open_tags) if name == tag):]
             part = open_tags[-1][1] if open_tags else 0
     flush()
     return out

@@ -61,6 +61,19 @@ def test_short_texts_are_judged_by_length_and_neighbours():
     assert extract(f"{link}<p>The first verse is short<p>and so is the second<p>as is the third one</p>{link}").count("\n\n") == 2
 
 
+def test_names_of_elements_do_not_hide_an_article():
+    text = " ".join(["These words belong to the article."] * 8)
+    for around in ('div class="content has-sidebar"', 'div class="sidebar"', 'form id="page"', 'body class="no-sidebar"', 'div id="social"'):
+        assert extract(f"<{around}><article><h1>Title</h1><p>{text}<p>End.</article>") == f"Title\n\n{text}\n\nEnd."
+    assert extract(f'<main><div class="has-sidebar"><article class="post tag-social"><p>Short.') == "Short."
+    assert extract(f'<div class="content has-sidebar"><h1>Title</h1><p>{text}</p></div>') == f"Title\n\n{text}"
+    section = f'<section id="social-history"><h2>Then</h2><p>{text}</p></section><h2 id="related-work">Others</h2><p>{text}</p>'
+    assert extract(f"<article><p>{text}</p>{section}</article>") == f"{text}\n\nThen\n\n{text}\n\nOthers\n\n{text}"
+    # A made-up reader's comment, marked up as an article of its own.
+    comment = f'<div id="comments"><article><p>{text}</article></div><article class="comment"><p>{text}</article>'
+    assert extract(f"<article><p>Short.</p>{comment}</article>{comment}") == "Short."
+
+
 def test_main_text_of_deep_and_long_pages():
     assert extract("<article>" + "<div>" * 20_000 + "deep") == "deep"
     assert len(extract("<article><p>" + "word " * 200_000)) == 999_999
