@@ -10,6 +10,7 @@ blocks belong to the main text.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -28,8 +29,9 @@ BLOCK_TAGS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 # Elements whose content is no text of the page.
-SILENT_TAGS = frozenset("script style noscript template textarea select option button svg math iframe object title head".split())
+SILENT_TAGS = frozenset("script style noscript template textarea select datalist option button svg math iframe object title".split())
 RAW_TAGS = frozenset("script style textarea title iframe noscript".split())
+NESTING_TAGS = frozenset("template svg math object".split())  # silent elements that may hold others of their kind
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements, and words in their class, id or role, that mark parts around the main text.
 FRAME_TAGS = frozenset("nav aside footer form menu dialog header".split())
@@ -123,16 +125,24 @@ def _mark(tag: str, attributes: str) -> int:
     return min((-2 if words <= FRAME_WORDS | PLAIN_WORDS else -1 for words in names if words & FRAME_WORDS), default=0)
 
 
+def _end_of(tag: str, html: str, at: int) -> int:
+    """Where the next end tag of ``tag`` ends, or 0 without one."""
+    end = re.compile(rf"</{tag}\b[^>]*>?", re.I).search(html, at)
+    return end.end() if end else 0
+
+
 def text_blocks(html: str) -> list[TextBlock]:
     """The page's text as flat blocks in order, character references decoded and white space collapsed.
 
-    Parsing is lenient: unclosed elements end where an element around them
-    ends, unknown declarations are skipped, and the end of the page closes all.
+    Parsing is lenient: unclosed elements, silent ones too, end where an element
+    around them ends, unknown declarations are skipped, and the end of the page closes all.
     """
     out: list[TextBlock] = []
     open_tags: list[tuple[str, int, bool]] = []  # block elements, the part they give their content, and if it was marked after an article began
     part, silent, in_link, begun = 0, "", False, False
     pieces: list[tuple[str, bool]] = []
+    held: Counter[str] = Counter()  # elements open inside the silent one
+    endless: set[str] = set()  # raw elements without any further end tag
 
     def flush() -> None:
         text = " ".join(unescape("".join(p for p, _ in pieces)).split())
@@ -155,15 +165,31 @@ def text_blocks(html: str) -> list[TextBlock]:
             continue
         tag, closing = m[2].lower(), bool(m[1])
         if silent:
-            silent = "" if closing and tag == silent or tag == "body" else silent
-            if silent or tag != "body":
+            if closing and held[tag]:
+                held[tag] -= 1
+                continue
+            if closing and tag == silent:
+                silent = ""
+                continue
+            if tag != "body" and not (closing and any(name == tag for name, *_ in open_tags)):
+                if closing or tag in VOID_TAGS or m[3].endswith("/"):
+                    continue
+                if tag in RAW_TAGS and tag not in endless:
+                    end = _end_of(tag, html, at)
+                    if end:
+                        at = end
+                    else:
+                        endless.add(tag)
+                elif tag != silent or tag in NESTING_TAGS:
+                    held[tag] += 1
                 continue
+            silent = ""
         if tag in SILENT_TAGS and not closing:
             if tag in RAW_TAGS:
-                end = re.compile(rf"</{tag}\b[^>]*>?", re.I).search(html, at)
-                at = end.end() if end else len(html)
+                at = _end_of(tag, html, at) or len(html)
             elif not m[3].endswith("/"):
                 silent = tag
+                held.clear()
         elif tag == "a":
             in_link = not closing
         elif tag == "br":

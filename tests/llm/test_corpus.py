@@ -74,6 +74,19 @@ def test_names_of_elements_do_not_hide_an_article():
     assert extract(f"<article><p>Short.</p>{comment}</article>{comment}") == "Short."
 
 
+@pytest.mark.parametrize("html", [
+    '<article><div><datalist><option value="a"><option value="b">no</datalist>Kept.</div><p>Too.</article>',
+    "<article><form><select><option>no<option>no</form><p>Kept.<p>Too.</article>",
+    "<article><div><option>no</div><p>Kept.<p>Too.</article>",
+    "<article><div><button>no<div>no</div>no</div><p>Kept.<p>Too.</article>",
+    "<article><object>no<object>no</object>no</object><p>Kept.<p>Too.</article>",
+    '<article><div><template><script>var t="</div>";</script>no</template></div><p>Kept.<p>Too.</article>',
+    '<html><head><title>no</title><script>var t="<p>no";</script><meta name="a"><article><p>Kept.<p>Too.</article>',
+])
+def test_silent_elements_end_with_those_around_them(html):
+    assert extract(html) == "Kept.\n\nToo."
+
+
 def test_main_text_of_deep_and_long_pages():
     assert extract("<article>" + "<div>" * 20_000 + "deep") == "deep"
     assert len(extract("<article><p>" + "word " * 200_000)) == 999_999
