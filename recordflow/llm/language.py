@@ -93,24 +93,30 @@ def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     )
 
 
+def has_letter(text: str | None) -> bool:
+    return isinstance(text, str) and any(map(str.isalpha, text))
+
+
 def classify(texts: pd.Series, model: LanguageModel) -> pd.DataFrame:
     """Most probable language of each text and its posterior probability."""
     n, k = len(texts), len(model.languages)
     score = np.tile(model.log_prior.astype(np.float64), (n, 1))
-    has_letter = np.zeros(n, bool)
+    lettered = np.zeros(n, bool)
     for block in blocks(texts):
         chars = _letters(block)
-        np.logical_or.at(has_letter, block.rows, np.maximum.reduceat(chars, block.starts) > 32)
+        np.logical_or.at(lettered, block.rows, np.maximum.reduceat(chars, block.starts) > 32)
         for order in ORDERS:
             buckets = _ngram_buckets(chars, order)
             for j in range(k):
                 np.add.at(score[:, j], block.rows, np.add.reduceat(model.log_prob[j][buckets], block.starts, dtype=np.float64))
     if not k:
         return pd.DataFrame({"lang_pred": [UNKNOWN] * n, "score": np.zeros(n)})
+    for i in np.flatnonzero(~lettered):  # rare letters are not in the table
+        lettered[i] = has_letter(texts.iloc[i])
     best = score.argmax(axis=1)
     posterior = 1 / np.exp(np.minimum(score - score.max(axis=1, keepdims=True), 0)).sum(axis=1)
     names = np.array(model.languages, object)[best]
-    return pd.DataFrame({"lang_pred": np.where(has_letter, names, UNKNOWN), "score": np.where(has_letter, posterior, 0.0)})
+    return pd.DataFrame({"lang_pred": np.where(lettered, names, UNKNOWN), "score": np.where(lettered, posterior, 0.0)})
 
 
 def language_of(docs: DataFrame, text: Column, model: LanguageModel) -> Column:

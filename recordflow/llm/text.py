@@ -87,7 +87,7 @@ def blocks(texts: Iterable[str | None], size: int = BLOCK_CHARS) -> Iterator[Blo
         yield Block(rows, parts)
 
 
-_TABLE_SIZE = 0x20000  # letters lie below; rarer characters share the last entry
+_TABLE_SIZE = 0x20000  # common letters lie below; rarer characters share the last entry
 
 
 @lru_cache(maxsize=1)
