@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from recordflow.llm import jobs
 from recordflow.llm.exact_dedup import drop_copies
-from recordflow.llm.language import UNKNOWN, fit_languages, language_of
+from recordflow.llm.language import UNKNOWN, fit_languages, language_of, with_letters
 from recordflow.llm.mixing import take_mixture
 from recordflow.llm.packing import pack, token_pieces
 from recordflow.llm.simhash import drop_near_copies
@@ -23,8 +23,13 @@ from recordflow.sources.tables import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Set ``lang`` to the language of the text; documents without a recognisable one go."""
+    """Set ``lang`` to the language of the text; documents without a letter go.
+
+    Where no document has a ``lang`` to learn from, it stays as it is.
+    """
     model = fit_languages(docs)
+    if not model.languages:
+        return docs.where(with_letters(docs, F.col("text")))
     named = docs.withColumn("_found", language_of(docs, F.col("text"), model)["lang_pred"])
     return named.where(F.col("_found") != UNKNOWN).withColumn("lang", F.col("_found")).select(*docs.columns)
 

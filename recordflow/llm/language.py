@@ -119,6 +119,17 @@ def classify(texts: pd.Series, model: LanguageModel) -> pd.DataFrame:
     return pd.DataFrame({"lang_pred": np.where(lettered, names, UNKNOWN), "score": np.where(lettered, posterior, 0.0)})
 
 
+def with_letters(docs: DataFrame, text: Column) -> Column:
+    """True for each text that has a letter; NULL has none."""
+    ship_package(docs.sparkSession)
+
+    def check(texts: pd.Series) -> pd.Series:
+        return texts.map(has_letter).astype(bool)
+
+    check.__annotations__ = {"texts": pd.Series, "return": pd.Series}
+    return F.pandas_udf(check, "boolean")(text)
+
+
 def language_of(docs: DataFrame, text: Column, model: LanguageModel) -> Column:
     """Struct of ``lang_pred`` and ``score`` (0 to 1) for each whole text.
 

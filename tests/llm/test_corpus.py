@@ -199,6 +199,14 @@ def test_packing_odd_texts(spark):
     assert pack(pieces.limit(0), 64).count() == 0
 
 
+def test_documents_stay_where_no_language_is_known(spark):
+    import corpus_pipeline
+
+    rows = [(1, "Some words", None), (2, None, None), (3, " 12 ", None), (4, "\U00020000", None), (5, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(map(tuple, corpus_pipeline.identify_language(spark, docs, "").collect())) == [rows[0], rows[3]]
+
+
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
 def test_the_chain_keeps_clean_documents(spark, data_root, name):
     import corpus_pipeline
