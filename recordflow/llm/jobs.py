@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.llm import chat
+from recordflow.llm.centroids import cluster_vectors
 from recordflow.llm.exact_dedup import text_groups
 from recordflow.llm.language import fit_languages, language_of
+from recordflow.llm.line_dedup import repeated_lines, without_repeated_lines
 from recordflow.llm.main_text import main_text_of
 from recordflow.llm.mixing import mixture
 from recordflow.llm.packing import pack, token_pieces
 from recordflow.llm.quality_rank import fit_quality, quality_of
 from recordflow.llm.quality_rules import judge, text_measures
+from recordflow.llm.resampling import resample
 from recordflow.llm.samples import labelled_sample
 from recordflow.llm.simhash import near_duplicates
 from recordflow.llm.text import ascii_lower, id_remainder, word_count
@@ -25,6 +28,9 @@ SHINGLE_WORDS, BIT_DISTANCE = 3, 3
 SEQUENCE_TOKENS, END_TOKEN = 4096, 2
 MIX_WEIGHTS, MIX_SHARE, MOST_COPIES = (5, 2, 1), 1.5, 2
 LABELLED_TEXTS, RANKED_TEXTS = 5000, 20_000
+CLUSTERS, CLUSTER_ROUNDS, VECTOR_SIZE = 40, 5, 64
+DRAWN_PERCENT = 5
+REPEATED_CHARS, REPEATED_DOCS = 40, 5
 TOXIC_CUT, QUALITY_CUT = 0.3, 0.7
 
 
@@ -111,3 +117,20 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_quality(labelled_sample(docs, labels, "quality", ~held_out, RANKED_TEXTS))
     scored = docs.select("doc_id", held_out.alias("held_out"), quality_of(docs, F.col("text"), model, QUALITY_CUT).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= QUALITY_CUT).cast("int"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest of forty centroids for every embedding, with the spread of each cluster."""
+    return cluster_vectors(read_table(spark, data_dir, "embeddings"), CLUSTERS, CLUSTER_ROUNDS, VECTOR_SIZE)
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much every document resembles the benchmark texts, and the rank of those drawn for it."""
+    return resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), DRAWN_PERCENT)
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of every document, those it loses because other documents have them too, and a checksum of what stays."""
+    docs = read_table(spark, data_dir, "documents")
+    kept = without_repeated_lines(docs, repeated_lines(docs, REPEATED_CHARS, REPEATED_DOCS))
+    return kept.select(F.col("id").alias("doc_id"), "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))

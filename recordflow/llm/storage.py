@@ -18,15 +18,20 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame) -> str:
+    """Write ``df`` as compressed Parquet to a new folder under the shared one, and return its path."""
+    path = f"{shared_dir(df.sparkSession)}/recordflow/corpus/{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(path)
+    return path
+
+
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written to a new folder under the shared one as compressed Parquet, and read back.
 
     For wide rows, which a checkpoint would keep uncompressed.  The folder is
     not removed, because the result reads from it.
     """
-    path = f"{shared_dir(df.sparkSession)}/recordflow/corpus/{uuid.uuid4().hex}"
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(written(df))
 
 
 def keep_decided(docs: DataFrame, keys: Mapping[str, Column], decisions: DataFrame) -> DataFrame:
