@@ -417,16 +417,68 @@ def plan_loss_ratio(policies: DataFrame, claims: DataFrame) -> DataFrame:
 
 
 def reopened_claims(claims: DataFrame) -> DataFrame:
-    """Claims back under review after a decision, with the last decision they left.
+    """Claims whose last version is under review after an earlier decision, with the decision they left.
 
-    Both the current version and the last decided one are maxima per claim, so
-    each task sends at most one row per claim.
+    ``decided_on`` is the time of the latest decided version, ``reopened_on``
+    that of the first version under review after it.  Versions come from the
+    status history, whose partitioning by claim the aggregation reuses.
     """
-    order = [F.col(c) for c in CURRENT_ROW_ORDER]
-    rows = claims.where(F.col("CID").isNotNull()).withColumn("_status", clean_status(F.col("Status")))
-    version = F.struct(*order, F.col("_status").alias("clean"))
-    picked = rows.groupBy("CID").agg(
-        F.max(version).alias("now"), F.max(F.when(F.col("_status").isin(APPROVED, DECLINED), version)).alias("decided"))
-    return picked.where((F.col("now.clean") == OPEN) & F.col("decided").isNotNull()).select(
-        "CID", F.col("now.PID").alias("PID"), F.col("now.updated_on").alias("reopened_on"),
-        F.col("decided.clean").alias("left_decision"), F.col("decided.updated_on").alias("decided_on"))
+    versions = claim_status_history(claims)
+    by_claim = Window.partitionBy("CID").orderBy("version")
+    decided = F.col("Status").isin(APPROVED, DECLINED)
+    last = F.last(F.when(decided, F.struct("version", "Status", "valid_from")), ignorenulls=True)
+    seen = versions.withColumn("_left", last.over(by_claim.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    # Versions under review since the latest decision so far; the first of them reopened the claim.
+    since = Window.partitionBy("CID", "_left.version").orderBy("version").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    reopened = F.min(F.when(F.col("Status") == OPEN, F.col("valid_from"))).over(since)
+    return seen.withColumn("_reopened", reopened).where(
+        F.col("is_current") & (F.col("Status") == OPEN) & F.col("_left").isNotNull()
+    ).select("CID", "PID", F.col("_left.Status").alias("left_decision"), F.col("_left.valid_from").alias("decided_on"),
+             F.col("_reopened").alias("reopened_on"))
+
+
+def weekly_claim_backlog(claims: DataFrame) -> DataFrame:
+    """Open, approved and declined claims as they stood at the end of each week with a new version.
+
+    A version of a claim enters the count in the week it takes effect and leaves in
+    the week its successor does.  These changes are summed per week first, so
+    only one row a week takes part in the running sum.  Amounts are summed as
+    decimals with six places, so nothing is left over once all open claims are gone.
+    """
+    versions = claim_status_history(claims).select("Status", "CAmt", "valid_from", "valid_to")
+
+    def week(ts: Column) -> Column:
+        return F.date_trunc("week", ts).cast("date").alias("week_start")
+
+    moves = F.array(F.struct(week(F.col("valid_from")), F.lit(1).alias("n")), F.struct(week(F.col("valid_to")), F.lit(-1).alias("n")))
+    changes = versions.select("Status", F.col("CAmt").try_cast("decimal(28,6)").alias("CAmt"), F.inline(moves)).where("week_start is not null")
+
+    def change(value: Column, status: str) -> Column:
+        return F.sum(F.when(F.col("Status") == status, value * F.col("n")))
+
+    per_week = changes.groupBy("week_start").agg(
+        change(F.lit(1), OPEN).alias("open_claims"), change(F.lit(1), APPROVED).alias("approved_claims"),
+        change(F.lit(1), DECLINED).alias("declined_claims"), change(F.col("CAmt"), OPEN).alias("open_amount"))
+    so_far = Window.orderBy("week_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return per_week.select(
+        "week_start",
+        *[F.coalesce(F.sum(c).over(so_far), F.lit(0)).cast("bigint").alias(c) for c in ("open_claims", "approved_claims", "declined_claims")],
+        F.coalesce(F.sum("open_amount").over(so_far).cast("double"), F.lit(0.0)).alias("open_amount"))
+
+
+def claims_outside_cover(policies: DataFrame, claims: DataFrame) -> DataFrame:
+    """Current claims made before their policy started, after it ended, or above its coverage, with all ``reasons``.
+
+    The end date itself is covered, and a policy without one never ends.  Each
+    policy counts by its latest row, so the join has one row per policy on that side.
+    """
+    cover = greatest_per_key(
+        policies.where(F.col("PID").isNotNull()).select("PID", "start_date", "end_date", "coverage", "updated_on"),
+        ["PID"], ["updated_on", "start_date", "end_date", "coverage"]).drop("updated_on")
+    made = F.col("created_on").cast("date")
+    reasons = F.array_compact(F.array(
+        F.when(made < F.col("start_date"), F.lit("before_start")),
+        F.when(made > F.col("end_date"), F.lit("after_end")),
+        F.when(F.col("CAmt") > F.col("coverage"), F.lit("over_coverage"))))
+    return current_claims(claims).join(cover, "PID").withColumn("reasons", reasons).where(F.size("reasons") > 0).select(
+        "CID", "PID", "Status", "CAmt", "created_on", "start_date", "end_date", "coverage", "reasons")

@@ -187,3 +187,40 @@ per_plan AS (
   FROM latest l LEFT JOIN approved a ON l.PID = a.PID GROUP BY l.plan)
 SELECT *, CASE WHEN total_premium <> 0 THEN approved_amount / total_premium END AS loss_ratio FROM per_plan
 """
+
+REOPENED_CLAIMS_SQL = f"""
+WITH h AS ({CLAIM_STATUS_HISTORY_SQL}),
+d AS (
+  SELECT CID, max(version) AS version FROM h WHERE Status IN ('Approved', 'Declined') GROUP BY CID)
+SELECT now.CID, now.PID, old.Status AS left_decision, old.valid_from AS decided_on,
+  (SELECT min(r.valid_from) FROM h r WHERE r.CID = now.CID AND r.version > d.version AND r.Status = 'Under Review') AS reopened_on
+FROM h now JOIN d ON d.CID = now.CID JOIN h old ON old.CID = d.CID AND old.version = d.version
+WHERE now.is_current AND now.Status = 'Under Review'
+"""
+
+WEEKLY_CLAIM_BACKLOG_SQL = f"""
+WITH h AS ({CLAIM_STATUS_HISTORY_SQL}),
+w AS (SELECT DISTINCT CAST(date_trunc('week', valid_from) AS DATE) AS week_start FROM h)
+SELECT week_start,
+  count(*) FILTER (WHERE Status = 'Under Review')::BIGINT AS open_claims,
+  count(*) FILTER (WHERE Status = 'Approved')::BIGINT AS approved_claims,
+  count(*) FILTER (WHERE Status = 'Declined')::BIGINT AS declined_claims,
+  coalesce(sum(CAmt) FILTER (WHERE Status = 'Under Review'), 0.0) AS open_amount
+FROM w JOIN h ON h.valid_from < week_start + INTERVAL 7 DAY
+  AND (h.valid_to IS NULL OR h.valid_to >= week_start + INTERVAL 7 DAY)
+GROUP BY week_start
+"""
+
+CLAIMS_OUTSIDE_COVER_SQL = "WITH " + _CURRENT + """,
+p AS (
+  SELECT * FROM policies
+  QUALIFY row_number() OVER (PARTITION BY PID ORDER BY updated_on DESC NULLS LAST, start_date DESC NULLS LAST,
+    end_date DESC NULLS LAST, coverage DESC NULLS LAST) = 1),
+r AS (
+  SELECT CID, c.PID, Status, CAmt, created_on, start_date, end_date, coverage, list_filter([
+    CASE WHEN created_on::DATE < start_date THEN 'before_start' END,
+    CASE WHEN created_on::DATE > end_date THEN 'after_end' END,
+    CASE WHEN CAmt > coverage THEN 'over_coverage' END], lambda x: x IS NOT NULL) AS reasons
+  FROM current_rows c JOIN p ON c.PID = p.PID)
+SELECT * FROM r WHERE len(reasons) > 0
+"""

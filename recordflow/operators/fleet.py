@@ -171,16 +171,17 @@ def uptime_minutes(uptime: Column) -> Column:
     return F.when(matched, total)
 
 
+def load_average(uptime: Column, i: int) -> Column:
+    """The first, second or third load average of an uptime line."""
+    return F.regexp_extract(uptime, _LOAD, i).try_cast("double")
+
+
 def uptime_and_load(snaps: DataFrame) -> DataFrame:
     s = latest_snapshots(snaps.select("host", "collected_at", "uptime"))
     u = F.col("uptime")
-
-    def load(i: int) -> Column:
-        return F.regexp_extract(u, _LOAD, i).try_cast("double")
-
     return s.select(
         "host", uptime_minutes(u).alias("uptime_minutes"),
-        load(1).alias("load_1"), load(2).alias("load_5"), load(3).alias("load_15"),
+        load_average(u, 1).alias("load_1"), load_average(u, 2).alias("load_5"), load_average(u, 3).alias("load_15"),
     )
 
 
@@ -246,7 +247,7 @@ def fleet_health_report(fs: DataFrame, procs: DataFrame, snaps: DataFrame, logs:
     latest = latest_snapshots(snaps.select("host", "collected_at", "meminfo", "uptime"))
     j = latest.select(
         "host", (_kb(F.col("meminfo"), "SwapFree") / 1024).alias("swap_free_mib"),
-        F.regexp_extract(F.col("uptime"), _LOAD, 1).try_cast("double").alias("load_1"),
+        load_average(F.col("uptime"), 1).alias("load_1"),
         uptime_minutes(F.col("uptime")).alias("uptime_minutes"),
     )
     for part in (bands, ro, zombies, reboot):
@@ -437,24 +438,3 @@ def filesystem_growth_outliers(fs: DataFrame, factor: float = 3.0) -> DataFrame:
         (F.col("_n") >= 2) & (F.col("growth_kb_per_day") > 0)
         & (F.col("growth_kb_per_day") > factor * F.greatest(F.col("host_median_kb_per_day"), F.lit(0.0)))
     ).select("host", "mount_point", "growth_kb_per_day", "host_median_kb_per_day")
-
-
-def uptime_reboot_mismatch(snaps: DataFrame, logs: DataFrame) -> DataFrame:
-    """Times between two snapshots of a host where its uptime and its log disagree about a reboot.
-
-    Uptime that fell shows a reboot.  Snapshots and logged reboots of a host
-    form one timeline (a few rows per collection), on which the reboots logged up
-    to each snapshot are counted; snapshots without a readable uptime are left out.
-    """
-    seen = snaps.select("host", F.col("collected_at").alias("ts"), uptime_minutes(F.col("uptime")).alias("uptime")).where(
-        F.col("uptime").isNotNull()).groupBy("host", "ts").agg(F.min("uptime").alias("uptime"))
-    boots = logs.where(F.col("kind") == "reboot").select("host", "ts", F.lit(None).cast("bigint").alias("uptime")).distinct()
-    timeline = Window.partitionBy("host").orderBy("ts", F.col("uptime").asc_nulls_first())
-    counted = seen.unionByName(boots).withColumn(
-        "logged", F.count_if(F.col("uptime").isNull()).over(timeline.rowsBetween(Window.unboundedPreceding, 0)))
-    by_time = Window.partitionBy("host").orderBy("ts")
-    pairs = counted.where(F.col("uptime").isNotNull()).select(
-        "host", F.lag("ts").over(by_time).alias("from_snapshot"), F.col("ts").alias("to_snapshot"),
-        (F.col("uptime") < F.lag("uptime").over(by_time)).alias("uptime_fell"),
-        (F.col("logged") - F.lag("logged").over(by_time)).alias("logged_reboots"))
-    return pairs.where(F.col("from_snapshot").isNotNull() & (F.col("uptime_fell") != (F.col("logged_reboots") > 0)))

@@ -203,3 +203,37 @@ SELECT host, last_collected_at, fleet_latest_at,
 FROM h, f
 WHERE (epoch_us(fleet_latest_at) - epoch_us(last_collected_at)) / 3600000000.0 > 24
 """
+
+HOST_OUTAGE_REPORT_SQL = """
+WITH l AS (SELECT DISTINCT * FROM host_logs),
+b AS (SELECT DISTINCT host, ts FROM l WHERE kind = 'reboot'),
+p AS (SELECT *, lag(ts) OVER (PARTITION BY host ORDER BY ts) AS previous FROM b),
+d AS (
+  SELECT host, ts, (SELECT max(s.ts) FROM l s WHERE s.host = p.host AND s.kind = 'shutdown' AND s.ts <= p.ts
+    AND (p.previous IS NULL OR s.ts > p.previous)) AS down_at FROM p),
+m AS (SELECT *, coalesce(down_at, ts) AS moment FROM d),
+s AS (
+  SELECT m.host, m.ts, max(h.collected_at) AS last_seen_at,
+    arg_max(TRY_CAST(trim(split_part(split_part(h.uptime, 'load average:', 2), ',', 1)) AS DOUBLE), h.collected_at) AS load_1
+  FROM m JOIN host_snapshots h ON h.host = m.host AND h.collected_at <= m.moment GROUP BY m.host, m.ts)
+SELECT m.host, m.ts AS rebooted_at, m.down_at, (epoch_us(m.ts) - epoch_us(m.down_at)) / 60000000.0 AS outage_minutes,
+  (SELECT count(*) FROM l e WHERE e.host = m.host AND e.kind = 'syslog' AND upper(e.level) = 'ERROR'
+    AND e.ts >= m.moment - INTERVAL 60 MINUTE AND e.ts < m.moment)::BIGINT AS n_errors,
+  s.last_seen_at, s.load_1
+FROM m LEFT JOIN s ON s.host = m.host AND s.ts = m.ts
+"""
+
+UPTIME_REBOOT_MISMATCH_SQL = f"""
+WITH u AS (
+  SELECT DISTINCT host, collected_at, {_g(1)} * 1440 + {_g(2)} * 60 + {_g(3)} + {_g(4)} AS uptime_minutes
+  FROM host_snapshots WHERE regexp_matches(uptime, '{_SPAN}')),
+i AS (
+  SELECT host, lag(collected_at) OVER w AS previous_at, collected_at, lag(uptime_minutes) OVER w AS previous_uptime_minutes, uptime_minutes
+  FROM u WINDOW w AS (PARTITION BY host ORDER BY collected_at)),
+b AS (SELECT DISTINCT * FROM host_logs WHERE kind = 'reboot'),
+n AS (
+  SELECT *, uptime_minutes < previous_uptime_minutes AS uptime_fell,
+    (SELECT count(*) FROM b WHERE b.host = i.host AND b.ts > i.previous_at AND b.ts <= i.collected_at)::BIGINT AS n_logged_reboots
+  FROM i WHERE previous_at IS NOT NULL)
+SELECT *, uptime_fell <> (n_logged_reboots > 0) AS mismatch FROM n WHERE uptime_fell OR n_logged_reboots > 0
+"""

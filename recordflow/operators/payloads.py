@@ -11,11 +11,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 from recordflow.functions import payload as p
+from recordflow.functions.latest import greatest_per_key
+from recordflow.sources.versioned import read_latest, write_version
 
 BEGIN = "-----BEGIN CERTIFICATE-----"
 END = "-----END CERTIFICATE-----"
@@ -120,27 +122,72 @@ _TYPES = {
 }
 
 
-def _csv_mapper(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        out = {k: [] for k in ["file_id", *CLAIM_EXPORT_FIELDS]}
-        for fid, content in zip(pdf["file_id"].tolist(), pdf["content"].tolist()):
-            for rec in p.csv_records(content):
-                out["file_id"].append(fid)
-                for k in CLAIM_EXPORT_FIELDS:
-                    out[k].append(rec.get(k))
-        yield pd.DataFrame({
-            "file_id": pd.Series(out["file_id"], dtype="int64"),
-            **{k: pd.Series(out[k], dtype="object") for k in CLAIM_EXPORT_FIELDS},
-        })
+def _csv_mapper(keys: list[str]):
+    """Task function: rows of ``keys`` and the file's ``content`` in, a row of text fields per data line out."""
 
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            records = [p.csv_records(c) for c in pdf["content"]]
+            lines = [rec for recs in records for rec in recs]
+            of_file = pdf[keys].loc[pdf.index.repeat([len(recs) for recs in records])].reset_index(drop=True)
+            fields = {k: pd.Series([rec.get(k) for rec in lines], dtype="object") for k in CLAIM_EXPORT_FIELDS}
+            yield pd.concat([of_file, pd.DataFrame(fields)], axis=1)
 
-def export_csv_scan(files: DataFrame) -> DataFrame:
-    """Typed claim rows of the landed ``.csv`` exports, columns taken by header name.
+    return run
+
+
+def export_lines(contents: DataFrame) -> DataFrame:
+    """Typed claim rows of CSV exports, columns taken by header name, next to the other columns of ``contents``.
 
     Files are parsed one per record inside tasks (quoted fields may span
     lines); the text fields are then cast on the JVM, timestamps to the
-    microsecond.
+    microsecond.  A value that does not fit its type is NULL.
+    """
+    keys = [f for f in contents.schema if f.name != "content"]
+    layout = ", ".join([*[f"{f.name} {f.dataType.simpleString()}" for f in keys], *[f"{k} string" for k in CLAIM_EXPORT_FIELDS]])
+    raw = contents.mapInPandas(_csv_mapper([f.name for f in keys]), layout)
+    return raw.select(*[f.name for f in keys], *[F.col(k).try_cast(_TYPES[k]).alias(k) for k in CLAIM_EXPORT_FIELDS])
+
+
+def export_csv_scan(files: DataFrame) -> DataFrame:
+    """Typed claim rows of the landed ``.csv`` exports."""
+    return export_lines(with_suffix(files, ".csv").select("file_id", "content"))
+
+
+# Greatest first decides which exported line stands for a claim.
+EXPORT_ORDER = ["updated_on", "landed_at", "file_id", "Status", "CAmt", "EID", "HEID", "UID", "PID", "created_on"]
+
+
+def export_contents(files: DataFrame) -> DataFrame:
+    """``file_id``, ``landed_at`` and plain ``content`` of every landed export; malformed armour has NULL content."""
+    ok, raw = dearmor(F.col("content"))
+    exports = files.where(F.col("path").endswith(".csv") | F.col("path").endswith(".enc"))
+    return exports.select("file_id", "landed_at", F.when(F.col("path").endswith(".csv"), F.col("content")).when(ok, raw).alias("content"))
+
+
+def merge_exports(previous: DataFrame | None, lines: DataFrame) -> DataFrame:
+    """One row per claim over earlier merged rows and new exported lines: the greatest in ``EXPORT_ORDER``, NULL lowest.
+
+    The order covers every column, so loading files again, in another order or in parts changes nothing.
+    """
+    rows = lines if previous is None else previous.select(*lines.columns).unionByName(lines)
+    return greatest_per_key(rows.where(F.col("CID").isNotNull()), ["CID"], EXPORT_ORDER)
+
+
+def load_exports(spark: SparkSession, files: DataFrame, target: str) -> DataFrame:
+    """Merge the exports among ``files`` that were not loaded before into the claims table under ``target``.
+
+    Three tables are kept there as versions: ``claims`` (with the landing time
+    its rows are compared by), ``quarantine`` (malformed armoured files) and
+    ``loaded`` (ids of files dealt with).  The last is written last: a load
+    that stops midway is repeated by the next one, which changes nothing.
+    Returns the merged table, read back from storage.
     """
-    text_schema = "file_id bigint, " + ", ".join(f"{k} string" for k in CLAIM_EXPORT_FIELDS)
-    raw = with_suffix(files, ".csv").select("file_id", "content").mapInPandas(_csv_mapper, text_schema)
-    return raw.select("file_id", *[F.col(k).try_cast(_TYPES[k]).alias(k) for k in CLAIM_EXPORT_FIELDS])
+    done, claims, bad = (read_latest(spark, f"{target}/{t}") for t in ("loaded", "claims", "quarantine"))
+    new = files if done is None else files.join(done, "file_id", "left_anti")
+    contents = export_contents(new)
+    merged = write_version(spark, merge_exports(claims, export_lines(contents)), f"{target}/claims")
+    malformed = contents.where(F.col("content").isNull()).select("file_id", "landed_at")
+    write_version(spark, malformed if bad is None else bad.unionByName(malformed).distinct(), f"{target}/quarantine")
+    write_version(spark, new.select("file_id") if done is None else done.unionByName(new.select("file_id")), f"{target}/loaded")
+    return spark.read.parquet(merged).select(*CLAIM_EXPORT_FIELDS, "file_id")

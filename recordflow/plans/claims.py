@@ -8,14 +8,16 @@ them under the session's shared folder (see ``recordflow.session``).
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
 from recordflow.operators import claims as ops
-from recordflow.operators import warehouse
-from recordflow.session import job_dir
+from recordflow.operators import pseudonyms, warehouse
+from recordflow.session import job_dir, ship_package
 from recordflow.sources.outputs import replace_output
 from recordflow.sources.tables import read_table
+from recordflow.sources.versioned import write_version
 
 DEFAULT_AS_OF = dt.date(2024, 3, 2)
 
@@ -133,3 +135,23 @@ def plan_loss_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reopened_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.reopened_claims(read_table(spark, data_dir, "claims"))
+
+
+def weekly_claim_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.weekly_claim_backlog(read_table(spark, data_dir, "claims"))
+
+
+def claims_outside_cover(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.claims_outside_cover(read_table(spark, data_dir, "policies"), read_table(spark, data_dir, "claims"))
+
+
+def pseudonymous_claims(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
+    """Write a release of the current claims in which only ``secret`` links a person to a customer.
+
+    Without a secret one is drawn at random and forgotten: the release is then
+    consistent in itself, but can be linked to nothing else.
+    """
+    ship_package(spark)
+    release = pseudonyms.pseudonymous_claims(
+        ops.current_claims(read_table(spark, data_dir, "claims")), read_table(spark, data_dir, "customers"), secret or secrets.token_hex(32))
+    return spark.read.parquet(write_version(spark, release, job_dir(spark, "pseudonymous_claims", data_dir)))

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from recordflow.operators import fleet as ops
+from recordflow.operators import outages
 from recordflow.session import job_dir, ship_package
 from recordflow.sources.outputs import replace_output
 from recordflow.sources.tables import read_table
+from recordflow.sources.versioned import write_version
 
 
 def _fs(spark, d):
@@ -112,4 +114,10 @@ def filesystem_growth_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def uptime_reboot_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.uptime_reboot_mismatch(read_table(spark, data_dir, "host_snapshots"), read_table(spark, data_dir, "host_logs"))
+    return outages.uptime_reboot_mismatch(_snaps(spark, data_dir), _logs(spark, data_dir))
+
+
+def host_outage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the report of all reboots and write it as a new version of the report table."""
+    report = outages.host_outage_report(_logs(spark, data_dir), _snaps(spark, data_dir))
+    return spark.read.parquet(write_version(spark, report, job_dir(spark, "host_outage_report", data_dir)))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from recordflow.operators import payloads as ops
-from recordflow.session import ship_package
-from recordflow.sources.tables import read_table
+from recordflow.session import job_dir, ship_package
+from recordflow.sources.tables import read_table, stream_source
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,3 +38,12 @@ def landed_file_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     ship_package(spark)
     return ops.export_csv_scan(_files(spark, data_dir))
+
+
+def landed_exports_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge newly landed claim exports, plain and armoured, into the table of claims received.
+
+    Files that land later are added by the next call.  A replaced table of files starts a table of its own.
+    """
+    ship_package(spark)
+    return ops.load_exports(spark, _files(spark, data_dir), job_dir(spark, "landed_exports", stream_source(spark, data_dir, "landed_files")))

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordflow.operators import settlements
 from recordflow.operators import web as ops
 from recordflow.session import job_dir, ship_package
 from recordflow.sources.files import csv_export
 from recordflow.sources.outputs import replace_output
 from recordflow.sources.tables import read_table
+from recordflow.sources.versioned import write_version
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,3 +84,15 @@ def html_find_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def html_find_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.html_find_all(_pages(spark, data_dir), "table", "wide")
+
+
+def insurer_settlement_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write paid and repudiated claims per insurer over all scraped settlement tables.
+
+    Records that can't be used are kept beside them, with their page, table and row.
+    """
+    ship_package(spark)
+    out = job_dir(spark, "insurer_settlements", data_dir)
+    records = spark.read.parquet(write_version(spark, settlements.settlement_records(read_table(spark, data_dir, "landed_files")), f"{out}/records"))
+    write_version(spark, records.where(~F.col("counts")).select("page_id", "table_idx", "row_idx", "cells"), f"{out}/quarantine")
+    return spark.read.parquet(write_version(spark, settlements.insurer_settlement_ratios(records), f"{out}/ratios"))

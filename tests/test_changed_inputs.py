@@ -16,7 +16,7 @@ TABLES = ("customers", "admins", "policies", "claims")
 
 def copy_tables(src, data, tables=TABLES):
     for t in tables:
-        shutil.copy(os.path.join(src, f"{t}.parquet"), os.path.join(data, f"{t}.parquet"))
+        shutil.copyfile(os.path.join(src, f"{t}.parquet"), os.path.join(data, f"{t}.parquet"))
 
 
 @pytest.mark.parametrize("job", [weekly.weekly_claims_run, streams.stream_claim_status_counts])

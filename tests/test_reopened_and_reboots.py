@@ -1,58 +1,94 @@
-"""Reopened claims and unexplained reboots, against plain Python over the same rows."""
+"""Claims over time and hosts over their reboots: against SQL on the stored tables, and on rows that hit each rule."""
 
-import os
-import re
-from collections import defaultdict
+import datetime as dt
 
 import pytest
 
-from recordflow.operators.claims import CURRENT_ROW_ORDER
+from recordflow.operators import claims as ops
+from recordflow.operators import claims_sql, fleet_sql, outages
 from recordflow.plans import claims, fleet
+from tests.oracle import assert_matches_sql, duck
 
-STATUS = {"under review": "Under Review", "approved": "Approved", "declined": "Declined"}
+CASES = [
+    (claims.reopened_claims, claims_sql.REOPENED_CLAIMS_SQL),
+    (claims.weekly_claim_backlog, claims_sql.WEEKLY_CLAIM_BACKLOG_SQL),
+    (claims.claims_outside_cover, claims_sql.CLAIMS_OUTSIDE_COVER_SQL),
+    (fleet.host_outage_report, fleet_sql.HOST_OUTAGE_REPORT_SQL),
+    (fleet.uptime_reboot_mismatch, fleet_sql.UPTIME_REBOOT_MISMATCH_SQL),
+]
 
 
-def rank(row):
-    return [(row[c] is not None, row[c].encode() if isinstance(row[c], str) else row[c] if row[c] is not None else 0) for c in CURRENT_ROW_ORDER]
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+@pytest.mark.parametrize("job,query", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_reference_sql(spark, data_root, folder, job, query):
+    d = f"{data_root}/{folder}"
+    assert_matches_sql(job(spark, d), duck(d), query)
 
 
-@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
-def test_reopened_claims(spark, data_root, folder):
-    d = os.path.join(data_root, folder)
-    versions = defaultdict(list)
-    for r in spark.read.parquet(os.path.join(d, "claims.parquet")).collect():
-        if r.CID is not None:
-            versions[r.CID].append((rank(r), STATUS.get((r.Status or "").strip(" \t\r\n").lower()), r))
-    expected = set()
-    for cid, rows in versions.items():
-        _, status, now = max(rows, key=lambda v: v[0])
-        decided = [v for v in rows if v[1] in ("Approved", "Declined")]
-        if status == "Under Review" and decided:
-            _, left, before = max(decided, key=lambda v: v[0])
-            expected.add((cid, now.PID, now.updated_on, left, before.updated_on))
-    assert set(map(tuple, claims.reopened_claims(spark, d).collect())) == expected
-
-
-def minutes(uptime):
-    m = re.search(r"up\s+(?:(\d+) days?,\s*)?(?:(\d+):(\d\d)|(\d+) min)\s*,", uptime or "")
-    return m and int(m[1] or 0) * 1440 + int(m[2] or 0) * 60 + int(m[3] or 0) + int(m[4] or 0)
+def at(day, hour=0, minute=0, micro=0):
+    return dt.datetime(2024, 1, day, hour, minute, 0, micro)
 
 
-@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
-def test_reboots_that_uptime_and_log_disagree_about(spark, data_root, folder):
-    d = os.path.join(data_root, folder)
-    seen, boots = defaultdict(dict), defaultdict(set)
-    for r in spark.read.parquet(os.path.join(d, "host_snapshots.parquet")).collect():
-        up = minutes(r.uptime)
-        if up is not None:
-            seen[r.host][r.collected_at] = min(up, seen[r.host].get(r.collected_at, up))
-    for r in spark.read.parquet(os.path.join(d, "host_logs.parquet")).where("kind = 'reboot'").collect():
-        boots[r.host].add(r.ts)
-    expected = set()
-    for host, ups in seen.items():
-        times = sorted(ups)
-        for a, b in zip(times, times[1:]):
-            logged = sum(a < t <= b for t in boots[host])
-            if (ups[b] < ups[a]) != (logged > 0):
-                expected.add((host, a, b, ups[b] < ups[a], logged))
-    assert set(map(tuple, fleet.uptime_reboot_mismatch(spark, d).collect())) == expected
+CLAIMS = ("CID long, Status string, CAmt double, EID long, HEID long, UID long, PID long, created_on timestamp_ntz, "
+          "updated_on timestamp_ntz, ingested_at timestamp_ntz")
+
+
+def feed(spark, rows):
+    return spark.createDataFrame([(c, s, a, 1, 1, 1, 7, at(1), t, t or at(1)) for c, s, a, t in rows], CLAIMS)
+
+
+def test_a_claim_is_reopened_by_the_first_review_after_its_last_decision(spark):
+    rows = feed(spark, [
+        (1, "Approved", 1.0, at(2)), (1, "Under Review", 1.0, at(3)), (1, "Declined", 1.0, at(4)), (1, None, 1.0, at(5)),
+        (1, "Under Review", 1.0, at(6)), (1, "approved", 1.0, at(7)), (1, "Under Review", 1.0, at(8)),
+        (2, "Approved", 1.0, None), (2, "Under Review", 1.0, at(3)),  # never decided at a known time
+        (3, "Approved", 1.0, at(2)), (3, "under review", 1.0, at(3)),  # another status than under review
+    ])
+    assert list(map(tuple, ops.reopened_claims(rows).collect())) == [(1, 7, "Declined", at(4), at(6))]
+
+
+def test_backlog_leaves_no_amount_behind(spark):
+    # 2024-01-01 is a Monday. A version replaced within its week never shows.
+    rows = feed(spark, [
+        (1, "Under Review", 0.1, at(1)), (2, "Under Review", 0.2, at(7, 23, 59)), (3, "Under Review", None, at(2)), (4, "Declined", 5.0, at(3)),
+        (4, "Approved", 5.0, at(4)), (1, "Approved", 0.1, at(8)), (2, "Declined", 0.2, at(9)), (3, "Approved", 0.0, at(30)),
+    ])
+    got = sorted(map(tuple, ops.weekly_claim_backlog(rows).collect()))
+    assert got == [(dt.date(2024, 1, 1), 3, 1, 0, 0.1 + 0.2 - 4e-17), (dt.date(2024, 1, 8), 1, 2, 1, 0.0), (dt.date(2024, 1, 29), 0, 3, 1, 0.0)]
+
+
+LOGS = "host string, ts timestamp_ntz, kind string, program string, pid long, level string, message string"
+SNAPS = "host string, collected_at timestamp_ntz, uptime string"
+
+
+def line(minutes, load):
+    return f" 10:00:00 up {minutes} min,  1 user,  load average: {load}, 0.1, 0.1"
+
+
+def test_outage_of_each_reboot(spark):
+    def error(ts, message="x", level="error"):
+        return ("a", ts, "syslog", "p", 1, level, message)
+
+    def event(kind, ts, message=""):
+        return ("a", ts, kind, "p", None, None, message)
+
+    logs = spark.createDataFrame([
+        event("shutdown", at(1, 10)), event("reboot", at(1, 10)), event("reboot", at(1, 10), "again"),  # down and up at once, one row
+        event("reboot", at(1, 12)),  # no shutdown since
+        event("shutdown", at(2, 1)), event("shutdown", at(2, 2)), event("reboot", at(2, 3)),
+        error(at(1, 9)), error(at(1, 9), "y", "ERROR"), error(at(1, 9)), error(at(1, 8, 59, 999999)), error(at(1, 10)), error(at(1, 9, 30), "z", "info"),
+        error(at(2, 1, 59), "late"), error(at(2, 2, 30), "after the host went down"),
+    ], LOGS)
+    snaps = spark.createDataFrame([("a", at(1, 10), line(5, 0.5)), ("a", at(1, 10), line(5, 0.5)), ("a", at(1, 11), "unreadable"), ("b", at(1), line(1, 9))], SNAPS)
+    got = sorted(map(tuple, outages.host_outage_report(logs, snaps).collect()))
+    assert got == [
+        ("a", at(1, 10), at(1, 10), 0.0, 2, at(1, 10), 0.5),
+        ("a", at(1, 12), None, None, 0, at(1, 11), None),
+        ("a", at(2, 3), at(2, 2), 60.0, 1, at(1, 11), None)]
+
+
+def test_reboots_between_snapshots(spark):
+    snaps = spark.createDataFrame([("a", at(d), line(m, 1)) for d, m in ((1, 50), (2, 50), (3, 40), (4, 45), (5, 10))] + [("a", at(6), "?")], SNAPS)
+    logs = spark.createDataFrame([("a", t, "reboot", "p", None, None, m) for t, m in ((at(1), "x"), (at(4), "x"), (at(4), "y"), (at(4), "x"), (at(5), "x"), (at(6), "x"))], LOGS)
+    assert sorted(map(tuple, outages.uptime_reboot_mismatch(snaps, logs).collect())) == [
+        ("a", at(2), at(3), 50, 40, True, 0, True), ("a", at(3), at(4), 40, 45, False, 2, True), ("a", at(4), at(5), 45, 10, True, 1, False)]
