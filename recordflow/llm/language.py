@@ -28,17 +28,21 @@ BITS = 15
 @dataclass(frozen=True)
 class LanguageModel:
     languages: tuple[str, ...]
-    log_prob: np.ndarray  # languages by buckets, float32
+    log_prob: np.ndarray  # languages by buckets, float32; the last bucket is for no n-gram and has 0
     log_prior: np.ndarray
 
 
-def _ngram_buckets(chars: np.ndarray, order: int) -> np.ndarray:
-    """Bucket of the n-gram that begins at each character."""
+def _ngram_buckets(chars: np.ndarray, ends: np.ndarray, order: int) -> np.ndarray:
+    """Bucket of the n-gram that begins at each character; those that would reach past the end of their text get the last one."""
     h = np.full(len(chars), order, np.uint64)
     for i in range(order):
         h *= np.uint64(0x100000001B3)
         h[: len(chars) - i] += chars[i:]
-    return mix(h, BITS)
+    buckets = mix(h, BITS)
+    sizes = np.diff(ends, prepend=0)
+    for i in range(1, order):
+        buckets[ends[sizes >= i] - i] = 1 << BITS
+    return buckets
 
 
 def _letters(block: Block) -> np.ndarray:
@@ -54,7 +58,7 @@ def _counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for block in blocks(texts):
                 chars = _letters(block)
                 for order in ORDERS:
-                    mine += np.bincount(_ngram_buckets(chars, order), minlength=1 << BITS)
+                    mine += np.bincount(_ngram_buckets(chars, block.ends, order), minlength=(1 << BITS) + 1)[:-1]
     for language, counts in totals.items():
         used = np.flatnonzero(counts)
         yield pd.DataFrame({"lang": language, "bucket": used, "n": counts[used]})
@@ -74,7 +78,7 @@ def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
         F.col(id_col).alias("_id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not sizes:
-        return LanguageModel((), np.zeros((0, 1 << BITS), np.float32), np.zeros(0, np.float32))
+        return LanguageModel((), np.zeros((0, (1 << BITS) + 1), np.float32), np.zeros(0, np.float32))
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, per_language / n))])
     sample = labelled.where(F.pmod(F.xxhash64("_id"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
     counted = (
@@ -88,7 +92,7 @@ def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     prior = np.array([sizes[lang] for lang in languages], float)
     return LanguageModel(
         languages,
-        np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32),
+        np.pad(np.log(counts / counts.sum(axis=1, keepdims=True)), ((0, 0), (0, 1))).astype(np.float32),
         np.log(prior / prior.sum()).astype(np.float32),
     )
 
@@ -98,7 +102,10 @@ def has_letter(text: str | None) -> bool:
 
 
 def classify(texts: pd.Series, model: LanguageModel) -> pd.DataFrame:
-    """Most probable language of each text and its posterior probability."""
+    """Most probable language of each text and its posterior probability, whatever texts stand beside it.
+
+    Letters above U+1FFFF tell a text from one without letters, but count as spaces in its n-grams.
+    """
     n, k = len(texts), len(model.languages)
     score = np.tile(model.log_prior.astype(np.float64), (n, 1))
     lettered = np.zeros(n, bool)
@@ -106,7 +113,7 @@ def classify(texts: pd.Series, model: LanguageModel) -> pd.DataFrame:
         chars = _letters(block)
         np.logical_or.at(lettered, block.rows, np.maximum.reduceat(chars, block.starts) > 32)
         for order in ORDERS:
-            buckets = _ngram_buckets(chars, order)
+            buckets = _ngram_buckets(chars, block.ends, order)
             for j in range(k):
                 np.add.at(score[:, j], block.rows, np.add.reduceat(model.log_prob[j][buckets], block.starts, dtype=np.float64))
     if not k:

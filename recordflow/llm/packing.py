@@ -11,6 +11,8 @@ among the pieces of their length.
 
 from __future__ import annotations
 
+import json
+import re
 import struct
 from collections import Counter
 from collections.abc import Iterator
@@ -20,6 +22,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,31 +35,76 @@ _REMEMBERED = 250_000  # words after which a worker forgets those it has not met
 _READ_BYTES = 1 << 22  # texts turned into tokens at a time
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(definition: str):
-    from tokenizers import Tokenizer
+# Latin letters, digits and punctuation: such words are stable under composition (NFC), and lower case leaves them so.
+_PLAIN = re.compile("[!-~\u00c0-\u024f\u2010-\u2027]+")
+# A tokenizer of this kind cuts words by a pattern and codes each unit on its own, byte by byte.
+_NORMALIZERS = ["NFC", "Replace", "Lowercase"]
+_SPLITTERS = ["Split", "ByteLevel"]
+
 
-    return Tokenizer.from_str(definition), [{}, {}]
+class _WordCoder:
+    """Token ids of single words, remembered for words and units that come up again and again.
 
+    Distinct words are many, but they share units: a word with a comma is the
+    word and a comma.  Where the tokenizer's definition allows it, plain words are cut by
+    its own pattern and only new units are coded.  All other words go through the whole tokenizer.
+    """
 
-def _word_ids(words: list[str], definition: str) -> list[bytes]:
-    """Token ids of each word as 32-bit numbers, remembered for words that come up again and again."""
-    tokenizer, known = _tokenizer(definition)
-    if len(known[0]) > _REMEMBERED:
-        known[:] = [{}, known[0]]
-    recent, earlier = known
-    new = []
-    for w in words:
-        if w not in recent:
+    def __init__(self, definition: str):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.words: list[dict[str, bytes]] = [{}, {}]  # met lately, and before that
+        self.units: list[dict[str, bytes]] = [{}, {}]
+        rules = json.loads(definition)
+        special = "|".join(re.escape(t["content"]) for t in rules["added_tokens"])
+        self.special = re.compile(special or r"(?!)").search
+        steps = (rules.get("pre_tokenizer") or {}).get("pretokenizers", [])
+        known = [n["type"] for n in (rules.get("normalizer") or {}).get("normalizers", [])] == _NORMALIZERS and [p["type"] for p in steps] == _SPLITTERS
+        self.cut = regex.compile(steps[0]["pattern"]["Regex"]).findall if known and steps[0]["invert"] else None
+        # The model knows bytes by printable characters: their own where there is one, else the next above 255.
+        printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+        spare = iter(range(256, 512))
+        self.letters = {b: b if b in printable else next(spare) for b in range(256)}
+
+    def _unit(self, unit: str) -> bytes:
+        recent, earlier = self.units
+        ids = earlier.get(unit)
+        if ids is None:
+            letters = unit if unit.isascii() else unit.encode().decode("latin-1").translate(self.letters)
+            ids = b"".join([t.id.to_bytes(4, "little") for t in self.tokenizer.model.tokenize(letters)])
+        recent[unit] = ids
+        return ids
+
+    def ids(self, words: list[str]) -> list[bytes]:
+        """Ids of each word as little-endian 32-bit numbers."""
+        for known in (self.words, self.units):
+            if len(known[0]) > _REMEMBERED:
+                known[:] = [{}, known[0]]
+        recent, earlier = self.words
+        units, plain = self.units[0], _PLAIN.fullmatch
+        other = []
+        for w in words:
+            if w in recent:
+                continue
             if w in earlier:
                 recent[w] = earlier[w]
+            elif self.cut and plain(w) and not self.special(w):
+                low = w.lower()
+                parts = [low] if low.isalpha() else self.cut(low)
+                recent[w] = b"".join([units.get(u) or self._unit(u) for u in parts])
             else:
-                new.append(w)
-    for at in range(0, len(new), 4096):
-        part = new[at:at + 4096]
-        encoded = tokenizer.encode_batch_fast(part, add_special_tokens=False)
-        recent.update(zip(part, (struct.pack(f"<{len(e)}I", *e.ids) for e in encoded)))
-    return [recent[w] for w in words]
+                other.append(w)
+        for at in range(0, len(other), 4096):
+            part = other[at:at + 4096]
+            encoded = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
+            recent.update(zip(part, (struct.pack(f"<{len(e)}I", *e.ids) for e in encoded)))
+        return [recent[w] for w in words]
+
+
+@lru_cache(maxsize=1)
+def _word_coder(definition: str) -> _WordCoder:
+    return _WordCoder(definition)
 
 
 def _encode_texts(texts: pa.Array, definition: str, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -69,7 +117,7 @@ def _encode_texts(texts: pa.Array, definition: str, end_id: int) -> tuple[np.nda
     counts = pc.list_value_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
     coded = words.flatten().dictionary_encode()
     names = coded.dictionary.to_pylist()
-    ids = [*_word_ids(names, definition), struct.pack("<I", end_id)]
+    ids = [*_word_coder(definition).ids(names), struct.pack("<I", end_id)]
     table = np.frombuffer(b"".join(ids), "<u4")
     size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
     begin = np.cumsum(size) - size

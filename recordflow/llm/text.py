@@ -64,6 +64,11 @@ class Block:
         joined = " ".join(parts) + " "
         self.raw = np.minimum(np.frombuffer(joined.encode("utf-32-le", "replace"), "<u4"), _TABLE_SIZE - 1)
 
+    @property
+    def ends(self) -> np.ndarray:
+        """Where each part ends, the space after it included."""
+        return np.append(self.starts[1:], len(self.raw))
+
     @property
     def part_of(self) -> np.ndarray:
         """The part each character belongs to."""
