@@ -10,7 +10,7 @@ blocks belong to the main text.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -29,9 +29,9 @@ BLOCK_TAGS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 # Elements whose content is no text of the page.
-SILENT_TAGS = frozenset("script style noscript template textarea select datalist option button svg math iframe object title".split())
+SILENT_TAGS = frozenset("script style noscript template textarea select datalist option button svg annotation annotation-xml iframe object title".split())
 RAW_TAGS = frozenset("script style textarea title iframe noscript".split())
-NESTING_TAGS = frozenset("template svg math object".split())  # silent elements that may hold others of their kind
+NESTING_TAGS = frozenset("template svg object".split())  # silent elements that may hold others of their kind
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements, and words in their class, id or role, that mark parts around the main text.
 FRAME_TAGS = frozenset("nav aside footer form menu dialog header".split())
@@ -48,6 +48,7 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())  # their names repeat the word
 
 _TOKEN = re.compile(
     r"<!--.*?(?:--!?>|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)(?:>|\Z)", re.S)
+_TEXT = re.compile(r"\s*+[^\s<]")
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=/]|$)|display\s*:\s*none""", re.I)
 
@@ -140,9 +141,10 @@ def text_blocks(html: str) -> list[TextBlock]:
     out: list[TextBlock] = []
     open_tags: list[tuple[str, int, bool]] = []  # block elements, the part they give their content, and if it was marked after an article began
     part, silent, in_link, begun = 0, "", False, False
+    places: defaultdict[str, list[int]] = defaultdict(list)  # where in ``open_tags`` the elements of each name stand
     pieces: list[tuple[str, bool]] = []
     held: Counter[str] = Counter()  # elements open inside the silent one
-    endless: set[str] = set()  # raw elements without any further end tag
+    endless: set[str] = set()  # raw elements and buttons without any further end tag
 
     def flush() -> None:
         text = " ".join(unescape("".join(p for p, _ in pieces)).split())
@@ -152,6 +154,21 @@ def text_blocks(html: str) -> list[TextBlock]:
             out.append(TextBlock(text, words, min(1.0, linked / words), part))
         pieces.clear()
 
+    def close(tag: str) -> None:
+        """End the innermost open element of this name with all in it."""
+        keep = places[tag][-1]
+        while len(open_tags) > keep:
+            places[open_tags.pop()[0]].pop()
+
+    def in_sentence() -> bool:
+        """True where text stands before a button that begins here, or right after it."""
+        if any(not p.isspace() for p, _ in pieces):
+            return True
+        end = 0 if "button" in endless else _end_of("button", html, at)
+        if not end:
+            endless.add("button")
+        return bool(end and _TEXT.match(html, end))
+
     at = 0
     while at < len(html):
         m = _TOKEN.search(html, at)
@@ -171,7 +188,7 @@ def text_blocks(html: str) -> list[TextBlock]:
             if closing and tag == silent:
                 silent = ""
                 continue
-            if tag != "body" and not (closing and any(name == tag for name, *_ in open_tags)):
+            if tag != "body" and not (closing and places[tag]):
                 if closing or tag in VOID_TAGS or m[3].endswith("/"):
                     continue
                 if tag in RAW_TAGS and tag not in endless:
@@ -184,13 +201,13 @@ def text_blocks(html: str) -> list[TextBlock]:
                     held[tag] += 1
                 continue
             silent = ""
-        if tag in SILENT_TAGS and not closing:
+        if tag in SILENT_TAGS and not closing and not (tag == "button" and in_sentence()):
             if tag in RAW_TAGS:
                 at = _end_of(tag, html, at) or len(html)
             elif not m[3].endswith("/"):
                 silent = tag
                 held.clear()
-        elif tag == "a":
+        elif tag in ("a", "button"):
             in_link = not closing
         elif tag == "br":
             pieces.append((" ", in_link))
@@ -198,12 +215,11 @@ def text_blocks(html: str) -> list[TextBlock]:
             flush()
             in_link = in_link and tag not in ("p", "li", "td", "div")
             if closing:
-                places = [i for i, (name, *_) in enumerate(open_tags) if name == tag]
-                if places:
-                    del open_tags[places[-1]:]
+                if places[tag]:
+                    close(tag)
             elif tag not in VOID_TAGS:
                 if tag == "p" and open_tags and open_tags[-1][0] == "p":
-                    open_tags.pop()
+                    close("p")
                 around, late = open_tags[-1][1:] if open_tags else (0, False)
                 mark = _mark(tag, m[3])
                 if tag == "main" or tag == "article" and not (late if around < 0 else begun and mark < 0):
@@ -212,12 +228,13 @@ def text_blocks(html: str) -> list[TextBlock]:
                     inner = around  # the heading of an article, not of the site; a form around the whole page
                 else:
                     inner = min(around, mark) if min(around, mark) < 0 else around
+                places[tag].append(len(open_tags))
                 open_tags.append((tag, inner, inner < 0 and (late if around < 0 else begun)))
                 begun = begun or tag == "article"
             part = open_tags[-1][1] if open_tags else 0
-        elif closing and any(name == tag for name, *_ in open_tags):
+        elif closing and places[tag]:
             flush()
-            del open_tags[max(i for i, (name, *_) in enumerate(open_tags) if name == tag):]
+            close(tag)
             part = open_tags[-1][1] if open_tags else 0
     flush()
     return out

@@ -1,9 +1,12 @@
 """Operators that write training data: pages, conversations, mixtures, sequences and the whole chain."""
 
 import os
+import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
+import duckdb
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -50,6 +53,36 @@ def test_main_text_of_a_page(name):
     assert extract(html) == expected
 
 
+def test_formulas_and_buttons_within_a_sentence_stay():
+    # Made-up sentences; a button on its own is no text of the article.
+    page = ("<article><p>So <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math> holds in all of these cases.</p>"
+            "<p>Press <button>Save</button> to keep what you wrote.</p><button>Share</button><p><button>Undo</button> takes it back.</p></article>")
+    assert extract(page) == "So x=2 holds in all of these cases.\n\nPress Save to keep what you wrote.\n\nUndo takes it back."
+
+
+def test_many_nested_elements_take_linear_time():
+    started = time.process_time()
+    assert text_blocks("<div>" * 100_000 + "deep" + "</div>" * 100_000)[0].text == "deep"
+    assert time.process_time() - started < 20
+
+
+def test_articles_are_found_without_names(data_root):
+    """Pages with plain ``div`` elements and no class, id or role: the tree has only words and links to go by."""
+    rows = duckdb.sql(f"SELECT html FROM read_parquet('{data_root}/sf0.01/pages.parquet') WHERE html IS NOT NULL").fetchall()
+    named = re.compile(r"""\s(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+    parts = re.compile(r"(</?)(?:article|nav|aside|header|footer|main|section|form|menu|dialog)\b", re.I)
+    pages = [h for h, in rows]
+    bare = [re.sub(r"<[a-zA-Z][^>]*>", lambda m: named.sub("", m[0]), parts.sub(r"\1div", h)) for h in pages]
+    texts = [[Counter(t.split("\n\n")) for t in main_texts(p, block_tree())] for p in (pages, bare)]
+
+    def chars(blocks):
+        return sum(len(b) * n for b, n in blocks.items())
+
+    whole = sum(map(chars, texts[0]))
+    assert sum(chars(a & b) for a, b in zip(*texts)) > 0.95 * whole
+    assert sum(chars(b - a) for a, b in zip(*texts)) < 0.1 * whole
+
+
 def test_short_texts_are_judged_by_length_and_neighbours():
     # A made-up page without any named part: notice, copyright line and a reader's comment stand among links.
     link, text = '<div><a href="x">More of this</a></div>', "Some words that make a paragraph of text without any links. " * 3
