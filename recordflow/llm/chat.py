@@ -16,6 +16,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_PIECE = 4096  # characters
+_STRETCH = 256  # turns
+
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 
 
@@ -64,15 +67,22 @@ def format_conversations(turns: DataFrame, learn_from: str = "assistant") -> Dat
     # Spans follow from running lengths; only numbers are carried along.
     sized = F.transform("parts", lambda p: F.struct(
         F.length(p["mark"]).cast("long").alias("mark"), F.length(p["text"]).cast("long").alias("text"), p["learned"].alias("learned")))
-    empty = F.lit(None).cast("array<struct<start:bigint,length:bigint>>")
-    begin = F.struct(F.lit(0).cast("long").alias("at"), F.coalesce(empty, F.array().cast("array<struct<start:bigint,length:bigint>>")).alias("spans"))
+    spans = "array<struct<start:bigint,length:bigint>>"
+    none = F.coalesce(F.lit(None).cast(spans), F.array().cast(spans))
+    begin = F.struct(F.lit(0).cast("long").alias("at"), none.alias("spans"))
 
     def step(state: Column, p: Column) -> Column:
         start = state["at"] + p["mark"]
         span = F.array(F.struct(start.alias("start"), p["text"].alias("length")))
         return F.struct((start + p["text"]).alias("at"), F.when(p["learned"], F.concat(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
 
-    return written.select("conv_id", "formatted", F.aggregate(sized, begin, step)["spans"].alias("loss_spans"))
+    def several(state: Column, some: Column) -> Column:
+        # Spans are gathered per stretch of turns first, because each step copies the list that it adds to.
+        return F.aggregate(some, F.struct(state["at"].alias("at"), none.alias("spans")), step,
+                           lambda found: F.struct(found["at"].alias("at"), F.concat(state["spans"], found["spans"]).alias("spans")))
+
+    stretches = F.transform(F.sequence(F.lit(0), F.size("sized") - 1, F.lit(_STRETCH)), lambda i: F.slice("sized", i + 1, F.lit(_STRETCH)))
+    return written.withColumn("sized", sized).select("conv_id", "formatted", F.aggregate(stretches, begin, several)["spans"].alias("loss_spans"))
 
 
 def read_back(formatted: Column) -> Column:
@@ -89,5 +99,17 @@ def read_back(formatted: Column) -> Column:
 
 
 def learned_text(formatted: Column, spans: Column) -> Column:
-    """All text under the loss, escapes undone and nothing in between."""
-    return F.array_join(F.transform(spans, lambda s: unescaped(F.substring(formatted, (s["start"] + 1).cast("int"), s["length"].cast("int")))), "")
+    """All text under the loss, escapes undone and nothing in between.
+
+    The text is cut into pieces of equal length once, so a span is found without counting from the start.
+    """
+    cut = F.struct(F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{_PIECE}}}"), F.lit(0)).alias("pieces"), spans.alias("spans"))
+
+    def said(all_: Column, s: Column) -> Column:
+        first = F.floor(s["start"] / _PIECE)
+        last = F.floor((s["start"] + s["length"]) / _PIECE)
+        near = F.array_join(F.slice(all_["pieces"], (first + 1).cast("int"), (last - first + 1).cast("int")), "")
+        return unescaped(F.substring(near, (s["start"] - first * _PIECE + 1).cast("int"), s["length"].cast("int")))
+
+    # An array of one element: its parts are worked out once, not again for every span.
+    return F.array_join(F.flatten(F.transform(F.array(cut), lambda c: F.transform(c["spans"], lambda s: said(c, s)))), "")

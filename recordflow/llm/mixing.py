@@ -85,8 +85,9 @@ def solve_tilts(histogram: DataFrame, targets: DataFrame, most: float, tolerance
         newton = F.col("x") - F.col("gap") / F.nullif(F.col("slope"), F.lit(0.0))
         inside = (newton >= F.col("low")) & (newton <= F.col("high"))
         done = F.abs("gap") <= tolerance * F.col("target")
+        # Sums of doubles differ in their last digits from run to run; rounding keeps that out of the result.
         state = settled(sums.withColumn("done", done).withColumn(
-            "x", F.when(done, F.col("x")).when(inside, newton).otherwise((F.col("low") + F.col("high")) / 2)))
+            "x", F.when(done, F.col("x")).otherwise(F.round(F.when(inside, newton).otherwise((F.col("low") + F.col("high")) / 2), 9))))
         if state.where(~F.col("done")).isEmpty():
             break
         state = state.select(*names)
@@ -146,5 +147,7 @@ def take_mixture(docs: DataFrame, size: Column, weights: Sequence[float], share:
         .groupBy(F.col("_id").alias("_taken_id"), F.col("_hash").alias("_taken_hash")).agg(F.round(F.avg("copies")).cast("int").alias("_copies"))
         .where("_copies > 0")
     )
-    match = F.col(id_col).eqNullSafe(F.col("_taken_id")) & (text_hash == F.col("_taken_hash"))
-    return docs.join(copies, match).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
+    # The columns of ``docs`` travel as one, so they may have any names.
+    rows = docs.select(F.struct("*").alias("_row"), F.col(id_col).alias("_id"), text_hash.alias("_hash"))
+    match = F.col("_id").eqNullSafe(F.col("_taken_id")) & (F.col("_hash") == F.col("_taken_hash"))
+    return rows.join(copies, match).select("_row", F.explode(F.sequence(F.lit(1), "_copies"))).select("_row.*")

@@ -29,6 +29,7 @@ from recordflow.session import ship_package
 
 HASH_SEED = 42
 SAMPLE = 20_000  # distinct fingerprints that the driver looks at to plan the search; the result doesn't depend on them
+HELD = 200_000  # fingerprints under one search key that a task holds; larger keys are made finer and dealt out again
 _READ_BYTES = 1 << 20
 
 
@@ -173,8 +174,12 @@ def link_bucket(values: np.ndarray, distance: int, free: int = (1 << 64) - 1) ->
                     yield part[a], part[b]
 
 
-def _links(distance: int):
-    """Task function: rows sorted by key in, links between fingerprints out."""
+def _links(distance: int, held: int):
+    """Task function: rows sorted by key in, links ``a``, ``b`` between fingerprints out.
+
+    A key with more than ``held`` fingerprints is passed on as it is: rows with
+    ``large`` true, the fingerprint in ``a``, and its ``mask`` and ``key``.
+    """
 
     def pairs(keys: np.ndarray, values: np.ndarray) -> pd.DataFrame:
         edges = np.concatenate(([0], np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1, [len(keys)]))
@@ -192,20 +197,33 @@ def _links(distance: int):
             bucket = values[edges[k]:edges[k + 1]]
             out.extend((bucket[a], bucket[b]) for a, b in link_bucket(bucket, distance))
         a, b = (np.concatenate([x[i] for x in out]) if out else np.zeros(0, np.uint64) for i in (0, 1))
-        return pd.DataFrame({"a": a.view(np.int64), "b": b.view(np.int64)})
+        return pd.DataFrame({"a": a.view(np.int64), "b": b.view(np.int64), "mask": 0, "key": 0, "large": False})
+
+    def passed_on(keys: np.ndarray, values: np.ndarray) -> pd.DataFrame:
+        return pd.DataFrame({"a": values.view(np.int64), "b": 0, "mask": keys[:, 0], "key": keys[:, 1], "large": True})
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         keys, values = np.zeros((0, 2), np.int64), np.zeros(0, np.uint64)
+        too_large = None
         for pdf in batches:
             keys = np.concatenate((keys, pdf[["mask", "key"]].to_numpy(np.int64)))
             values = np.concatenate((values, pdf["print"].to_numpy(np.int64).view(np.uint64)))
+            if too_large is not None:
+                n = int((keys == too_large).all(axis=1).sum())  # they come first
+                yield passed_on(keys[:n], values[:n])
+                keys, values = keys[n:], values[n:]
             if not len(keys):
                 continue
+            too_large = None
             differs = np.flatnonzero((keys != keys[-1]).any(axis=1))
             done = differs[-1] + 1 if len(differs) else 0  # the last bucket may go on in the next batch
             if done:
                 yield pairs(keys[:done], values[:done])
                 keys, values = keys[done:], values[done:]
+            if len(keys) > held:
+                yield passed_on(keys, values)
+                too_large = keys[0]
+                keys, values = keys[:0], values[:0]
         if len(keys):
             yield pairs(keys, values)
 
@@ -216,6 +234,25 @@ def _signed(x: int) -> int:
     return x - (1 << 64) if x >> 63 else x
 
 
+def _finer(large: DataFrame, distance: int) -> DataFrame:
+    """Rows of large search keys under finer keys: ``mask``, ``key`` and ``print``.
+
+    The bits that still vary under a key are split into one group more than
+    may differ, so any two close fingerprints agree in all bits of some group.
+    """
+
+    def masks(mask: pd.Series, varying: pd.Series) -> pd.Series:
+        bits = [[b for b in range(64) if v >> b & 1] for v in varying.to_numpy(np.int64).view(np.uint64).tolist()]
+        return pd.Series([[_signed((m % (1 << 64)) | sum(1 << int(b) for b in g)) for g in np.array_split(some, distance + 1)] for m, some in zip(mask, bits)])
+
+    masks.__annotations__ = {"mask": pd.Series, "varying": pd.Series, "return": pd.Series}
+    varying = F.bit_or("a").bitwiseXOR(F.bit_and("a"))
+    keys = large.groupBy("mask", "key").agg(varying.alias("varying")).select("mask", "key", F.pandas_udf(masks, "array<long>")("mask", "varying").alias("finer"))
+    # Each of these keys has more than HELD rows, so they are few.
+    return large.join(F.broadcast(keys), ["mask", "key"]).select("a", F.explode("finer").alias("mask")).select(
+        "mask", F.col("a").bitwiseAND(F.col("mask")).alias("key"), F.col("a").alias("print"))
+
+
 def link_prints(prints: DataFrame, distance: int) -> DataFrame:
     """Links ``a``, ``b`` that connect all fingerprints within ``distance`` bits; ``prints`` has distinct ones in ``print``."""
     total = prints.count()
@@ -225,7 +262,17 @@ def link_prints(prints: DataFrame, distance: int) -> DataFrame:
     masks = [F.lit(_signed(m)) for m in search_masks(np.sort(sample.to_numpy(np.int64).view(np.uint64)), total, distance)]
     keyed = prints.select("print", F.explode(F.array(*masks)).alias("mask")).select(
         "mask", F.col("print").bitwiseAND(F.col("mask")).alias("key"), "print")
-    return keyed.repartition("mask", "key").sortWithinPartitions("mask", "key", "print").mapInPandas(_links(distance), "a long, b long")
+    # So many fingerprints always vary in enough bits to be split.
+    held = max(HELD, 4 << (2 * distance))
+    links = prints.sparkSession.createDataFrame([], "a long, b long")
+    while True:
+        dealt = keyed.repartition("mask", "key").sortWithinPartitions("mask", "key", "print")
+        found = settled(dealt.mapInPandas(_links(distance, held), "a long, b long, mask long, key long, large boolean"))
+        links = links.unionByName(found.where("not large").select("a", "b"))
+        large = found.where("large")
+        if large.isEmpty():
+            return links
+        keyed = _finer(large, distance)
 
 
 def near_duplicates(docs: DataFrame, shingle: int, distance: int, text_col: str = "text", id_col: str = "doc_id",

@@ -40,7 +40,8 @@ def keep_decided(docs: DataFrame, keys: Mapping[str, Column], decisions: DataFra
     ``keys`` gives each key column of ``decisions`` as an expression over
     ``docs``; NULL keys match each other.  ``decisions`` has one row for each
     row of ``docs``.  Rows that repeat under one kept key are reduced to one
-    of them, which costs a second pass only where such repeats exist.
+    of them, which costs a second pass only where such repeats exist.  The
+    columns of ``docs`` travel as one, so they may have any names.
     """
     names = {f"_key_{k}": c for k, c in keys.items()}
     wanted = settled(
@@ -49,9 +50,9 @@ def keep_decided(docs: DataFrame, keys: Mapping[str, Column], decisions: DataFra
         .where("_kept")
     )
     match = reduce(lambda a, b: a & b, [F.col(f"_key_{k}").eqNullSafe(F.col(f"_want_{k}")) for k in keys])
-    keyed = docs.select("*", *[c.alias(n) for n, c in names.items()])
+    keyed = docs.select(F.struct("*").alias("_row"), *[c.alias(n) for n, c in names.items()])
     single = keyed.join(wanted.where("_rows = 1"), match, "left_semi")
     repeated = wanted.where("_rows > 1")
     if not repeated.isEmpty():
         single = single.unionByName(keyed.join(repeated, match, "left_semi").dropDuplicates(list(names)))
-    return single.drop(*names)
+    return single.select("_row.*")

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from recordflow.llm import chat, jobs
 from recordflow.llm.main_text import block_tree, main_texts, text_blocks
 from recordflow.llm.mixing import source_targets, take_mixture
@@ -233,8 +234,6 @@ def test_packing_odd_texts(spark):
 
 
 def test_documents_stay_where_no_language_is_known(spark):
-    import corpus_pipeline
-
     rows = [(1, "Some words", None), (2, None, None), (3, " 12 ", None), (4, "\U00020000", None), (5, "", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert sorted(map(tuple, corpus_pipeline.identify_language(spark, docs, "").collect())) == [rows[0], rows[3]]
@@ -242,8 +241,6 @@ def test_documents_stay_where_no_language_is_known(spark):
 
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
 def test_the_chain_keeps_clean_documents(spark, data_root, name):
-    import corpus_pipeline
-
     d = os.path.join(data_root, name)
     docs = spark.read.parquet(os.path.join(d, "documents.parquet"))
     start = docs.count()
@@ -253,3 +250,23 @@ def test_the_chain_keeps_clean_documents(spark, data_root, name):
         docs = after.checkpoint()
     assert docs.select("doc_id").distinct().count() > 0.5 * start
     assert check_sequences(corpus_pipeline.run(spark, d).collect(), 4096) > 0
+
+
+CLASHING = ["_found", "found", "row", "_row", "_copy", "_copies", "_taken_id", "_key_doc_id", "_want_doc_id", "_key__text_hash", "_text_hash", "_id", "_hash", "_text",
+            "size", "rate", "print", "root", "kept", "_rows", "A b.c"]
+
+
+def test_stages_leave_other_columns_alone(spark):
+    """Columns that a stage might want for itself come out as they went in."""
+    # Made-up documents: an exact copy, a near copy and texts of their own.
+    base = " ".join(f"word{i}" for i in range(300))
+    texts = [base, base, base + " end", "the thing and " * 30 + "dog", "no hay nada " * 30 + "perro", "été la mer " * 30]
+    rows = [(i, t, "en", "web" if i % 2 else "book", len(t), *[f"{c}{i}" for c in CLASHING]) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"`{c}` string" for c in CLASHING))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        out = stage(spark, docs, "")
+        assert out.columns == docs.columns, name
+        found = out.collect()
+        assert found and all(tuple(r)[5:] == rows[r.doc_id][5:] and r.text == texts[r.doc_id] for r in found), name
+    last = corpus_pipeline.STAGES[-1][1](spark, docs, "")
+    assert {r.doc_id for r in last.collect()} == set(range(len(texts)))
