@@ -30,8 +30,9 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     model = fit_languages(docs)
     if not model.languages:
         return docs.where(with_letters(docs, F.col("text")))
-    named = docs.withColumn("_found", language_of(docs, F.col("text"), model)["lang_pred"])
-    return named.where(F.col("_found") != UNKNOWN).withColumn("lang", F.col("_found")).select(*docs.columns)
+    # The columns of the documents travel as one, so they may have any names.
+    named = docs.select(F.struct("*").alias("row"), language_of(docs, F.col("text"), model)["lang_pred"].alias("found"))
+    return named.where(F.col("found") != UNKNOWN).select(F.col("row").withField("lang", F.col("found")).alias("row")).select("row.*")
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
