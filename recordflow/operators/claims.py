@@ -131,7 +131,7 @@ def current_claim_status_counts(policies: DataFrame, claims: DataFrame, current:
     return counts.join(known, "PID", "left_semi")
 
 
-def claim_status_history(claims: DataFrame) -> DataFrame:
+def claim_status_history(claims: DataFrame, keep_arrival: bool = False) -> DataFrame:
     """Versions of each claim with validity intervals (a type-2 history table).
 
     A version is a distinct row ignoring ingested_at; its arrival is the
@@ -143,7 +143,8 @@ def claim_status_history(claims: DataFrame) -> DataFrame:
     partitioned by CID once and the version aggregation, the pick per
     (CID, updated_on) and the window all run within that partitioning: one
     shuffle instead of three.  A claim has at most a few rows, so nothing
-    is lost by skipping map-side combining.
+    is lost by skipping map-side combining.  ``keep_arrival`` adds the
+    version's arrival as ``arrived``, by which later rows can be told newer.
     """
     attrs = [c for c in CLAIM_COLUMNS if c != "ingested_at"]
     versions = (
@@ -162,6 +163,7 @@ def claim_status_history(claims: DataFrame) -> DataFrame:
         F.col("updated_on").alias("valid_from"),
         nxt.alias("valid_to"),
         nxt.isNull().alias("is_current"),
+        *[F.col("_arrival").alias("arrived")] * keep_arrival,
     )
 
 

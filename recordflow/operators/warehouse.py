@@ -1,4 +1,4 @@
-"""Loading change feeds into warehouse snapshots and history tables."""
+"""Loading change feeds into warehouse snapshots."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from recordflow.functions.latest import greatest_per_key
-from recordflow.operators.claims import CLAIM_COLUMNS, CURRENT_ROW_ORDER, claim_status_history
+from recordflow.operators.claims import CLAIM_COLUMNS, CURRENT_ROW_ORDER
 from recordflow.sources.versioned import read_latest, write_version
 
 
@@ -43,13 +43,3 @@ def warehouse_load(spark: SparkSession, changes: DataFrame, target: str) -> Data
     snapshot = merge_claims(read_latest(spark, target), changes)
     path = write_version(spark, snapshot, target)
     return spark.read.parquet(path)
-
-
-def write_claim_history(spark: SparkSession, claims: DataFrame, target: str) -> DataFrame:
-    """Rebuild the claim history table from the feed as a new version.
-
-    Superseded versions get their interval closed by the next version's
-    updated_on.  Rebuilding from a replayed feed gives the same table.
-    """
-    path = write_version(spark, claim_status_history(claims), target)
-    return spark.read.parquet(path)

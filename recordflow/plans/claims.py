@@ -16,8 +16,9 @@ from recordflow.operators import claims as ops
 from recordflow.operators import pseudonyms, warehouse
 from recordflow.session import job_dir, ship_package
 from recordflow.sources.outputs import replace_output
-from recordflow.sources.tables import read_table
+from recordflow.sources.tables import read_table, read_table_stream, stream_source
 from recordflow.sources.versioned import write_version
+from recordflow.streaming.jobs import stream_claim_history
 
 DEFAULT_AS_OF = dt.date(2024, 3, 2)
 
@@ -48,9 +49,11 @@ def current_claim_status_counts(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def claim_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    target = job_dir(spark, "claim_history", data_dir)
-    return warehouse.write_claim_history(spark, read_table(spark, data_dir, "claims"), target)
+def claim_status_history(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Bring the history table up to date with the files added to the claims table since the last call."""
+    base = job_dir(spark, "claim_status_history", stream_source(spark, data_dir, "claims"))
+    changes = read_table_stream(spark, data_dir, "claims", max_files_per_trigger)
+    return stream_claim_history(spark, changes, f"{base}/table", f"{base}/checkpoint")
 
 
 def late_claim_changes(spark: SparkSession, data_dir: str) -> DataFrame:

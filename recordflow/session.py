@@ -48,7 +48,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 # Storage layout of kept tables and stream checkpoints.  It is part of every
 # job folder, so a release that changes how a job keeps its state starts
 # afresh instead of resuming state written in another layout.
-STORAGE_LAYOUT = 4
+STORAGE_LAYOUT = 5
 
 
 def job_dir(spark: SparkSession, job: str, source: str) -> str:

@@ -61,7 +61,7 @@ def test_weekly_run_resumes_a_stopped_load_without_a_new_version(spark, data_roo
     odd = f"{data_root}/odd"
     data = tempfile.mkdtemp(prefix="weekly-")
     for t in ("customers", "admins", "policies", "claims"):
-        shutil.copy(f"{odd}/{t}.parquet", data)
+        shutil.copyfile(f"{odd}/{t}.parquet", f"{data}/{t}.parquet")
     expected = rows_of_spark(plans.weekly_claims_run(spark, data))
     run = glob.glob(f"{job_dir(spark, 'weekly_claims_run', data)}/as_of=2024-03-02/*/_steps")[0]
     base = job_dir(spark, "claims_snapshot", data)
