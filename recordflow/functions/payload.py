@@ -14,6 +14,7 @@ import io
 import json
 import math
 import re
+from collections.abc import Iterator
 from json.decoder import scanstring
 
 _LONG_INTEGER = 4000  # digits; Python refuses to convert somewhat longer ones
@@ -133,25 +134,24 @@ def degrees_label(t: float | None) -> str | None:
     return None if t is None else f"{t!r} Degrees"
 
 
-def csv_records(content: bytes | None) -> list[dict[str, str | None]]:
-    """Data lines of one CSV file as header-named text fields; empty fields are None.
+def csv_rows(content: bytes | None) -> Iterator[list[str]]:
+    """Lines of one CSV file as lists of fields, the header first.
 
     Quoted fields may hold doubled quotes and line breaks, and fields may have
     any length; lines may end in CRLF or LF; blank lines are skipped, and so
     is a byte-order mark at the start.
     """
     if content is None:
-        return []
+        return
     text = bytes(content).decode("utf-8-sig", errors="replace")
     csv.field_size_limit(max(len(text) + 1, csv.field_size_limit()))
-    rows = csv.reader(io.StringIO(text, newline=""))
-    header = None
-    out = []
-    for row in rows:
-        if not row or (len(row) == 1 and row[0].strip() == ""):
-            continue
-        if header is None:
-            header = row
-            continue
-        out.append({name: (row[i] if i < len(row) and row[i] != "" else None) for i, name in enumerate(header)})
-    return out
+    for row in csv.reader(io.StringIO(text, newline="")):
+        if row and (len(row) > 1 or row[0].strip() != ""):
+            yield row
+
+
+def csv_records(content: bytes | None) -> list[dict[str, str | None]]:
+    """Data lines of one CSV file as header-named text fields; empty fields are None."""
+    rows = csv_rows(content)
+    header = next(rows, [])
+    return [{name: (row[i] if i < len(row) and row[i] != "" else None) for i, name in enumerate(header)} for row in rows]

@@ -484,3 +484,9 @@ def claims_outside_cover(policies: DataFrame, claims: DataFrame) -> DataFrame:
         F.when(F.col("CAmt") > F.col("coverage"), F.lit("over_coverage"))))
     return current_claims(claims).join(cover, "PID").withColumn("reasons", reasons).where(F.size("reasons") > 0).select(
         "CID", "PID", "Status", "CAmt", "created_on", "start_date", "end_date", "coverage", "reasons")
+
+
+def latest_policies(policies: DataFrame) -> DataFrame:
+    """One row per PID: the latest, then the greatest in start and end date, coverage, premium and holder."""
+    return greatest_per_key(
+        policies.where(F.col("PID").isNotNull()), ["PID"], ["updated_on", "start_date", "end_date", "coverage", "premium", "UID"])

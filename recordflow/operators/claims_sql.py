@@ -224,3 +224,74 @@ r AS (
   FROM current_rows c JOIN p ON c.PID = p.PID)
 SELECT * FROM r WHERE len(reasons) > 0
 """
+
+DUPLICATE_CLAIM_SUSPECTS_SQL = "WITH " + _CURRENT + """,
+c AS (SELECT *, CAST(CAmt AS DECIMAL(18,2)) AS amount FROM current_rows)
+SELECT a.CID AS first_CID, b.CID AS second_CID, a.UID, a.HEID, a.CAmt AS first_amount, b.CAmt AS second_amount,
+  a.PID = b.PID AS same_policy
+FROM c a JOIN c b ON a.UID = b.UID AND a.HEID = b.HEID
+  AND (a.created_on < b.created_on OR (a.created_on = b.created_on AND a.CID < b.CID))
+WHERE b.created_on <= a.created_on + INTERVAL 7 DAY AND a.amount > 0 AND b.amount > 0
+  AND greatest(a.amount, b.amount) * 100 <= least(a.amount, b.amount) * 105
+"""
+
+_LATEST_POLICIES = """
+latest_policies AS (
+  SELECT * FROM policies
+  QUALIFY row_number() OVER (PARTITION BY PID ORDER BY updated_on DESC NULLS LAST, start_date DESC NULLS LAST,
+    end_date DESC NULLS LAST, coverage DESC NULLS LAST, premium DESC NULLS LAST, UID DESC NULLS LAST) = 1)
+"""
+
+COVERAGE_EXHAUSTION_SQL = "WITH " + _CURRENT + "," + _LATEST_POLICIES + """,
+r AS (
+  SELECT c.PID, p.coverage, c.CID, c.created_on,
+    sum(CAST(CAmt AS DECIMAL(18,2))) OVER w AS so_far, row_number() OVER w AS place,
+    count(*) OVER (PARTITION BY c.PID) AS n, sum(CAST(CAmt AS DECIMAL(18,2))) OVER (PARTITION BY c.PID) AS total
+  FROM current_rows c JOIN latest_policies p ON c.PID = p.PID
+  WHERE Status = 'Approved' AND CAmt IS NOT NULL
+  WINDOW w AS (PARTITION BY c.PID ORDER BY c.created_on, c.CID ROWS UNBOUNDED PRECEDING))
+SELECT PID, coverage, CID, created_on, (n - place)::BIGINT AS n_beyond, total::DOUBLE AS approved_amount
+FROM r WHERE so_far > CAST(coverage AS DECIMAL(18,2))
+QUALIFY row_number() OVER (PARTITION BY PID ORDER BY place) = 1
+"""
+
+CUSTOMER_OVERVIEW_SQL = "WITH " + _CURRENT + "," + _LATEST_POLICIES + """,
+t AS (SELECT regexp_replace(UID, '^\\s+|\\s+$', '', 'g') AS u FROM customers WHERE UID IS NOT NULL),
+known AS (SELECT DISTINCT TRY_CAST(u AS BIGINT) AS UID FROM t WHERE regexp_full_match(u, '[0-9]+') AND TRY_CAST(u AS BIGINT) IS NOT NULL),
+held AS (SELECT UID, count(*) AS n, sum(premium) AS premium FROM latest_policies GROUP BY UID),
+made AS (
+  SELECT UID, count(*) AS n, count(*) FILTER (WHERE Status = 'Under Review') AS n_open,
+    count(*) FILTER (WHERE Status = 'Approved') AS n_approved, sum(CAmt) FILTER (WHERE Status = 'Approved') AS amount,
+    max(created_on) AS last_on
+  FROM current_rows GROUP BY UID),
+everyone AS (SELECT UID FROM known UNION SELECT UID FROM held UNION SELECT UID FROM made)
+SELECT e.UID, k.UID IS NOT NULL AS has_record, coalesce(h.n, 0)::BIGINT AS n_policies, coalesce(h.premium, 0.0) AS premium,
+  coalesce(m.n, 0)::BIGINT AS n_claims, coalesce(m.n_open, 0)::BIGINT AS open_claims,
+  coalesce(m.n_approved, 0)::BIGINT AS approved_claims, coalesce(m.amount, 0.0) AS approved_amount, m.last_on AS last_claim_on
+FROM everyone e LEFT JOIN known k ON k.UID = e.UID LEFT JOIN held h ON h.UID = e.UID LEFT JOIN made m ON m.UID = e.UID
+WHERE e.UID IS NOT NULL
+"""
+
+CLAIMS_RESERVE_ESTIMATE_SQL = f"""
+WITH h AS ({CLAIM_STATUS_HISTORY_SQL}),
+l AS (SELECT date_trunc('month', max(valid_from))::DATE AS last_month FROM h),
+origins AS (
+  SELECT CID, date_trunc('month', created_on)::DATE AS m FROM h, l
+  WHERE is_current AND date_trunc('month', created_on) <= last_month),
+cells AS (  -- every month of origin with every age it has reached
+  SELECT m, k FROM (SELECT DISTINCT m FROM origins), l, range(0, 2000) AS ages(k) WHERE m + to_months(k::INTEGER) <= last_month),
+a AS (
+  SELECT cells.m, cells.k, coalesce(sum(h.CAmt) FILTER (WHERE h.Status = 'Approved'), 0.0) AS amount
+  FROM cells JOIN origins o ON o.m = cells.m
+  LEFT JOIN h ON h.CID = o.CID AND h.valid_from < cells.m + to_months((cells.k + 1)::INTEGER)
+    AND (h.valid_to IS NULL OR h.valid_to >= cells.m + to_months((cells.k + 1)::INTEGER))
+  GROUP BY cells.m, cells.k),
+g AS (
+  SELECT x.k, CASE WHEN sum(x.amount) > 0 THEN sum(y.amount) / sum(x.amount) ELSE 1.0 END AS growth
+  FROM a x JOIN a y ON y.m = x.m AND y.k = x.k + 1 GROUP BY x.k),
+now AS (SELECT m, max(k) AS k, arg_max(amount, k) AS amount FROM a GROUP BY m),
+e AS (SELECT m, amount, amount * coalesce((SELECT product(growth) FROM g WHERE g.k >= now.k), 1.0) AS expected FROM now)
+SELECT m AS origin_month, (SELECT count(*) FROM origins o WHERE o.m = e.m)::BIGINT AS n_claims, amount AS approved_amount,
+  expected AS expected_amount, round(expected - amount, 2) AS reserve
+FROM e
+"""

@@ -1,11 +1,12 @@
-"""Customer extract: latest record per customer and policy links."""
+"""Customer extract: latest record per customer, policy links, and one overview per customer."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.functions.latest import greatest_per_key
+from recordflow.operators.claims import APPROVED, OPEN, current_claims, latest_policies, numeric_uid
 
 
 def customer_latest_records(customers: DataFrame, previous: DataFrame | None = None) -> DataFrame:
@@ -40,3 +41,30 @@ def customer_policy_links(customers: DataFrame, policies: DataFrame) -> DataFram
     known = policies.select("PID").where(F.col("PID").isNotNull()).distinct().withColumn("known", F.lit(True))
     j = parsed.join(known, "PID", "left")
     return j.select("rec_id", "UID", "item_no", "PID", F.coalesce(F.col("known"), F.lit(False)).alias("known"))
+
+
+def customer_overview(customers: DataFrame, policies: DataFrame, claims: DataFrame) -> DataFrame:
+    """One row per customer id found on a record, a policy or a current claim, with what each of the three holds.
+
+    Every record, policy and claim becomes one row of the same columns, and all
+    are summed per customer in one aggregation.  No join can multiply them, and
+    a customer with very many claims is one row per task before the shuffle.
+    """
+    status = F.col("Status")
+    approved = F.when(status == APPROVED, F.col("CAmt"))
+    records = customers.select(numeric_uid(F.col("UID")).alias("UID"), F.lit(1).alias("record"))
+    held = latest_policies(policies).select("UID", F.lit(1).alias("policy"), "premium")
+    made = current_claims(claims).select(
+        "UID", F.lit(1).alias("claim"), (status == OPEN).cast("int").alias("open"), (status == APPROVED).cast("int").alias("approved"),
+        approved.alias("amount"), "created_on")
+    parts = records.unionByName(held, allowMissingColumns=True).unionByName(made, allowMissingColumns=True)
+
+    def total(column: str, kind: str) -> Column:
+        return F.coalesce(F.sum(column), F.lit(0)).cast(kind)
+
+    return parts.where(F.col("UID").isNotNull()).groupBy("UID").agg(
+        F.max("record").isNotNull().alias("has_record"),
+        total("policy", "bigint").alias("n_policies"), total("premium", "double").alias("premium"),
+        total("claim", "bigint").alias("n_claims"), total("open", "bigint").alias("open_claims"),
+        total("approved", "bigint").alias("approved_claims"), total("amount", "double").alias("approved_amount"),
+        F.max("created_on").alias("last_claim_on"))

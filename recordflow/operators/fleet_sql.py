@@ -237,3 +237,26 @@ n AS (
   FROM i WHERE previous_at IS NOT NULL)
 SELECT *, uptime_fell <> (n_logged_reboots > 0) AS mismatch FROM n WHERE uptime_fell OR n_logged_reboots > 0
 """
+
+FLEET_AVAILABILITY_SQL = f"""
+WITH r AS ({HOST_OUTAGE_REPORT_SQL}),
+t AS (SELECT min(ts) AS begins, max(ts) AS ends FROM host_logs),
+months AS (
+  SELECT unnest(generate_series(date_trunc('month', begins), ends, INTERVAL 1 MONTH)) AS m, begins, ends FROM t),
+o AS (
+  SELECT host, down_at, rebooted_at AS up_at FROM r WHERE down_at IS NOT NULL
+  UNION ALL
+  SELECT host, max(ts), (SELECT ends FROM t) FROM host_logs s
+  WHERE kind = 'shutdown' AND NOT EXISTS (SELECT 1 FROM r WHERE r.host = s.host AND r.rebooted_at >= s.ts)
+  GROUP BY host),
+d AS (
+  SELECT h.host, m, begins, ends, coalesce((
+    SELECT sum(epoch_us(least(o.up_at, m + INTERVAL 1 MONTH)) - epoch_us(greatest(o.down_at, m))) FROM o
+    WHERE o.host = h.host AND o.down_at < m + INTERVAL 1 MONTH AND o.up_at > m), 0) / 60000000.0 AS down_minutes,
+    epoch_us(least(ends, m + INTERVAL 1 MONTH)) - epoch_us(greatest(begins, m)) AS length
+  FROM (SELECT DISTINCT host FROM host_logs) h, months)
+SELECT host, m::DATE AS month,
+  (SELECT count(*) FROM r WHERE r.host = d.host AND date_trunc('month', rebooted_at) = m)::BIGINT AS n_reboots,
+  down_minutes, CASE WHEN length > 0 THEN 100 - 100 * down_minutes / (length / 60000000.0) END AS availability_pct
+FROM d
+"""

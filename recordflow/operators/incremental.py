@@ -11,10 +11,10 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from recordflow.operators.claims import changed_rows
+from recordflow.operators.claims import CLAIM_COLUMNS, CURRENT_ROW_ORDER, changed_rows
 from recordflow.sources.files import csv_export, parquet_export
 
 # Extracted tables, in the order the job exports them.
@@ -56,3 +56,29 @@ def incremental_extract(
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+def missed_changes(claims: DataFrame, as_of: dt.date) -> DataFrame:
+    """Claim changes that no weekly extract delivers, because they arrived after the last run covering them.
+
+    The runs are those of ``as_of`` and of every date whole weeks away, each at
+    the midnight ending its date and covering the eight days before.  A change
+    is a distinct row apart from its arrival; ``arrived_at`` is its first one,
+    and ``last_run`` the last date whose extract covers it (NULL without an
+    update time).  ``is_current`` marks changes that are the claim's current
+    state, so that the extracts alone leave the claim outdated.
+
+    Rows are shuffled once, by claim: changes and current state are both found
+    within that partitioning.
+    """
+    attrs = [c for c in CLAIM_COLUMNS if c != "ingested_at"]
+    changes = claims.repartition("CID").groupBy(*attrs).agg(
+        F.min("ingested_at").alias("arrived_at"), F.max("ingested_at").alias("ingested_at"))
+    row = F.struct(*CURRENT_ROW_ORDER)
+    # Runs happen at midnight, so the last one within eight days of the update is found from dates alone.
+    latest = F.date_add(F.col("updated_on").cast("date"), 8)
+    run_day = F.date_sub(latest, F.pmod(F.datediff(latest, F.lit(as_of + dt.timedelta(days=1))), F.lit(7)))
+    return changes.select(
+        *attrs, "arrived_at", F.date_sub(run_day, 1).alias("last_run"),
+        (row == F.max(row).over(Window.partitionBy("CID"))).alias("is_current"),
+    ).where(F.col("last_run").isNull() | (F.col("arrived_at") > F.date_add("last_run", 1).cast("timestamp_ntz")))

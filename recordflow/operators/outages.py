@@ -37,6 +37,46 @@ def reboots(logs: DataFrame) -> DataFrame:
         F.when(F.col("previous").isNull() | (F.col("down") > F.col("previous")), F.col("down")).alias("down_at"))
 
 
+def unfinished_outages(logs: DataFrame) -> DataFrame:
+    """``host`` and ``down_at`` of hosts that logged a shutdown after their last reboot: the latest such shutdown."""
+    last = logs.where(F.col("kind").isin("reboot", "shutdown")).groupBy("host").agg(
+        F.max(F.when(F.col("kind") == "shutdown", F.col("ts"))).alias("down_at"), F.max(F.when(F.col("kind") == "reboot", F.col("ts"))).alias("up_at"))
+    return last.where(F.col("down_at").isNotNull() & (F.col("up_at").isNull() | (F.col("down_at") > F.col("up_at")))).select("host", "down_at")
+
+
+def fleet_availability(logs: DataFrame) -> DataFrame:
+    """Per host and calendar month: reboots, minutes down and the share of time up.
+
+    The months are those between the first and last record of the whole fleet,
+    also where a host has no record.  An outage lasts from a logged shutdown to
+    the next reboot, or to the end of the records, and is split where a month ends.
+    """
+    period = logs.agg(F.min("ts").alias("begins"), F.max("ts").alias("ends"))
+    first_day = F.date_trunc("month", F.col("begins")).cast("date")
+    months = logs.select("host").distinct().join(F.broadcast(period), F.col("ends").isNotNull()).select(  # one row on the right
+        "host", "begins", "ends", F.explode(F.sequence(first_day, F.col("ends").cast("date"), F.expr("INTERVAL 1 MONTH"))).alias("month"))
+
+    boots = reboots(logs)
+    outages = boots.where(F.col("down_at").isNotNull()).select("host", "down_at", F.col("rebooted_at").alias("up_at")).unionByName(
+        unfinished_outages(logs).join(F.broadcast(period), F.col("ends").isNotNull()).select("host", "down_at", F.col("ends").alias("up_at")))
+
+    def minutes(begin: Column, end: Column) -> Column:
+        return F.timestamp_diff("MICROSECOND", begin, end) / F.lit(6e7)
+
+    month_begins = F.col("month").cast("timestamp_ntz")
+    month_ends = F.add_months("month", 1).cast("timestamp_ntz")
+    split = outages.withColumn("month", F.explode(F.sequence(
+        F.date_trunc("month", F.col("down_at")).cast("date"), F.col("up_at").cast("date"), F.expr("INTERVAL 1 MONTH"))))
+    down = split.select("host", "month", minutes(F.greatest("down_at", month_begins), F.least("up_at", month_ends)).alias("down"))
+    restarts = boots.select("host", F.date_trunc("month", "rebooted_at").cast("date").alias("month"), F.lit(1).alias("reboot"))
+    found = down.unionByName(restarts, allowMissingColumns=True).groupBy("host", "month").agg(F.sum("down").alias("down"), F.sum("reboot").alias("n"))
+    length = minutes(F.greatest("begins", month_begins), F.least("ends", month_ends))
+    down_minutes = F.coalesce("down", F.lit(0.0))
+    return months.join(found, ["host", "month"], "left").select(
+        "host", "month", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_reboots"), down_minutes.alias("down_minutes"),
+        F.when(length > 0, 100 - 100 * down_minutes / length).alias("availability_pct"))
+
+
 def errors_before(logs: DataFrame, moments: DataFrame, minutes: int) -> DataFrame:
     """``moments`` (``host``, ``moment``, distinct) that have error records in the ``minutes`` before them, with ``n_errors``.
 

@@ -13,7 +13,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 
 from recordflow.operators import claims as ops
-from recordflow.operators import pseudonyms, warehouse
+from recordflow.operators import claim_audit, customers, handover, pseudonyms, reserves, warehouse
 from recordflow.session import job_dir, ship_package
 from recordflow.sources.outputs import replace_output
 from recordflow.sources.tables import read_table, read_table_stream, stream_source
@@ -158,3 +158,23 @@ def pseudonymous_claims(spark: SparkSession, data_dir: str, secret: str | None =
     release = pseudonyms.pseudonymous_claims(
         ops.current_claims(read_table(spark, data_dir, "claims")), read_table(spark, data_dir, "customers"), secret or secrets.token_hex(32))
     return spark.read.parquet(write_version(spark, release, job_dir(spark, "pseudonymous_claims", data_dir)))
+
+
+def customer_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customer_overview(*[read_table(spark, data_dir, t) for t in ("customers", "policies", "claims")])
+
+
+def duplicate_claim_suspects(spark: SparkSession, data_dir: str, days: int = 7, percent: int = 5) -> DataFrame:
+    return claim_audit.duplicate_claim_suspects(read_table(spark, data_dir, "claims"), days, percent)
+
+
+def coverage_exhaustion(spark: SparkSession, data_dir: str) -> DataFrame:
+    return claim_audit.coverage_exhaustion(read_table(spark, data_dir, "policies"), read_table(spark, data_dir, "claims"))
+
+
+def open_claims_handover(spark: SparkSession, data_dir: str) -> DataFrame:
+    return handover.open_claims_handover(read_table(spark, data_dir, "admins"), read_table(spark, data_dir, "claims"))
+
+
+def claims_reserve_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reserves.claims_reserve_estimate(read_table(spark, data_dir, "claims"))

@@ -121,3 +121,7 @@ def host_outage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the report of all reboots and write it as a new version of the report table."""
     report = outages.host_outage_report(_logs(spark, data_dir), _snaps(spark, data_dir))
     return spark.read.parquet(write_version(spark, report, job_dir(spark, "host_outage_report", data_dir)))
+
+
+def fleet_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outages.fleet_availability(_logs(spark, data_dir))

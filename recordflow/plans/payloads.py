@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from recordflow.operators import landing
 from recordflow.operators import payloads as ops
 from recordflow.session import job_dir, ship_package
 from recordflow.sources.tables import read_table, stream_source
@@ -47,3 +48,9 @@ def landed_exports_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     ship_package(spark)
     return ops.load_exports(spark, _files(spark, data_dir), job_dir(spark, "landed_exports", stream_source(spark, data_dir, "landed_files")))
+
+
+def landing_zone_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take in the files landed since the last run and report what became of every file so far."""
+    ship_package(spark)
+    return landing.take_in(spark, _files(spark, data_dir), job_dir(spark, "landing_zone", stream_source(spark, data_dir, "landed_files")))

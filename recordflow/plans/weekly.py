@@ -15,11 +15,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from recordflow.operators.claims import current_claim_status_counts
-from recordflow.operators.incremental import EXTRACT_TABLES, extract_name, incremental_extract as extract_tables
+from recordflow.operators.incremental import EXTRACT_TABLES, extract_name, incremental_extract as extract_tables, missed_changes
 from recordflow.operators.warehouse import merge_claims
 from recordflow.plans.quality import customer_quality_report
 from recordflow.session import job_dir
-from recordflow.sources.files import csv_scan
+from recordflow.sources.files import csv_export, csv_scan, parquet_export
 from recordflow.sources.outputs import replace_output
 from recordflow.sources.tables import input_state, read_table
 from recordflow.sources.versioned import is_complete, read_before, version_path, versions, write_version_at
@@ -51,6 +51,15 @@ def claims_extract_csv_scan(spark: SparkSession, data_dir: str, as_of: dt.date =
     return csv_scan(spark, f"{out}/{extract_name('Claims', as_of, days)}.csv", claims.schema)
 
 
+def catch_up_extract(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Export the claim changes that no weekly extract delivered, as Parquet and CSV, replacing the last such export."""
+    out = job_dir(spark, "catch_up_extract", data_dir)
+    parquet_export(missed_changes(read_table(spark, data_dir, "claims"), as_of), f"{out}/missed_claims.parquet")
+    written = spark.read.parquet(f"{out}/missed_claims.parquet")
+    csv_export(written, f"{out}/missed_claims.csv")
+    return written
+
+
 def _fs(spark: SparkSession, path: str):
     p = spark._jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark._jsc.hadoopConfiguration())
