@@ -18,7 +18,7 @@ from recordflow.llm.packing import pack, token_pieces
 from recordflow.llm.quality_rank import fit_quality, quality_of
 from recordflow.llm.quality_rules import judge, text_measures
 from recordflow.llm.resampling import resample
-from recordflow.llm.samples import labelled_sample
+from recordflow.llm.samples import labelled_texts
 from recordflow.llm.simhash import near_duplicates
 from recordflow.llm.text import ascii_lower, id_remainder, word_count
 from recordflow.llm.toxicity import fit_toxicity, toxicity_of
@@ -27,7 +27,6 @@ from recordflow.sources.tables import read_table
 SHINGLE_WORDS, BIT_DISTANCE = 3, 3
 SEQUENCE_TOKENS, END_TOKEN = 4096, 2
 MIX_WEIGHTS, MIX_SHARE, MOST_COPIES = (5, 2, 1), 1.5, 2
-LABELLED_TEXTS, RANKED_TEXTS = 5000, 20_000
 CLUSTERS, CLUSTER_ROUNDS, VECTOR_SIZE = 40, 5, 64
 DRAWN_PERCENT = 5
 REPEATED_CHARS, REPEATED_DOCS = 40, 5
@@ -83,8 +82,8 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document, learned from three quarters of the labels."""
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     held_out = id_remainder(F.col("doc_id"), 4) == 2
-    languages = fit_languages(docs.where(~held_out), per_language=1000)
-    model = fit_toxicity(labelled_sample(docs, labels, "toxic", ~held_out, LABELLED_TEXTS), languages)
+    languages = fit_languages(docs.where(~held_out))
+    model = fit_toxicity(labelled_texts(docs, labels, "toxic", ~held_out), languages)
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity_of(docs, F.col("text"), model, TOXIC_CUT).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_CUT).cast("int"))
 
@@ -114,7 +113,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, learned from pairs of labelled documents."""
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     held_out = id_remainder(F.col("doc_id"), 4) == 2
-    model = fit_quality(labelled_sample(docs, labels, "quality", ~held_out, RANKED_TEXTS))
+    model = fit_quality(labelled_texts(docs, labels, "quality", ~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), quality_of(docs, F.col("text"), model, QUALITY_CUT).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= QUALITY_CUT).cast("int"))
 

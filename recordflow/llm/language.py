@@ -1,6 +1,6 @@
 """Language identification: multinomial naive Bayes over hashed character n-grams.
 
-Counts of hashed n-grams per language are summed over a sample of labelled
+Counts of hashed n-grams per language are summed over all labelled
 documents.  The matrix of log probabilities (languages by buckets) is
 broadcast, and each batch of texts is scored as a sparse matrix in compressed
 rows: the n-gram buckets of all texts in one array, with the place where each
@@ -64,25 +64,17 @@ def _counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"lang": language, "bucket": used, "n": counts[used]})
 
 
-def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id",
-                  per_language: int = 3000, smoothing: float = 0.5) -> LanguageModel:
-    """Learn from at most about ``per_language`` whole documents of each language.
-
-    Rows with a NULL language or text are left out.  The sample is chosen by a
-    hash of the id, so it is the same on every run.  Without any labelled row
-    the model knows no language.
-    """
+def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", smoothing: float = 0.5) -> LanguageModel:
+    """Learn from all documents, whole, that have a language and a text; without any the model knows no language."""
     spark = docs.sparkSession
     ship_package(spark)
     labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
-        F.col(id_col).alias("_id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
+        F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not sizes:
         return LanguageModel((), np.zeros((0, (1 << BITS) + 1), np.float32), np.zeros(0, np.float32))
-    share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, per_language / n))])
-    sample = labelled.where(F.pmod(F.xxhash64("_id"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
     counted = (
-        sample.select("text", "lang").mapInPandas(_counts, "lang string, bucket long, n long")
+        labelled.mapInPandas(_counts, "lang string, bucket long, n long")
         .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
     )
     languages = tuple(sorted(sizes))

@@ -1,32 +1,61 @@
-"""Bounded, repeatable samples of labelled documents for fitting models."""
+"""Labelled documents, and sums over all of them, for fitting models."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, learn: Column, limit: int,
-                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """About ``limit`` labelled documents at most: ``text``, ``label`` and ``_u``, a repeatable uniform number.
+# Up to so many labels go to every executor, so that only labelled texts are moved; beyond it both tables are shuffled.
+BROADCAST_LABELS = 5_000_000
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, label_col: str, learn: Column,
+                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Every labelled document: ``text``, ``label`` and ``_u``, a repeatable uniform number.
 
     Only rows where ``learn`` is true take part; NULL labels are left out, and
     an id labelled twice counts once, with its largest label.
     """
     truth = (
-        labels.where(F.col(label_col).isNotNull()).groupBy(F.col(id_col).alias("_id"))
-        .agg(F.max(F.col(label_col)).cast("int").alias("label"))
+        labels.where(F.col(label_col).isNotNull()).groupBy(id_col)
+        .agg(F.max(F.col(label_col)).cast("int").alias("label")).where(learn)
     )
-    chosen = truth.withColumnRenamed("_id", id_col).where(learn)
-    n = chosen.count()
+    if truth.count() <= BROADCAST_LABELS:
+        truth = F.broadcast(truth)
     uniform = F.pmod(F.xxhash64(id_col), F.lit(1 << 30)) / float(1 << 30)
-    chosen = chosen.withColumn("_u", uniform).where(F.col("_u") < min(1.0, limit / max(n, 1)))
-    # The labels kept are at most ``limit`` rows of three numbers.
     return (
         docs.select(id_col, F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-        .join(F.broadcast(chosen), id_col).select("text", "label", (F.col("_u") * n / limit if n > limit else F.col("_u")).alias("_u"))
+        .join(truth, id_col).select("text", "label", uniform.alias("_u"))
+    )
+
+
+def summed(rows: DataFrame, measure: Callable[[Iterator[pd.DataFrame]], np.ndarray], shape: tuple[int, int]) -> np.ndarray:
+    """The matrices of ``shape`` that ``measure`` gives for the rows of each task, added up.
+
+    Only matrix rows with a value other than zero leave a task.  Values are
+    rounded to 2**-24, so the sum is the same in whatever order tasks end.
+    """
+    names = [f"v{i}" for i in range(shape[1])]
+
+    def part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = np.round(measure(batches) * 2.0 ** 24) / 2 ** 24
+        used = np.flatnonzero(found.any(axis=1))
+        out = pd.DataFrame(found[used], columns=names)
+        out.insert(0, "place", used)
+        yield out
+
+    total = (
+        rows.mapInPandas(part, ", ".join(["place long"] + [f"{n} double" for n in names]))
+        .groupBy("place").agg(*[F.sum(n).alias(n) for n in names]).toPandas()
     )
+    out = np.zeros(shape)
+    out[total["place"].to_numpy(np.int64)] = total[names].to_numpy()
+    return out
 
 
 def moved_to_cut(p: pd.Series, threshold: pd.Series, cut: float) -> pd.Series:

@@ -7,7 +7,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from pyspark.sql import functions as F
+
 from recordflow.llm import language, text, toxicity
+from recordflow.llm.samples import labelled_texts
 
 # Made-up texts; short ones stand next to long ones, and some have odd characters or none.
 TEXTS = ["no", "the thing", "", None, "good day", "a", "día 5", "Été à la mer", "12 !?", "word " * 50, "\U00020000", "x\ny", "the cat sat on the mat"]
@@ -100,3 +103,27 @@ def test_texts_longer_than_a_block_are_scored_whole(languages, toxic):
     mixed = language.classify(pd.Series(["no hay nada el día " * (text.BLOCK_CHARS // 12) + filler[:1000]]), languages)
     assert mixed["lang_pred"][0] == "es"
     assert Counter(len(b.rows) for b in text.blocks([filler])).total() > 1
+
+
+def test_every_labelled_text_is_learned_from(spark):
+    docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.lit("x").alias("text"))
+    labels = docs.select("doc_id", F.when(F.col("doc_id") % 10 > 0, F.col("doc_id") % 2).alias("toxic"))
+    assert labelled_texts(docs, labels, "toxic", F.col("doc_id") >= 10_000).count() == 18_000
+
+
+def test_language_counts_every_text(spark):
+    rows = spark.range(20_000).select(
+        F.lit("en").alias("lang"), F.when(F.col("id") % 1000 == 0, F.char(F.lit(97) + F.col("id") / 1000)).otherwise("z").alias("text"))
+    model = language.fit_languages(rows)
+    seen = [model.log_prob[0, plain_bucket(chr(97 + i))] for i in range(20)]
+    assert min(seen) > np.median(model.log_prob[0])
+
+
+def test_toxic_words_of_single_tasks_are_learned(spark):
+    # Made-up insults; each is known to one partition only.
+    insults = ["vile toad", "foul weed", "grim slug"]
+    rows = [(f"you {insults[part]}" if i % 2 else f"good day {i % 7} to you", i % 2) for part in range(3) for i in range(120)]
+    dealt = spark.createDataFrame(spark.sparkContext.parallelize(rows, 3), "text string, label int")
+    model = toxicity.train_on_all(dealt.union(dealt.where("label > 1")))  # some tasks have no text
+    found = toxicity.probabilities([*insults, "good day", "to you"], model)
+    assert min(found[:3]) > 0.5 > max(found[3:])
