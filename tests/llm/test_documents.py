@@ -283,6 +283,22 @@ def test_ranking_learns_a_preference_from_pairs():
     assert fit_pairs(x, np.ones(500, int)).weights.tolist() == [0, 0, 0]
 
 
+def test_ranking_weighs_every_pair(spark):
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(400, 3))
+    y = (x[:, 1] + rng.normal(size=400) > -1).astype(int)
+    z = (x - x.mean(axis=0)) / (x.std(axis=0) + 1e-3)
+    ahead = (z[y == 1][:, None] - z[y == 0]).reshape(-1, 3)
+    weights = fit_pairs(x, y).weights
+    lost = 1 / (1 + np.exp(ahead @ weights))
+    assert np.abs(ahead.T @ lost / len(ahead) - 1e-3 * weights).max() < 1e-4  # the slope of the loss over all pairs
+    texts = [" ".join(["Word"] * int(n) + ["#"] * int(m)) for n, m in rng.integers(1, 9, (200, 2))]
+    labels = [int(t.count("#") < 5) for t in texts]
+    spread = fit_quality(spark.createDataFrame(list(zip(texts, labels)), "text string, label int").repartition(5))
+    together = fit_pairs(measures(texts), np.array(labels))
+    assert np.allclose(spread.weights, together.weights, atol=1e-3) and spread.threshold == pytest.approx(together.threshold, abs=1e-2)
+
+
 def test_quality_scores_of_odd_texts(spark, odd, nothing):
     model = fit_quality(nothing.select("text", F.lit(1).alias("label"), F.lit(0.5).alias("_u")))
     scores = [r[0] for r in odd.select(quality_of(odd, F.col("text"), model, 0.7)).collect()]
