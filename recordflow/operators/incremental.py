@@ -20,6 +20,9 @@ from recordflow.sources.files import csv_export, parquet_export
 # Extracted tables, in the order the job exports them.
 EXTRACT_TABLES = ["Customers", "Admins", "Policies", "Claims"]
 
+# Claim rows that one task compares, about; it holds them in memory.
+TASK_ROWS = 250_000
+
 
 def extract_name(table_name: str, as_of: dt.date, days: int = 7) -> str:
     """``updated_<table> <as_of - days> to <as_of>`` with ISO dates."""
@@ -69,10 +72,12 @@ def missed_changes(claims: DataFrame, as_of: dt.date) -> DataFrame:
     state, so that the extracts alone leave the claim outdated.
 
     Rows are shuffled once, by claim: changes and current state are both found
-    within that partitioning.
+    within that partitioning.  It has more parts the more rows there are, so
+    that a task's memory does not grow with the table.
     """
     attrs = [c for c in CLAIM_COLUMNS if c != "ingested_at"]
-    changes = claims.repartition("CID").groupBy(*attrs).agg(
+    parts = -(-claims.count() // TASK_ROWS) or 1
+    changes = claims.repartition(parts, "CID").groupBy(*attrs).agg(
         F.min("ingested_at").alias("arrived_at"), F.max("ingested_at").alias("ingested_at"))
     row = F.struct(*CURRENT_ROW_ORDER)
     # Runs happen at midnight, so the last one within eight days of the update is found from dates alone.

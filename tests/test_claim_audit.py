@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 from tests.oracle import assert_matches_sql, duck
 
-from recordflow.operators import claim_audit, claims_sql, fleet_sql, weekly_sql
+from recordflow.operators import claim_audit, claims_sql, fleet_sql, incremental, weekly_sql
 from recordflow.operators.handover import open_claims_handover
 from recordflow.operators.outages import fleet_availability
 from recordflow.plans import claims, fleet, weekly
@@ -48,6 +48,14 @@ def test_catch_up_csv_keeps_every_value(spark, sf001):
     assert Counter(missed.collect()) == Counter(back.collect())
 
 
+def test_missed_changes_spread_over_more_tasks_with_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(incremental, "TASK_ROWS", 20)
+    rows = spark.createDataFrame([claim(i) for i in range(600)], CLAIMS)
+    missed = incremental.missed_changes(rows, dt.date(2024, 3, 2))
+    assert missed.rdd.getNumPartitions() == 30
+    assert incremental.missed_changes(rows.limit(0), dt.date(2024, 3, 2)).collect() == []
+
+
 def test_suspects_at_the_limits(spark):
     week = dt.timedelta(days=7)
     rows = [claim(1, 100.0), claim(2, 105.0, created=T0 + week), claim(3, 105.01), claim(4, 100.0, created=T0 + week + dt.timedelta(microseconds=1)),
