@@ -10,10 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-# Up to so many labels go to every executor, so that only labelled texts are moved; beyond it both tables are shuffled.
-BROADCAST_LABELS = 5_000_000
-
-
 def labelled_texts(docs: DataFrame, labels: DataFrame, label_col: str, learn: Column,
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every labelled document: ``text``, ``label`` and ``_u``, a repeatable uniform number.
@@ -25,8 +21,6 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label_col: str, learn: Co
         labels.where(F.col(label_col).isNotNull()).groupBy(id_col)
         .agg(F.max(F.col(label_col)).cast("int").alias("label")).where(learn)
     )
-    if truth.count() <= BROADCAST_LABELS:
-        truth = F.broadcast(truth)
     uniform = F.pmod(F.xxhash64(id_col), F.lit(1 << 30)) / float(1 << 30)
     return (
         docs.select(id_col, F.coalesce(F.col(text_col), F.lit("")).alias("text"))
