@@ -18,7 +18,7 @@ from recordflow.llm.packing import pack, token_pieces
 from recordflow.llm.quality_rank import fit_quality, quality_of
 from recordflow.llm.quality_rules import judge, text_measures
 from recordflow.llm.resampling import resample
-from recordflow.llm.samples import labelled_texts
+from recordflow.llm.samples import labelled_texts, unpacked
 from recordflow.llm.simhash import near_duplicates
 from recordflow.llm.text import ascii_lower, id_remainder, word_count
 from recordflow.llm.toxicity import fit_toxicity, toxicity_of
@@ -113,7 +113,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, learned from pairs of labelled documents."""
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     held_out = id_remainder(F.col("doc_id"), 4) == 2
-    model = fit_quality(labelled_texts(docs, labels, "quality", ~held_out))
+    labelled = labelled_texts(docs, labels, "quality", ~held_out)
+    model = fit_quality(labelled.select(unpacked(F.col("packed")).alias("text"), "label"))
     scored = docs.select("doc_id", held_out.alias("held_out"), quality_of(docs, F.col("text"), model, QUALITY_CUT).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= QUALITY_CUT).cast("int"))
 

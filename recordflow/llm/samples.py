@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -9,23 +10,48 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recordflow.session import ship_package
+
+
+def _packed(texts: pd.Series) -> pd.Series:
+    return texts.map(lambda t: zlib.compress(t, 1))
+
+
+def _unpacked(texts: pd.Series) -> pd.Series:
+    return texts.map(zlib.decompress)
+
+
+def unpacked(packed: Column) -> Column:
+    """The texts that ``labelled_texts`` packed."""
+    return F.pandas_udf(_unpacked, "binary")(packed).cast("string")
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, label_col: str, learn: Column,
-                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Every labelled document: ``text``, ``label`` and ``_u``, a repeatable uniform number.
 
-    Only rows where ``learn`` is true take part; NULL labels are left out, and
-    an id labelled twice counts once, with its largest label.
+def labelled_rows(rows: DataFrame, labels: DataFrame, label_col: str, learn: Column, id_col: str = "doc_id") -> DataFrame:
+    """Every labelled row, with ``label`` and ``_u``, a repeatable uniform number, in place of its id.
+
+    Only rows where ``learn``, a condition on the id, is true take part; NULL
+    labels are left out, and an id labelled twice counts once, with its largest
+    label.  Labels can be as many as rows, so they are never broadcast: both
+    sides move to where they meet, and ``rows`` should carry no whole text.
     """
     truth = (
         labels.where(F.col(label_col).isNotNull()).groupBy(id_col)
         .agg(F.max(F.col(label_col)).cast("int").alias("label")).where(learn)
     )
     uniform = F.pmod(F.xxhash64(id_col), F.lit(1 << 30)) / float(1 << 30)
-    return (
-        docs.select(id_col, F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-        .join(truth, id_col).select("text", "label", uniform.alias("_u"))
-    )
+    return rows.where(learn).join(truth.hint("merge"), id_col).withColumn("_u", uniform).drop(id_col)
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, label_col: str, learn: Column,
+                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Every labelled document as ``labelled_rows`` finds them, its whole text compressed in ``packed``.
+
+    NULL counts as empty.  Texts stay compressed while they are moved and kept;
+    ``unpacked`` gives them back.
+    """
+    ship_package(docs.sparkSession)
+    text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
+    return labelled_rows(docs.select(id_col, F.pandas_udf(_packed, "binary")(text).alias("packed")), labels, label_col, learn, id_col)
 
 
 def summed(rows: DataFrame, measure: Callable[[Iterator[pd.DataFrame]], np.ndarray], shape: tuple[int, int]) -> np.ndarray:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from recordflow.llm.language import UNKNOWN, LanguageModel, classify
-from recordflow.llm.samples import moved_to_cut, summed
+from recordflow.llm.samples import moved_to_cut, summed, unpacked
 from recordflow.llm.text import blocks, letter_runs, lower_table, mix, span_hashes
 from recordflow.session import ship_package
 
@@ -287,7 +287,8 @@ def fit_toxicity(labelled: DataFrame, languages: LanguageModel, min_positive: in
         return ToxicityModel(np.zeros((1 << BITS, DIM), np.float32), [np.zeros((w, DIM, FILTERS), np.float32) for w in WIDTHS],
                              np.zeros(size, np.float32), np.zeros(size, np.float32), float(np.log(rate / (1 - rate))), languages)
     tasks = -(-sum(sizes.values()) // TASK_TEXTS)
-    rows = labelled.repartition(tasks, "_u").sortWithinPartitions("_u", "text").persist(StorageLevel.DISK_ONLY)
+    kept = labelled.repartition(tasks, "_u").sortWithinPartitions("_u", "packed").persist(StorageLevel.DISK_ONLY)
+    rows = kept.select(unpacked(F.col("packed")).alias("text"), "label", "_u")
     model = train_on_all(rows.where(learn))
     model.languages = languages
     both = sizes.get((False, 0)) and sizes.get((False, 1))
@@ -304,7 +305,7 @@ def fit_toxicity(labelled: DataFrame, languages: LanguageModel, min_positive: in
         return counts
 
     counts = summed(rows.where(~learn) if both else rows, scores, (len(names) * BINS, 2)).reshape(len(names), BINS, 2)
-    rows.unpersist()
+    kept.unpersist()
     model.threshold = best_threshold(counts.sum(axis=0))
     for name, mine in zip(names, counts):
         if mine[:, 1].sum() >= min_positive and mine[:, 0].any():
