@@ -73,15 +73,18 @@ class ToxicityModel:
 
 def _product(x: np.ndarray, f: np.ndarray) -> np.ndarray:
     """``x @ f``, added up in the same order for every row, however many rows there are."""
-    out = x[:, :1] * f[0]
+    columns = np.ascontiguousarray(x.T)  # long rows are several times faster to add than short ones
+    out = columns[0] * f[0][:, None]
     for d in range(1, len(f)):
-        out += x[:, d:d + 1] * f[d]
-    return out
+        out += columns[d] * f[d][:, None]
+    return out.T
 
 
 def _responses(model: ToxicityModel, units: np.ndarray, starts: np.ndarray, product=_product) -> list[np.ndarray]:
     """Response of every filter at every word, per width.  Past the last word of its text a filter sees empty words."""
-    x = model.embedding[units].sum(axis=1)
+    x = model.embedding[units[:, 0]]
+    for part in units.T[1:]:
+        x += model.embedding[part]
     ends = np.append(starts[1:], len(units))
     last = np.repeat(ends - 1, ends - starts)  # the empty word that closes each text
     ahead = [x] + [x[np.minimum(np.arange(len(units)) + j, last)] for j in range(1, max(WIDTHS))]
