@@ -15,10 +15,10 @@ from recordflow.llm.line_dedup import repeated_lines, without_repeated_lines
 from recordflow.llm.main_text import main_text_of
 from recordflow.llm.mixing import mixture
 from recordflow.llm.packing import pack, token_pieces
-from recordflow.llm.quality_rank import fit_quality, quality_of
+from recordflow.llm.quality_rank import fit_measured, measures_of, quality_of
 from recordflow.llm.quality_rules import judge, text_measures
 from recordflow.llm.resampling import resample
-from recordflow.llm.samples import labelled_texts, unpacked
+from recordflow.llm.samples import labelled_rows, labelled_texts
 from recordflow.llm.simhash import near_duplicates
 from recordflow.llm.text import ascii_lower, id_remainder, word_count
 from recordflow.llm.toxicity import fit_toxicity, toxicity_of
@@ -109,12 +109,16 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select(F.col("_id").alias("doc_id"), "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 
+def measured_texts(docs: DataFrame) -> DataFrame:
+    """The measures of every text, which are far smaller than the text, by document."""
+    return docs.select("doc_id", measures_of(docs, F.col("text")).alias("x"))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, learned from pairs of labelled documents."""
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     held_out = id_remainder(F.col("doc_id"), 4) == 2
-    labelled = labelled_texts(docs, labels, "quality", ~held_out)
-    model = fit_quality(labelled.select(unpacked(F.col("packed")).alias("text"), "label"))
+    model = fit_measured(labelled_rows(measured_texts(docs), labels, "quality", ~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), quality_of(docs, F.col("text"), model, QUALITY_CUT).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= QUALITY_CUT).cast("int"))
 

@@ -150,15 +150,26 @@ def fit_pairs(x: np.ndarray, y: np.ndarray) -> RankModel:
     return _learn(lambda measure, shape: measure(x, y), x.shape[1])
 
 
+def measures_of(docs: DataFrame, text: Column) -> Column:
+    """The ``MEASURES`` of each whole text, as an array."""
+    ship_package(docs.sparkSession)
+
+    def measured(texts: pd.Series) -> pd.Series:
+        return pd.Series(list(measures(texts)))
+
+    measured.__annotations__ = {"texts": pd.Series, "return": pd.Series}
+    return F.pandas_udf(measured, "array<double>")(text)
+
+
 def fit_quality(labelled: DataFrame) -> RankModel:
-    """Fit on all rows of ``labelled``, which comes from ``samples.labelled_texts``; only sums over them reach the driver."""
-    ship_package(labelled.sparkSession)
+    """Fit on the ``text`` and ``label`` of all rows."""
+    return fit_measured(labelled.select(measures_of(labelled, F.col("text")).alias("x"), "label"))
 
-    def measured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            yield pd.DataFrame({"x": list(measures(pdf["text"])), "label": pdf["label"]})
 
-    rows = labelled.select("text", "label").mapInPandas(measured, "x array<double>, label int").persist()
+def fit_measured(labelled: DataFrame) -> RankModel:
+    """Fit on all rows of measures ``x`` and ``label``; only sums over them reach the driver."""
+    ship_package(labelled.sparkSession)
+    rows = labelled.select("x", "label").persist()
 
     def total(measure: Callable[[np.ndarray, np.ndarray], np.ndarray], shape: tuple[int, int]) -> np.ndarray:
         def part(batches: Iterator[pd.DataFrame]) -> np.ndarray:

@@ -9,8 +9,8 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from recordflow.llm import language, text, toxicity
-from recordflow.llm.samples import labelled_texts, unpacked
+from recordflow.llm import jobs, language, text, toxicity
+from recordflow.llm.samples import labelled_rows, labelled_texts, unpacked
 
 # Made-up texts; short ones stand next to long ones, and some have odd characters or none.
 TEXTS = ["no", "the thing", "", None, "good day", "a", "día 5", "Été à la mer", "12 !?", "word " * 50, "\U00020000", "x\ny", "the cat sat on the mat"]
@@ -111,15 +111,26 @@ def test_every_labelled_text_is_learned_from(spark):
     assert labelled_texts(docs, labels, "toxic", F.col("doc_id") >= 10_000).count() == 18_000
 
 
+def shuffled_columns(df):
+    mode = df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", df._jdf.queryExecution().explainString(mode))
+    return {name for columns in inputs for name in re.findall(r"(\w+)#", columns)}
+
+
 def test_labelled_texts_move_compressed_and_come_back_whole(spark):
     texts = [None, "", "Été à la mer\n", *(f"the cat {i} sat on the mat, then on the chair and the table. " * 20 for i in range(50))]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     rows = labelled_texts(docs, docs.selectExpr("doc_id", "1 AS toxic"), "toxic", F.lit(True))
     assert sorted(r[0] for r in rows.select(unpacked(F.col("packed"))).collect()) == sorted(t or "" for t in texts)
     assert rows.agg(F.sum(F.length("packed"))).first()[0] < sum(len(t or "") for t in texts) / 2
-    moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", rows._jdf.queryExecution().explainString(
-        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")))
-    assert any("packed#" in columns for columns in moved) and not any("text#" in columns for columns in moved)
+    moved = shuffled_columns(rows)
+    assert "packed" in moved and "text" not in moved
+
+
+def test_quality_moves_measures_not_texts(spark):
+    docs = spark.createDataFrame([(i, f"the cat {i}") for i in range(20)], "doc_id long, text string")
+    moved = shuffled_columns(labelled_rows(jobs.measured_texts(docs), docs.selectExpr("doc_id", "1 AS quality"), "quality", F.lit(True)))
+    assert "x" in moved and "text" not in moved
 
 
 def test_language_counts_every_text(spark):
