@@ -31,15 +31,15 @@ def labelled_rows(rows: DataFrame, labels: DataFrame, label_col: str, learn: Col
 
     Only rows where ``learn``, a condition on the id, is true take part; NULL
     labels are left out, and an id labelled twice counts once, with its largest
-    label.  Labels can be as many as rows, so they are never broadcast: both
-    sides move to where they meet, and ``rows`` should carry no whole text.
+    label.  Where labels are too many to broadcast, ``rows`` are moved to them, so
+    they should carry no whole text.
     """
     truth = (
         labels.where(F.col(label_col).isNotNull()).groupBy(id_col)
         .agg(F.max(F.col(label_col)).cast("int").alias("label")).where(learn)
     )
     uniform = F.pmod(F.xxhash64(id_col), F.lit(1 << 30)) / float(1 << 30)
-    return rows.where(learn).join(truth.hint("merge"), id_col).withColumn("_u", uniform).drop(id_col)
+    return rows.where(learn).join(truth, id_col).withColumn("_u", uniform).drop(id_col)
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, label_col: str, learn: Column,
@@ -47,11 +47,13 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label_col: str, learn: Co
     """Every labelled document as ``labelled_rows`` finds them, its whole text compressed in ``packed``.
 
     NULL counts as empty.  Texts stay compressed while they are moved and kept;
-    ``unpacked`` gives them back.
+    ``unpacked`` gives them back.  Labels are never broadcast, so disk use keeps
+    in proportion to the texts at every size.
     """
     ship_package(docs.sparkSession)
     text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
-    return labelled_rows(docs.select(id_col, F.pandas_udf(_packed, "binary")(text).alias("packed")), labels, label_col, learn, id_col)
+    rows = docs.select(id_col, F.pandas_udf(_packed, "binary")(text).alias("packed"))
+    return labelled_rows(rows.hint("merge"), labels, label_col, learn, id_col)
 
 
 def summed(rows: DataFrame, measure: Callable[[Iterator[pd.DataFrame]], np.ndarray], shape: tuple[int, int]) -> np.ndarray:

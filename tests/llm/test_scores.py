@@ -129,7 +129,8 @@ def test_labelled_texts_move_compressed_and_come_back_whole(spark):
 
 def test_quality_moves_measures_not_texts(spark):
     docs = spark.createDataFrame([(i, f"the cat {i}") for i in range(20)], "doc_id long, text string")
-    moved = shuffled_columns(labelled_rows(jobs.measured_texts(docs), docs.selectExpr("doc_id", "1 AS quality"), "quality", F.lit(True)))
+    rows = jobs.measured_texts(docs).hint("merge")  # as with more labels than Spark would broadcast
+    moved = shuffled_columns(labelled_rows(rows, docs.selectExpr("doc_id", "1 AS quality"), "quality", F.lit(True)))
     assert "x" in moved and "text" not in moved
 
 
